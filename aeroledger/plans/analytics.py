@@ -13,67 +13,67 @@ from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse, iss
 
 def flight_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight measure group by carrier and month."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.flight_measures(wh.fact_flight, wh.dim_airline, wh.dim_date)
 
 
 def snapshot_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily-snapshot measure group by carrier and month."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.snapshot_measures(wh.fact_aircraft_daily, wh.dim_airline, wh.dim_date)
 
 
 def turnaround_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turnaround measure group per airport."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.turnaround_measures(wh.fact_turnaround, wh.dim_airport)
 
 
 def state_to_state_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights sliced by origin state against destination state."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.slice_by_roles(wh.fact_flight, wh.dim_airport)
 
 
 def rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights rolled up year > quarter > month > date."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.rollup_calendar(wh.fact_flight, wh.dim_date)
 
 
 def rollup_time_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights rolled up period > hour > minute of scheduled departure."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.rollup_time_of_day(wh.fact_flight, wh.dim_time)
 
 
 def rollup_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights rolled up origin state > city > airport."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.rollup_geography(wh.fact_flight, wh.dim_airport)
 
 
 def rollup_fleet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights rolled up manufacturer > engine type > aircraft version."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.rollup_fleet(wh.fact_flight, wh.dim_aircraft)
 
 
 def cube_airline_quarter_engine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every subtotal of carrier name x quarter x engine type."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.cube_airline_quarter_engine(wh.fact_flight, wh.dim_airline, wh.dim_date, wh.dim_aircraft)
 
 
 def drill_across_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight, snapshot and turnaround measures side by side per carrier and month."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return cube.drill_across(wh.fact_flight, wh.fact_aircraft_daily, wh.fact_turnaround, wh.dim_airline, wh.dim_date)
 
 
 def materialize_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight summaries for fixed grouping sets, stored partitioned by grouping id (replaced each run)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     sets = cube.flight_grouping_sets(wh.fact_flight, wh.dim_airline, wh.dim_airport, wh.dim_date)
     return wh.write_and_read(sets, "agg_flight", ["grouping_id"]).select(
         "grouping_id", "bk_airline_code", "origin_state", "month_number", "flights", "arr_delay_mins", "loss_usd"
@@ -82,49 +82,49 @@ def materialize_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loss_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Origin states ranked by total delay loss."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.loss_by_state(wh.fact_flight, wh.dim_airport)
 
 
 def delay_causes_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delay minutes per carrier and cause, with shares."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.delay_causes_by_airline(wh.fact_flight, wh.dim_airline)
 
 
 def monthly_fleet_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights, carrier delay, air time and active aircraft per month, from the daily snapshot."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.monthly_fleet_activity(wh.fact_aircraft_daily, wh.dim_date)
 
 
 def top_turnaround_cities(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k cities with the largest summed turnaround variance."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.top_turnaround_cities(wh.fact_turnaround, wh.dim_airport, k)
 
 
 def on_time_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """On-time, delayed and cancelled counts and rates per carrier."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.on_time_performance(wh.fact_flight, wh.dim_airline)
 
 
 def asset_health_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Technical incident rates by aircraft age band and engine type."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.asset_health_by_band(wh.fact_aircraft_daily, wh.dim_aircraft)
 
 
 def asset_health_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of aircraft age and flight hours with technical incidents."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.asset_health_correlation(wh.fact_aircraft_daily, wh.dim_aircraft)
 
 
 def hub_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean turnaround and bottleneck share per airport."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return reports.hub_bottlenecks(wh.fact_turnaround, wh.dim_airport)
 
 
@@ -135,7 +135,7 @@ def hub_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the raw inputs and of every built table."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     tables = {name: wh.raw(name) for name in ["flights", "airports", "airlines", "aircraft_master", "aircraft_models"]}
     tables.update(
         {
@@ -153,7 +153,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airport and carrier row counts across source, staging and dimension."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     staged_airports = wh.write_and_read(cleanse.stage_table(wh.airports, _staged_at()), "stg_airports")
     staged_airlines = wh.write_and_read(cleanse.stage_table(wh.airlines, _staged_at()), "stg_airlines")
     return quality.reconcile_layers(
@@ -172,7 +172,7 @@ def _staged_at():
 
 def check_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each dimension's unknown member, which must occur exactly once."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return quality.check_unknown_members(
         {
             "date": (wh.dim_date, "date_key", F.date_format("full_date", "yyyy-MM-dd"), F.col("day_name_of_week")),
@@ -186,7 +186,7 @@ def check_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Version-history checks of the aircraft dimension (0 violations when correct)."""
-    return quality.check_scd2(Warehouse(spark, source_dir).dim_aircraft)
+    return quality.check_scd2(Warehouse.shared(spark, source_dir).dim_aircraft)
 
 
 def _flight_types() -> dict[str, str]:
@@ -195,17 +195,17 @@ def _flight_types() -> dict[str, str]:
 
 def profile_flight_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact profile of every typed flight column."""
-    return quality.profile_columns(Warehouse(spark, source_dir).typed_flights, _flight_types())
+    return quality.profile_columns(Warehouse.shared(spark, source_dir).typed_flights, _flight_types())
 
 
 def profile_flight_columns_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile of the typed flight columns with approximate distinct counts."""
-    return quality.profile_columns_approx(Warehouse(spark, source_dir).typed_flights, list(_flight_types()))
+    return quality.profile_columns_approx(Warehouse.shared(spark, source_dir).typed_flights, list(_flight_types()))
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Not-null, foreign-key and unique violations on the three facts."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     d_date = (wh.dim_date, "date_key")
     d_time = (wh.dim_time, "time_key")
     d_ap = (wh.dim_airport, "airport_key")
@@ -236,7 +236,7 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_dimension_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension rows that would fail the declared types and widths, one row per failing column."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     airports = dimensions.airport_source(cleanse.clean_airports(wh.raw("airports")))
     airport_rows = cleanse.clean_airports(wh.raw("airports")).select(
         F.col("iata_code").alias("bk_airport_code"), "airport_name", "city", "state",

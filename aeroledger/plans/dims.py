@@ -12,25 +12,25 @@ from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse
 
 def load_dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airport dimension (type 1) after merging every extract in date order."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(wh.dim_airport, "dim_airport").select(*dimensions.AIRPORT_COLUMNS)
 
 
 def load_dim_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier dimension (type 1) after merging every extract in date order."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(wh.dim_airline, "dim_airline").select(*dimensions.AIRLINE_COLUMNS)
 
 
 def load_dim_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aircraft dimension (type 2 on model, engine and owner) after every registry issue."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(wh.dim_aircraft, "dim_aircraft").select(*AIRCRAFT_COLUMNS)
 
 
 def load_dim_aircraft_hybrid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aircraft dimension under the mixed rule: build facts overwrite, engine and owner version."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(wh.build_dim_aircraft(hybrid=True), "dim_aircraft_hybrid").select(*AIRCRAFT_COLUMNS)
 
 
@@ -40,7 +40,7 @@ def _first_issue_dim(wh: Warehouse) -> DataFrame:
 
 def infer_missing_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholder members for flying tails missing from the first-issue aircraft dimension."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     dim = _first_issue_dim(wh)
     placeholders = dimensions.infer_missing_aircraft(dim, wh.typed_flights)
     cols = ["aircraft_key", "bk_tail_number", "manufacturer", "model_name", "engine_type", "airline_owner",
@@ -50,7 +50,7 @@ def infer_missing_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_inferred_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholders listed by the second registry issue, overwritten in place."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     dim = _first_issue_dim(wh)
     with_flag = dim.withColumn("is_inferred", F.lit(False))
     placeholders = dimensions.infer_missing_aircraft(dim, wh.typed_flights)
@@ -65,13 +65,13 @@ def resolve_inferred_aircraft(spark: SparkSession, source_dir: str) -> DataFrame
 
 def classify_aircraft_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change label of each tail of the second registry issue against the first-issue dimension."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return dimensions.classify_aircraft_changes(_first_issue_dim(wh), wh.aircraft_source(SECOND_ISSUE))
 
 
 def latest_dimension_members(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k newest members of the airport, carrier and aircraft dimensions."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return (
         dimensions.latest_members(wh.dim_airport, "airport_key", "bk_airport_code", "airport", k)
         .unionByName(dimensions.latest_members(wh.dim_airline, "airline_key", "bk_airline_code", "airline", k))
@@ -81,7 +81,7 @@ def latest_dimension_members(spark: SparkSession, source_dir: str, k: int = 10)
 
 def aircraft_member_history(spark: SparkSession, source_dir: str, tail: str | None = None) -> DataFrame:
     """Every version of one aircraft by validity; by default the tail with the most versions."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     dim = wh.dim_aircraft.filter(F.col("aircraft_key") != UNKNOWN_KEY)
     if tail is None:
         top = (

@@ -38,14 +38,14 @@ DEFAULT_RUN_AT = dt.datetime(2016, 7, 1)
 
 def load_fact_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight transaction fact, written partitioned by month; flights missing a lookup are left out."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     out = wh.write_and_read(facts.with_month(wh.fact_flight), "fact_flight", ["month_key"])
     return out.select(*facts.FACT_FLIGHT_COLUMNS)
 
 
 def flight_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights the flight fact leaves out, with the failed lookup roles."""
-    return facts.flight_lookup_misses(Warehouse(spark, source_dir).flight_lookups)
+    return facts.flight_lookup_misses(Warehouse.shared(spark, source_dir).flight_lookups)
 
 
 def _dims_frozen(wh: Warehouse) -> dict[str, DataFrame]:
@@ -59,7 +59,7 @@ def _dims_frozen(wh: Warehouse) -> dict[str, DataFrame]:
 
 def load_fact_flight_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """One incremental run from the stored mark (1900-01-01 in a fresh warehouse); returns the fact."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     paths = WarehousePaths(root or new_run_dir(spark, "incremental"))
     load_flights_incremental(spark, paths, wh.raw("flights"), _dims_frozen(wh))
     return spark.read.parquet(paths.fact_flight).select(*INCREMENTAL_COLUMNS)
@@ -70,7 +70,7 @@ def audit_load(
     root: str | None = None,
 ) -> DataFrame:
     """One audited incremental run: its audit row (rows inserted and updated); fact rows carry its key."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     paths = WarehousePaths(root or new_run_dir(spark, "audited"))
     before = 0
     if table_exists(spark, paths.audit):
@@ -87,7 +87,7 @@ def stream_fact_flight(
     spark: SparkSession, source_dir: str, landing: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Flight fact kept current by a file stream of the flight export; returns the fact once caught up."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     paths = WarehousePaths(root or new_run_dir(spark, "stream"))
     glob = "*.parquet" if landing else "flights.parquet"
     query = start_flight_fact_stream(
@@ -99,7 +99,7 @@ def stream_fact_flight(
 
 def aircraft_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-tail, per-day staging aggregate (replaced each run)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(wh.daily_rollup, "stg_daily").select(
         "tail_number", "flight_date", "daily_flight_count", "daily_air_time_mins",
         "daily_airline_delay_mins", "tech_incident_count",
@@ -108,14 +108,14 @@ def aircraft_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_aircraft_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aircraft daily snapshot, written partitioned by month."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     table = build_snapshot_table(wh.daily_rollup, wh.dims)
     return wh.write_and_read(table, "fact_aircraft_daily", ["month_key"]).select(*SNAPSHOT_COLUMNS)
 
 
 def refresh_daily_snapshot(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """One incremental snapshot refresh from the stored mark; returns the snapshot."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     paths = WarehousePaths(root or new_run_dir(spark, "snapshot"))
     load_flights_incremental(
         spark, paths, wh.raw("flights"), _dims_frozen(wh), target="fact_aircraft_daily", snapshot=True
@@ -125,7 +125,7 @@ def refresh_daily_snapshot(spark: SparkSession, source_dir: str, root: str | Non
 
 def turnaround_pairs_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-pairs turnaround staging keyed by flight ids, cancelled legs kept (replaced each run)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     pairs = turnaround.turnaround_pairs(wh.typed_flights, include_cancelled=True)
     return wh.write_and_read(pairs, "stg_turnaround").select(
         "inbound_flight_id", "outbound_flight_id", "tail_number", "airline_code", "turnaround_airport",
@@ -135,13 +135,13 @@ def turnaround_pairs_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turnaround fact from all pairs, replaced on each run."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(wh.fact_turnaround, "fact_turnaround").select(*TURNAROUND_COLUMNS)
 
 
 def turnaround_next_leg(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flown arrival paired with the same aircraft's next departure from that airport."""
-    return turnaround.turnaround_next_leg(Warehouse(spark, source_dir).typed_flights).select(
+    return turnaround.turnaround_next_leg(Warehouse.shared(spark, source_dir).typed_flights).select(
         "inbound_flight_id", "outbound_flight_id", "tail_number", "airport_code", "actual_arrival_time",
         "actual_departure_time", "actual_turnaround_mins", "turnaround_variance_mins", "is_bottleneck",
     )
@@ -149,7 +149,7 @@ def turnaround_next_leg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accumulate_turnarounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accumulating turnaround snapshot (open rows for arrivals whose next departure is unknown)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     return wh.write_and_read(turnaround.accumulate_turnarounds(wh.typed_flights), "acc_turnaround")
 
 
@@ -160,7 +160,7 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
     (incremental upsert and mark) -> daily snapshot -> turnaround fact -> audit.
     Returns one row per step with the rows its table holds.
     """
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.shared(spark, source_dir)
     root = root or new_run_dir(spark, "warehouse")
     paths = WarehousePaths(root)
     steps: list[tuple[str, str]] = []

@@ -2,8 +2,10 @@
 
 `Warehouse` composes the jobs in load order and keeps each layer as a lazy
 DataFrame. Layers used by several later steps (typed flights, dimensions)
-are persisted once per warehouse; dimensions are small, and typed flights
-are read by the registry, the facts and the checks alike.
+are materialised once per warehouse with a reliable checkpoint in the
+cluster's shared checkpoint folder: later plans start from those files, so
+lineage stays short, planning stays cheap, and a lost executor recomputes
+nothing upstream of them.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,25 +30,59 @@ def issue_dates(df: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in df.select("extract_date").distinct().collect() if r[0] is not None)
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Modification times and sizes of the raw extracts (detects a changed source folder)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in SOURCE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            out.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return tuple(out)
+
+
+SOURCE_TABLES = ["flights", "airports", "airlines", "aircraft_master", "aircraft_models"]
+_SHARED: dict[tuple, "Warehouse"] = {}
+_SHARED_LIMIT = 4
+
+
 class Warehouse:
     """Star schema of one source folder, built lazily layer by layer."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
+        """The warehouse of `source_dir` in this session, built once and reused by later queries.
+
+        Layers are written once and read by every later query, the way reports
+        read a loaded star schema; a change to the source files starts a new build.
+        """
+        key = (id(spark), spark.sparkContext.applicationId, source_dir, source_fingerprint(spark, source_dir))
+        wh = _SHARED.get(key)
+        if wh is None:
+            if len(_SHARED) >= _SHARED_LIMIT:
+                _SHARED.pop(next(iter(_SHARED)))
+            wh = _SHARED[key] = cls(spark, source_dir)
+        return wh
+
     def __init__(self, spark: SparkSession, source_dir: str, as_of_year: int = 2015):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of_year = as_of_year
-        self._persisted: list[DataFrame] = []
+        self._n_kept = 0
+        self._aircraft_dims: dict[tuple, DataFrame] = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
+        self._n_kept += 1
+        path = f"{self.layers_dir}/layer{self._n_kept}"
+        replace_table(df, path)
+        return self.spark.read.parquet(path)
 
-    def release(self) -> None:
-        """Drop every layer this warehouse persisted."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+    @cached_property
+    def layers_dir(self) -> str:
+        return new_run_dir(self.spark, "layers")
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
@@ -113,7 +148,13 @@ class Warehouse:
         return issue_dates(self.raw("aircraft_master"))
 
     def build_dim_aircraft(self, issues: list[dt.date] | None = None, hybrid: bool = False) -> DataFrame:
-        """Aircraft dimension after merging the given registry issues in date order."""
+        """Aircraft dimension after merging the given registry issues in date order (built once)."""
+        key = (tuple(issues) if issues is not None else None, hybrid)
+        if key not in self._aircraft_dims:
+            self._aircraft_dims[key] = self._fold_aircraft(issues, hybrid)
+        return self._aircraft_dims[key]
+
+    def _fold_aircraft(self, issues: list[dt.date] | None, hybrid: bool) -> DataFrame:
         dim = dimensions.unknown_aircraft(self.spark)
         merge = dimensions.scd_hybrid_merge if hybrid else dimensions.scd2_merge
         for issue in issues if issues is not None else self.aircraft_issues():
