@@ -56,13 +56,17 @@ REJECT_UNPARSABLE_YEAR = "unparsable year"
 
 
 def _latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest `order_col` (any one of exact ties)."""
+    """One row per key: the row with the greatest `order_col`, ties broken by the greatest row values.
+
+    `max` over a struct led by `order_col` combines map-side, so all versions of
+    a key never meet in one task, and the choice among ties is deterministic.
+    """
     keys = [key] if isinstance(key, str) else key
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in df.columns if c not in keys and c != order_col]
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+        .agg(F.max(F.struct(F.col(order_col).alias(order_col), *others)).alias("_row"))
+        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [order_col, *others]])
     )
 
 
