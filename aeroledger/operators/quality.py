@@ -87,14 +87,6 @@ def check_scd2(dim: DataFrame, key: str = "aircraft_key", bk: str = "bk_tail_num
     return counts.selectExpr(stack)
 
 
-def _stack_columns(wide: DataFrame, names: list[str], prefixes: list[str], out: list[str]) -> DataFrame:
-    """Turn per-column aggregates named `<prefix><column>` into one row per column."""
-    pairs = ", ".join(
-        "'{c}', {vals}".format(c=c, vals=", ".join(f"`{p}{c}`" for p in prefixes)) for c in names
-    )
-    return wide.selectExpr(f"stack({len(names)}, {pairs}) as (column_name, {', '.join(out)})")
-
-
 def _missing_pct(missing: Column, rows: Column) -> Column:
     pct = F.when(rows > 0, missing.cast("decimal(20,0)") * F.lit(100) / rows.cast("decimal(20,0)")).otherwise(
         F.lit(0)
@@ -102,24 +94,42 @@ def _missing_pct(missing: Column, rows: Column) -> Column:
     return F.round(pct, 2).cast("decimal(5,2)")
 
 
+def _value_key(df: DataFrame, c: str) -> Column:
+    """Text key of a value with equal values mapping to equal keys (0.0 and -0.0 are one value)."""
+    col = F.col(c)
+    if df.schema[c].dataType.typeName() in ("double", "float"):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
+def unpivot_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (input row, column): `column_name` and the value's text key (null stays null)."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _value_key(df, c).alias("value")) for c in columns])
+    return df.select(F.inline(cells))
+
+
 def profile_columns(df: DataFrame, type_names: dict[str, str]) -> DataFrame:
-    """Exact profile per column: type, rows, distinct non-null values, missing count and percentage."""
+    """Exact profile per column: type, rows, distinct non-null values, missing count and percentage.
+
+    Values are unpivoted to (column, value) and de-duplicated with a grouped
+    aggregate (combined map-side), so no task holds a whole column.
+    """
     names = list(type_names)
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.col(c)).alias(f"d_{c}") for c in names],
-        *[F.count_if(F.col(c).isNull()).alias(f"m_{c}") for c in names],
+    cells = unpivot_values(df, names)
+    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing_count"),
+        F.sum("n").cast("bigint").alias("rows"),
     )
-    long = _stack_columns(wide.withColumnRenamed("_rows", "rows"), names, ["d_", "m_"],
-                          ["distinct_values", "missing_count"])
-    types = df.sparkSession.createDataFrame([(c, t) for c, t in type_names.items()], "column_name string, column_type string")
-    rows = wide.select(F.col("_rows").cast("bigint").alias("rows"), F.lit(1).alias("_j"))
-    out = long.withColumn("_j", F.lit(1)).join(F.broadcast(rows), "_j").join(F.broadcast(types), "column_name")
-    return out.select(
-        "column_name", "column_type", "rows",
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("missing_count").cast("bigint").alias("missing_count"),
-        _missing_pct(F.col("missing_count"), F.col("rows")).alias("missing_pct"),
+    types = df.sparkSession.createDataFrame(list(type_names.items()), "column_name string, column_type string")
+    return F.broadcast(types).join(per_column, "column_name", "left").select(
+        "column_name", "column_type",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint").alias("missing_count"),
+        _missing_pct(F.coalesce(F.col("missing_count"), F.lit(0)), F.coalesce(F.col("rows"), F.lit(0))).alias(
+            "missing_pct"),
     )
 
 
@@ -128,30 +138,36 @@ EXACT_DISTINCT_UP_TO = 100
 
 
 def profile_columns_approx(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """Profile at scale: HyperLogLog++ distinct estimates, exact missing counts.
+    """Profile at scale: HyperLogLog++ distinct estimates per column, exact row and missing counts.
 
-    One pass computes the estimates; a second, cheap pass counts exactly the
-    columns whose estimate is small (their values dedupe map-side), so small
-    cardinalities are reported exactly.
+    Values are unpivoted to (column, value) and aggregated per column, so each
+    column keeps one sketch per task. Columns whose estimate is small are then
+    counted exactly in a second grouped pass over just those columns.
     """
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"a_{c}") for c in columns],
-        *[F.count_if(F.col(c).isNull()).alias(f"m_{c}") for c in columns],
-    ).first()
-    rows = int(wide["_rows"])
-    small = [c for c in columns if wide[f"a_{c}"] <= 2 * EXACT_DISTINCT_UP_TO]
-    exact = {}
+    cells = unpivot_values(df, columns)
+    est = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("missing_count"),
+    )
+    est = est.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else est.cache()
+    small = [r[0] for r in est.filter(F.col("approx_distinct") <= 2 * EXACT_DISTINCT_UP_TO).select("column_name").collect()]
     if small:
-        ex = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-        exact = {c: int(ex[c]) for c in small}
-    data = [
-        (c, rows, exact.get(c, int(wide[f"a_{c}"])), int(wide[f"m_{c}"])) for c in columns
-    ]
-    out = df.sparkSession.createDataFrame(
-        data, "column_name string, rows bigint, approx_distinct bigint, missing_count bigint"
+        exact = (
+            unpivot_values(df, small)
+            .filter(F.col("value").isNotNull())
+            .distinct()
+            .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
+        )
+        est = est.join(exact, "column_name", "left").withColumn(
+            "approx_distinct",
+            F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
+                F.col("approx_distinct")).cast("bigint"),
+        ).drop("_exact")
+    return est.select(
+        "column_name", "rows", "approx_distinct", "missing_count",
+        _missing_pct(F.col("missing_count"), F.col("rows")).alias("missing_pct"),
     )
-    return out.withColumn("missing_pct", _missing_pct(F.col("missing_count"), F.col("rows")))
 
 
 def check_constraints(
