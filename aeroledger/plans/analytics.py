@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.operators import cleanse, cube, dimensions, quality, reports
+import datetime as dt
+
+from aeroledger.operators import cleanse, cube, quality, reports
 from aeroledger.operators.cleanse import FLIGHT_TYPES
-from aeroledger.operators.dimensions import UNKNOWN_KEY
 from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse, issue_dates
 
 
+# Staging timestamp stamped on staged copies made by the checks.
+STAGED_AT = dt.datetime(2016, 7, 1)
+
+
 def flight_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight measure group by carrier and month."""
     wh = Warehouse.shared(spark, source_dir)
@@ -154,8 +159,8 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airport and carrier row counts across source, staging and dimension."""
     wh = Warehouse.shared(spark, source_dir)
-    staged_airports = wh.write_and_read(cleanse.stage_table(wh.airports, _staged_at()), "stg_airports")
-    staged_airlines = wh.write_and_read(cleanse.stage_table(wh.airlines, _staged_at()), "stg_airlines")
+    staged_airports = wh.write_and_read(cleanse.stage_table(wh.airports, STAGED_AT), "stg_airports")
+    staged_airlines = wh.write_and_read(cleanse.stage_table(wh.airlines, STAGED_AT), "stg_airlines")
     return quality.reconcile_layers(
         {
             "airport": (wh.airports, staged_airports, wh.dim_airport, "airport_key"),
@@ -164,12 +169,6 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _staged_at():
-    import datetime as dt
-
-    return dt.datetime(2016, 7, 1)
-
-
 def check_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each dimension's unknown member, which must occur exactly once."""
     wh = Warehouse.shared(spark, source_dir)
@@ -237,7 +236,6 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 def conform_dimension_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension rows that would fail the declared types and widths, one row per failing column."""
     wh = Warehouse.shared(spark, source_dir)
-    airports = dimensions.airport_source(cleanse.clean_airports(wh.raw("airports")))
     airport_rows = cleanse.clean_airports(wh.raw("airports")).select(
         F.col("iata_code").alias("bk_airport_code"), "airport_name", "city", "state",
         F.col("latitude").cast("decimal(10,4)").alias("latitude"),
@@ -250,7 +248,6 @@ def conform_dimension_types(spark: SparkSession, source_dir: str) -> DataFrame:
     aircraft_rows = wh.aircraft_source(issues[0])
     for issue in issues[1:]:
         aircraft_rows = aircraft_rows.unionByName(wh.aircraft_source(issue))
-    del airports
     return quality.conform_dimension_types(
         {
             "airport": (
@@ -268,5 +265,3 @@ def conform_dimension_types(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
 
-
-__all__ = ["UNKNOWN_KEY"]

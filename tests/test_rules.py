@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from aeroledger.functions.columns import time_key, timestamp_at
 from aeroledger.operators import cleanse, facts, registry
