@@ -2,8 +2,9 @@
 
 Plain Parquet tables have no MERGE, so each load computes the new content of
 the partitions it touches and rewrites exactly those partitions (dynamic
-partition overwrite). The new content is checkpointed to the shared
-checkpoint folder first, so the rewrite never reads the files it replaces.
+partition overwrite). The new content is written to a fresh folder
+under the shared checkpoint folder first, so the rewrite never reads the
+files it replaces.
 Marks advance only after the data is written; a rerun after a failure repeats
 the same idempotent upsert (the newest version of each flight wins).
 """
@@ -26,7 +27,7 @@ from aeroledger.operators.facts import (
     flight_lookups,
 )
 from aeroledger.operators.lookups import lookup_as_of
-from aeroledger.sources.sinks import RejectBudgetExceeded, overwrite_partitions, replace_table, table_exists
+from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, overwrite_partitions, replace_table, table_exists
 
 WATERMARK_SEED = dt.datetime(1900, 1, 1)
 MAX_REJECTS = 2000
@@ -133,7 +134,7 @@ def upsert_partitions(
         merged = kept.unionByName(delta.select(*kept.columns))
     else:
         merged = delta
-    frozen = merged.checkpoint(eager=True)
+    frozen = freeze(merged, "upsert")
     overwrite_partitions(frozen, path, ["month_key"])
 
 
@@ -174,7 +175,7 @@ def newer_versions(spark: SparkSession, paths: WarehousePaths, batch_raw: DataFr
         )
         j = batch.join(prev, "flight_id", "left")
         winners = j.filter(F.col("_prev_updated").isNull() | (F.col("updated_date") > F.col("_prev_updated")))
-        winners = winners.checkpoint(eager=True)
+        winners = freeze(winners, "batch")
         previous = winners.filter(F.col("_prev_updated").isNotNull()).select(
             "flight_id",
             F.col("_prev_month").alias("month_key"),
@@ -183,7 +184,7 @@ def newer_versions(spark: SparkSession, paths: WarehousePaths, batch_raw: DataFr
         )
         winners = winners.select(*FLIGHT_COLUMNS, "month_key")
     else:
-        winners = batch.checkpoint(eager=True)
+        winners = freeze(batch, "batch")
         previous = spark.createDataFrame(
             [], "flight_id bigint, month_key int, tail_number string, flight_date date"
         )
@@ -317,7 +318,8 @@ def refresh_daily_snapshot(
     starts = keyed.select(
         F.when(F.col("_ak").isNotNull(), F.col("tail_number")).otherwise(F.lit("")).alias("_group"),
         "flight_date",
-    ).groupBy("_group").agg(F.min("flight_date").alias("_from")).checkpoint(eager=True)
+    ).groupBy("_group").agg(F.min("flight_date").alias("_from"))
+    starts = freeze(starts, "touched")
     if starts.isEmpty():
         return
 
@@ -363,7 +365,7 @@ def refresh_daily_snapshot(
         merged = kept.unionByName(fresh.select(*kept.columns))
     else:
         merged = fresh
-    overwrite_partitions(merged.checkpoint(eager=True), paths.fact_aircraft_daily, ["month_key"])
+    overwrite_partitions(freeze(merged, "snapshot"), paths.fact_aircraft_daily, ["month_key"])
 
 
 def build_snapshot_table(daily: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroledger.operators.dimensions import UNKNOWN_KEY
+from aeroledger.sources.sinks import freeze
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -150,7 +151,7 @@ def profile_columns_approx(df: DataFrame, columns: list[str], rsd: float = 0.01)
         F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
         F.count_if(F.col("value").isNull()).cast("bigint").alias("missing_count"),
     )
-    est = est.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else est.cache()
+    est = freeze(est, "profile")
     small = [r[0] for r in est.filter(F.col("approx_distinct") <= 2 * EXACT_DISTINCT_UP_TO).select("column_name").collect()]
     if small:
         exact = (

@@ -560,3 +560,116 @@ FROM reg2_src s LEFT JOIN dim1 d ON d.bk_tail_number = s.bk_tail_number"""),
     "profile_flight_columns": None,
 }
 ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v is not None}
+
+
+_FLIGHT_TYPE_NAMES = {
+    "flight_id": "bigint", "created_date": "timestamp_ntz", "updated_date": "timestamp_ntz",
+    **{c: "smallint" for c in _SMALL}, **{c: "int" for c in _INT_COLS}, "departure_time": "int",
+    **{c: "double" for c in _DOUBLES}, "diverted": "boolean", "cancelled": "boolean",
+}
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in _ORDER:
+        t = _FLIGHT_TYPE_NAMES.get(c, "string")
+        parts.append(
+            f"SELECT '{c}' AS column_name, '{t}' AS column_type, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, "
+            f"CAST(count(*) - count({c}) AS BIGINT) AS missing_count, "
+            f"CAST(round(CAST((count(*) - count({c})) * 100 AS DECIMAL(30,10)) / count(*), 2) AS DECIMAL(5,2)) "
+            f"AS missing_pct FROM typed_flights"
+        )
+    return _q("\nUNION ALL ".join(parts))
+
+
+def _text_minutes(col: str) -> str:
+    return (f"CASE WHEN {col} = floor({col}) THEN CAST(CAST({col} AS BIGINT) AS VARCHAR) "
+            f"ELSE CAST({col} AS VARCHAR) END")
+
+
+ORACLE_SQL.update({
+    "profile_flight_columns": _profile_sql(),
+    "table_row_counts": _q("""
+SELECT 'flights' table_name, CAST(count(*) AS BIGINT) row_count FROM flights
+UNION ALL SELECT 'airports', count(*) FROM airports
+UNION ALL SELECT 'airlines', count(*) FROM airlines
+UNION ALL SELECT 'aircraft_master', count(*) FROM aircraft_master
+UNION ALL SELECT 'aircraft_models', count(*) FROM aircraft_models
+UNION ALL SELECT 'load_flights', count(*) FROM typed_flights
+UNION ALL SELECT 'load_dim_airport', count(*) FROM dim_airport
+UNION ALL SELECT 'load_dim_airline', count(*) FROM dim_airline
+UNION ALL SELECT 'load_dim_aircraft', count(*) FROM dim_aircraft
+UNION ALL SELECT 'load_fact_flight', count(*) FROM fact_flight
+UNION ALL SELECT 'load_fact_aircraft_daily', count(*) FROM fact_daily
+UNION ALL SELECT 'load_fact_turnaround', count(*) FROM fact_turn"""),
+    "check_unknown_members": _q("""
+SELECT 'date' dimension, CAST(count(*) AS BIGINT) unknown_rows, min(strftime(full_date, '%Y-%m-%d')) business_key,
+  min(day_name_of_week) label FROM dim_date WHERE date_key = -1
+UNION ALL SELECT 'time', count(*), '00:00', min(time_period) FROM dim_time WHERE time_key = -1
+UNION ALL SELECT 'airport', count(*), min(bk_airport_code), min(airport_name) FROM dim_airport WHERE airport_key = -1
+UNION ALL SELECT 'airline', count(*), min(bk_airline_code), min(airline_name) FROM dim_airline WHERE airline_key = -1
+UNION ALL SELECT 'aircraft', count(*), min(bk_tail_number), min(manufacturer) FROM dim_aircraft
+  WHERE aircraft_key = -1"""),
+    "check_scd2": _q("""
+WITH v AS (
+  SELECT bk_tail_number t, valid_from, valid_to, is_active,
+    lead(valid_from) OVER (PARTITION BY bk_tail_number ORDER BY valid_from, aircraft_key) nxt,
+    max(valid_from) OVER (PARTITION BY bk_tail_number) last_from
+  FROM dim_aircraft WHERE aircraft_key <> -1),
+per AS (
+  SELECT t, count(*) FILTER (WHERE is_active AND valid_to IS NULL) a, count(*) FILTER (WHERE is_active) n,
+    count(*) FILTER (WHERE nxt IS NOT NULL AND nxt <= valid_to) o,
+    count(*) FILTER (WHERE nxt IS NOT NULL AND nxt > valid_to + 1) g,
+    count(*) FILTER (WHERE is_active AND valid_from <> last_from) x
+  FROM v GROUP BY t)
+SELECT 'active_without_end' check_name, CAST(count(*) FILTER (WHERE a > 0) AS BIGINT) violations FROM per
+UNION ALL SELECT 'active_count', count(*) FILTER (WHERE n <> 1) FROM per
+UNION ALL SELECT 'overlap', count(*) FILTER (WHERE o > 0) FROM per
+UNION ALL SELECT 'gap', count(*) FILTER (WHERE g > 0) FROM per
+UNION ALL SELECT 'open_not_last', count(*) FILTER (WHERE x > 0) FROM per"""),
+    "stage_flights": _q(f"""
+SELECT CAST(flight_id AS VARCHAR) flight_id, strftime(leg_date, '%Y-%m-%d') flight_date, airline_code,
+  CAST(flight_number AS VARCHAR) flight_number, tail_number, origin_airport, destination_airport,
+  CAST(departure_time AS VARCHAR) departure_time, CAST(arrival_time AS VARCHAR) arrival_time,
+  {_text_minutes('arrival_delay')} arrival_delay, CASE WHEN cancelled THEN '1' ELSE '0' END cancelled,
+  TIMESTAMP '2016-07-01 00:00:00' staging_date
+FROM legs"""),
+    "asset_health_correlation": _q("""
+WITH per AS (
+  SELECT f.aircraft_key, sum(daily_air_time) / 60.0 AS "hours", CAST(sum(tech_incident_count) AS DOUBLE) AS incidents
+  FROM fact_daily f WHERE f.aircraft_key <> -1 GROUP BY f.aircraft_key),
+s AS (SELECT p.*, CAST(2015 - a.year_manufactured AS DOUBLE) age FROM per p
+  JOIN dim_aircraft a ON a.aircraft_key = p.aircraft_key)
+SELECT CASE WHEN count(age) >= 2 AND stddev_pop(age) > 0 AND stddev_pop(incidents) FILTER (WHERE age IS NOT NULL) > 0
+         THEN corr(age, incidents) END age_incident_corr,
+  CAST(count(age) AS BIGINT) age_pairs,
+  CASE WHEN count("hours") >= 2 AND stddev_pop("hours") > 0 AND stddev_pop(incidents) > 0
+       THEN corr("hours", incidents) END hours_incident_corr,
+  CAST(count("hours") AS BIGINT) hours_pairs FROM s"""),
+    "infer_missing_aircraft": _q("""
+SELECT CAST((SELECT max(aircraft_key) FROM dim1) + row_number() OVER (ORDER BY tail_number) AS INTEGER) aircraft_key,
+  tail_number bk_tail_number, 'Unknown Manufacturer' manufacturer, 'Unknown Model' model_name, 'Unknown' engine_type,
+  'UN' airline_owner, DATE '1900-01-01' valid_from, DATE '9999-12-31' valid_to, true is_active, true is_inferred
+FROM (SELECT DISTINCT tail_number FROM typed_flights WHERE tail_number IS NOT NULL
+      AND tail_number NOT IN (SELECT bk_tail_number FROM dim1))"""),
+    "resolve_inferred_aircraft": _q("""
+WITH ph AS (
+  SELECT CAST((SELECT max(aircraft_key) FROM dim1) + row_number() OVER (ORDER BY tail_number) AS INTEGER) aircraft_key,
+    tail_number FROM (SELECT DISTINCT tail_number FROM typed_flights WHERE tail_number IS NOT NULL
+      AND tail_number NOT IN (SELECT bk_tail_number FROM dim1)))
+SELECT ph.aircraft_key, s.bk_tail_number, s.manufacturer, s.model_name, s.year_manufactured, s.aircraft_age_band,
+  s.engine_type, s.airline_owner, DATE '1900-01-01' valid_from, DATE '9999-12-31' valid_to, true is_active,
+  false is_inferred
+FROM ph JOIN reg2_src s ON s.bk_tail_number = ph.tail_number"""),
+    "reconcile_layers": _q("""
+SELECT 'airport' entity, CAST((SELECT count(*) FROM typed_airports) AS BIGINT) source_rows,
+  CAST((SELECT count(*) FROM typed_airports) AS BIGINT) staging_rows,
+  CAST((SELECT count(*) FROM dim_airport WHERE airport_key <> -1) AS BIGINT) dim_rows,
+  CAST((SELECT count(*) FROM typed_airports) - (SELECT count(*) FROM dim_airport WHERE airport_key <> -1) AS BIGINT)
+    difference
+UNION ALL
+SELECT 'airline', (SELECT count(*) FROM typed_airlines), (SELECT count(*) FROM typed_airlines),
+  (SELECT count(*) FROM dim_airline WHERE airline_key <> -1),
+  (SELECT count(*) FROM typed_airlines) - (SELECT count(*) FROM dim_airline WHERE airline_key <> -1)"""),
+})

@@ -41,6 +41,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return work_dir(spark, "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Write `df` once as a Parquet table in a fresh folder under the shared folder and read it back.
+
+    Later steps start from the written files: the plan is computed exactly once,
+    lineage is cut, and a rewrite of the tables `df` was read from cannot
+    disturb it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a committed Parquet table."""
     jvm = spark.sparkContext._jvm
