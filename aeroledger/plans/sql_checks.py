@@ -673,3 +673,97 @@ SELECT 'airline', (SELECT count(*) FROM typed_airlines), (SELECT count(*) FROM t
   (SELECT count(*) FROM dim_airline WHERE airline_key <> -1),
   (SELECT count(*) FROM typed_airlines) - (SELECT count(*) FROM dim_airline WHERE airline_key <> -1)"""),
 })
+
+
+def _constraints_sql() -> str:
+    facts = [
+        ("fact_flight", "fact_flight",
+         {"date_key": ("dim_date", "date_key"), "dep_time_key": ("dim_time", "time_key"),
+          "arr_time_key": ("dim_time", "time_key"), "origin_airport_key": ("dim_airport", "airport_key"),
+          "dest_airport_key": ("dim_airport", "airport_key"), "airline_key": ("dim_airline", "airline_key"),
+          "aircraft_key": ("dim_aircraft", "aircraft_key")}, ["flight_id"]),
+        ("fact_aircraft_daily", "fact_daily",
+         {"date_key": ("dim_date", "date_key"), "aircraft_key": ("dim_aircraft", "aircraft_key"),
+          "airline_key": ("dim_airline", "airline_key")}, ["date_key", "aircraft_key"]),
+        ("fact_turnaround", "fact_turn",
+         {"arrival_date_key": ("dim_date", "date_key"), "departure_date_key": ("dim_date", "date_key"),
+          "arrival_time_key": ("dim_time", "time_key"), "departure_time_key": ("dim_time", "time_key"),
+          "airport_key": ("dim_airport", "airport_key"), "aircraft_key": ("dim_aircraft", "aircraft_key"),
+          "airline_key": ("dim_airline", "airline_key")}, ["inbound_flight_id", "outbound_flight_id"]),
+    ]
+    parts = []
+    for name, cte, fks, unique in facts:
+        for col, (dim, key) in fks.items():
+            parts.append(f"SELECT '{name}' table_name, 'not_null' rule, '{col}' column_list, "
+                         f"CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) violations FROM {cte}")
+            parts.append(f"SELECT '{name}', 'foreign_key', '{col}', CAST(count(*) AS BIGINT) FROM {cte} "
+                         f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {dim})")
+        parts.append(f"SELECT '{name}', 'unique', '{','.join(unique)}', CAST(coalesce(sum(n - 1), 0) AS BIGINT) "
+                     f"FROM (SELECT count(*) n FROM {cte} GROUP BY {', '.join(unique)})")
+    return _q("\nUNION ALL ".join(parts))
+
+
+def _conform_sql() -> str:
+    checks = []
+    airport = ("airport", "airports_clean", "iata_code",
+               {"iata_code": ("bk_airport_code", 3), "airport_name": ("airport_name", 100),
+                "city": ("city", 50), "state": ("state", 2)})
+    airline = ("airline", "airlines_clean", "iata_code",
+               {"iata_code": ("bk_airline_code", 2), "airline_name": ("airline_name", 100)})
+    aircraft = ("aircraft", "(SELECT * FROM reg1_src UNION ALL SELECT * FROM reg2_src)", "bk_tail_number",
+                {"bk_tail_number": ("bk_tail_number", 10), "manufacturer": ("manufacturer", 50),
+                 "model_name": ("model_name", 50), "engine_type": ("engine_type", 30),
+                 "airline_owner": ("airline_owner", 2)})
+    for dim, src, bk, widths in [airport, airline, aircraft]:
+        for col, (out, width) in widths.items():
+            checks.append(f"SELECT '{dim}' dimension, {bk} business_key, '{out}' column_name, 'too long' problem "
+                          f"FROM {src} WHERE length(trim({col}, ' ')) > {width}")
+    for col in ["airport_name", "city", "state"]:
+        checks.append(f"SELECT 'airport', iata_code, '{col}', 'missing' FROM airports_clean WHERE {col} IS NULL")
+    for col, typ in [("latitude", "DECIMAL(8,4)"), ("longitude", "DECIMAL(9,4)")]:
+        checks.append(f"SELECT 'airport', iata_code, '{col}', 'out of range' FROM airports_clean "
+                      f"WHERE {col} IS NOT NULL AND TRY_CAST(CAST({col} AS DECIMAL(11,4)) AS {typ}) IS NULL")
+    return _q("SELECT DISTINCT * FROM (" + "\nUNION ALL ".join(checks) + ")")
+
+
+ORACLE_SQL.update({
+    "check_constraints": _constraints_sql(),
+    "conform_dimension_types": _conform_sql(),
+    "load_dim_aircraft_hybrid": _q("""
+WITH hv AS (
+  SELECT s.* FROM reg2_src s JOIN dim1 d USING (bk_tail_number)
+  WHERE s.engine_type IS DISTINCT FROM d.engine_type OR s.airline_owner IS DISTINCT FROM d.airline_owner),
+ho AS (
+  SELECT s.* FROM reg2_src s JOIN dim1 d USING (bk_tail_number)
+  WHERE s.manufacturer IS DISTINCT FROM d.manufacturer OR s.model_name IS DISTINCT FROM d.model_name
+     OR s.year_manufactured IS DISTINCT FROM d.year_manufactured),
+fresh AS (
+  SELECT *, DATE '2015-07-01' AS valid_from FROM hv
+  UNION ALL SELECT *, DATE '1900-01-01' FROM reg2_src WHERE bk_tail_number NOT IN (SELECT bk_tail_number FROM dim1))
+SELECT d.aircraft_key, d.bk_tail_number,
+  CASE WHEN o.bk_tail_number IS NOT NULL THEN o.manufacturer ELSE d.manufacturer END manufacturer,
+  CASE WHEN o.bk_tail_number IS NOT NULL THEN o.model_name ELSE d.model_name END model_name,
+  CASE WHEN o.bk_tail_number IS NOT NULL THEN o.year_manufactured ELSE d.year_manufactured END year_manufactured,
+  CASE WHEN o.bk_tail_number IS NOT NULL THEN o.aircraft_age_band ELSE d.aircraft_age_band END aircraft_age_band,
+  d.engine_type, d.airline_owner, d.valid_from,
+  CASE WHEN d.bk_tail_number IN (SELECT bk_tail_number FROM hv) THEN DATE '2015-06-30' ELSE d.valid_to END valid_to,
+  d.bk_tail_number NOT IN (SELECT bk_tail_number FROM hv) is_active
+FROM dim1 d LEFT JOIN ho o USING (bk_tail_number)
+UNION ALL
+SELECT CAST((SELECT max(aircraft_key) FROM dim1) + row_number() OVER (ORDER BY bk_tail_number) AS INTEGER),
+  bk_tail_number, manufacturer, model_name, year_manufactured, aircraft_age_band, engine_type, airline_owner,
+  valid_from, DATE '9999-12-31', true FROM fresh
+UNION ALL
+SELECT -1, 'UNKNOWN', 'Unknown Manufacturer', 'Unknown Model', NULL, 'Unknown', 'Unknown', 'UN',
+  DATE '1900-01-01', DATE '9999-12-31', true"""),
+    "aircraft_member_history": _q("""
+WITH pick AS (
+  SELECT bk_tail_number FROM dim_aircraft WHERE aircraft_key <> -1 GROUP BY bk_tail_number
+  ORDER BY count(*) DESC, bk_tail_number LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY valid_from, aircraft_key) AS INTEGER) version, aircraft_key, bk_tail_number,
+  engine_type, model_name, airline_owner, valid_from, valid_to, is_active
+FROM dim_aircraft WHERE aircraft_key <> -1 AND bk_tail_number = (SELECT bk_tail_number FROM pick)"""),
+    "audit_load": _q("""
+SELECT 1 audit_key, 'load_fact_flight' etl_package, TIMESTAMP '2016-07-01 00:00:00' etl_run_date,
+  CAST(count(*) AS BIGINT) etl_rows_inserted, CAST(0 AS BIGINT) etl_rows_updated FROM fact_flight"""),
+})
