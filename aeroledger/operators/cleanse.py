@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroledger.functions.columns import clean_text, parse_number, trim_spaces
@@ -149,11 +149,14 @@ def rejected_flights(raw: DataFrame) -> DataFrame:
 def load_flights(raw: DataFrame) -> DataFrame:
     """Typed flight table: rows with an integer year, one per flight_id, its latest version.
 
-    Versions are reduced with `max_by` over `updated_date`, which combines map-side,
-    so a flight delivered many times never gathers all its versions in one task.
+    A top-1 per flight by `updated_date`: Spark plans it with a partial group
+    limit before the shuffle, so each task forwards at most one version per
+    flight and a flight delivered very many times is reduced map-side. Rows
+    equal in (flight_id, updated_date) are copies, so any one of them is kept.
     """
     typed = type_flights(raw).filter(F.col("flight_year").isNotNull())
-    return _latest_per_key(typed, "flight_id", "updated_date").select(*FLIGHT_COLUMNS)
+    newest = Window.partitionBy("flight_id").orderBy(F.col("updated_date").desc())
+    return typed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).select(*FLIGHT_COLUMNS)
 
 
 def distinct_versions(raw: DataFrame) -> DataFrame:

@@ -218,16 +218,70 @@ def scd1_merge(
     return merged.select(*columns).unionByName(numbered.select(*columns)).unionByName(unknown.select(*columns))
 
 
-def empty_like(spark: SparkSession, unknown: DataFrame) -> DataFrame:
-    """A dimension holding only its unknown member (the state before the first load)."""
-    return unknown
+def build_type1_dimension(
+    issues: DataFrame, key: str, bk: str, attrs: Sequence[str], unknown: DataFrame
+) -> DataFrame:
+    """Type 1 dimension built from every extract at once; equal to merging them one by one.
+
+    `issues` holds one row per (business key, extract_date). Each key takes its
+    attributes from the latest extract listing it and its surrogate key from
+    the order (first extract listing it, business key). Only for dimensions
+    whose size is bounded by their key domain (three-letter airport codes,
+    two-character carrier codes): the numbering window runs in one task.
+    """
+    per_key = issues.groupBy(bk).agg(
+        F.min("extract_date").alias("_first"),
+        F.max_by(F.struct(*attrs), F.col("extract_date")).alias("_r"),
+    )
+    numbered = per_key.select(
+        F.row_number().over(Window.orderBy("_first", bk)).cast("int").alias(key),
+        bk,
+        *[F.col(f"_r.{a}").alias(a) for a in attrs],
+    )
+    return numbered.unionByName(unknown.select(key, bk, *attrs))
+
+
+AIRPORT_ATTRS = ["airport_name", "city", "state", "latitude", "longitude"]
+
+
+def airport_issues(cleaned: DataFrame) -> DataFrame:
+    """Cleaned airport rows reduced to one per (code, extract), shaped as dimension attributes."""
+    one = cleaned.groupBy("iata_code", "extract_date").agg(F.max(F.struct(*AIRPORT_ATTRS)).alias("r"))
+    return one.select(
+        F.col("iata_code").alias("bk_airport_code"),
+        "extract_date",
+        F.col("r.airport_name").alias("airport_name"),
+        F.col("r.city").alias("city"),
+        F.col("r.state").alias("state"),
+        F.col("r.latitude").cast("decimal(8,4)").alias("latitude"),
+        F.col("r.longitude").cast("decimal(9,4)").alias("longitude"),
+    )
+
+
+def airline_issues(cleaned: DataFrame) -> DataFrame:
+    """Cleaned carrier rows reduced to one per (code, extract)."""
+    return cleaned.groupBy("iata_code", "extract_date").agg(F.max("airline_name").alias("airline_name")).select(
+        F.col("iata_code").alias("bk_airline_code"), "extract_date", "airline_name"
+    )
+
+
+def build_dim_airport(cleaned: DataFrame) -> DataFrame:
+    return build_type1_dimension(
+        airport_issues(cleaned), "airport_key", "bk_airport_code", AIRPORT_ATTRS,
+        unknown_airport(cleaned.sparkSession),
+    )
+
+
+def build_dim_airline(cleaned: DataFrame) -> DataFrame:
+    return build_type1_dimension(
+        airline_issues(cleaned), "airline_key", "bk_airline_code", ["airline_name"],
+        unknown_airline(cleaned.sparkSession),
+    )
 
 
 def airport_source(extract: DataFrame) -> DataFrame:
     """One cleaned airport extract shaped as dimension attributes (coordinates to 4 places)."""
-    one = extract.groupBy("iata_code").agg(
-        F.max_by(F.struct("airport_name", "city", "state", "latitude", "longitude"), F.col("airport_name")).alias("r")
-    )
+    one = extract.groupBy("iata_code").agg(F.max(F.struct(*AIRPORT_ATTRS)).alias("r"))
     return one.select(
         F.col("iata_code").alias("bk_airport_code"),
         F.col("r.airport_name").alias("airport_name"),

@@ -49,11 +49,11 @@ def flight_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _dims_frozen(wh: Warehouse) -> dict[str, DataFrame]:
-    """Dimensions written once for a series of incremental runs (stable keys across runs)."""
+    """The warehouse's written dimensions (stable keys across a series of incremental runs)."""
     return {
-        "airport": wh.write_and_read(wh.dim_airport, "dim_airport").select(*AIRPORT_COLUMNS),
-        "airline": wh.write_and_read(wh.dim_airline, "dim_airline").select(*AIRLINE_COLUMNS),
-        "aircraft": wh.write_and_read(wh.dim_aircraft, "dim_aircraft").select(*AIRCRAFT_COLUMNS),
+        "airport": wh.dim_airport.select(*AIRPORT_COLUMNS),
+        "airline": wh.dim_airline.select(*AIRLINE_COLUMNS),
+        "aircraft": wh.dim_aircraft.select(*AIRCRAFT_COLUMNS),
     }
 
 

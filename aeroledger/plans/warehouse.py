@@ -130,19 +130,11 @@ class Warehouse:
 
     @cached_property
     def dim_airport(self) -> DataFrame:
-        raw = cleanse.clean_airports(self.raw("airports"))
-        dim = dimensions.unknown_airport(self.spark)
-        for issue in issue_dates(raw):
-            dim = self._keep(dimensions.merge_airport(dim, raw.filter(F.col("extract_date") == F.lit(issue))))
-        return dim
+        return self._keep(dimensions.build_dim_airport(cleanse.clean_airports(self.raw("airports"))))
 
     @cached_property
     def dim_airline(self) -> DataFrame:
-        raw = cleanse.clean_airlines(self.raw("airlines"))
-        dim = dimensions.unknown_airline(self.spark)
-        for issue in issue_dates(raw):
-            dim = self._keep(dimensions.merge_airline(dim, raw.filter(F.col("extract_date") == F.lit(issue))))
-        return dim
+        return self._keep(dimensions.build_dim_airline(cleanse.clean_airlines(self.raw("airlines"))))
 
     def aircraft_issues(self) -> list[dt.date]:
         return issue_dates(self.raw("aircraft_master"))
