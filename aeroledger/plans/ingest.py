@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger.operators import cleanse, registry
-from aeroledger.operators.incremental import enforce_reject_budget
+from aeroledger.operators.incremental import MAX_REJECTS
 from aeroledger.plans.warehouse import FIRST_ISSUE, Warehouse
+from aeroledger.sources.sinks import RejectBudgetExceeded
 
 DEFAULT_STAGED_AT = dt.datetime(2016, 7, 1)
 
@@ -31,13 +32,18 @@ def load_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.write_and_read(wh.airports, "airports")
 
 
-def load_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed flight table: reject unparsable years (quarantined, failing beyond 2,000), latest version per flight."""
+def load_flights(spark: SparkSession, source_dir: str, max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Typed flight table: reject unparsable years (quarantined, failing beyond 2,000), latest version per flight.
+
+    Rejected rows are written to a quarantine table first and counted there;
+    the typed table is the warehouse's written flight layer.
+    """
     wh = Warehouse.shared(spark, source_dir)
-    raw = wh.raw("flights")
-    rejected = enforce_reject_budget(raw)
-    wh.write_and_read(rejected, "flights_rejected")
-    return wh.write_and_read(cleanse.load_flights(raw), "flights")
+    quarantine = wh.write_and_read(cleanse.rejected_flights(wh.raw("flights")), "flights_rejected")
+    n = quarantine.count()
+    if n > max_rejects:
+        raise RejectBudgetExceeded(f"{n} rejected flight rows exceed the budget of {max_rejects}")
+    return wh.typed_flights
 
 
 def load_aircraft_registry(spark: SparkSession, source_dir: str, issue: dt.date = FIRST_ISSUE) -> DataFrame:

@@ -110,9 +110,14 @@ class Warehouse:
     def airports(self) -> DataFrame:
         return cleanse.load_airports(self.raw("airports"))
 
+    @cached_property
+    def dominant_carriers(self) -> DataFrame:
+        return self._keep(registry.dominant_carrier(self.typed_flights))
+
     def registry(self, issue: dt.date = FIRST_ISSUE) -> DataFrame:
         return registry.load_aircraft_registry(
-            self.raw("aircraft_master"), self.raw("aircraft_models"), self.typed_flights, issue
+            self.raw("aircraft_master"), self.raw("aircraft_models"), self.typed_flights, issue,
+            self.dominant_carriers,
         )
 
     def aircraft_source(self, issue: dt.date) -> DataFrame:
