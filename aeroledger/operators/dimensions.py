@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -200,15 +201,28 @@ def assign_surrogate_keys(new_rows: DataFrame, order_by: Sequence[str], key: str
 
 
 def scd1_merge(
-    dim: DataFrame, source: DataFrame, key: str, bk: str, attrs: Sequence[str], unknown: DataFrame
+    dim: DataFrame,
+    source: DataFrame,
+    key: str,
+    bk: str,
+    attrs: Sequence[str],
+    unknown: DataFrame,
+    compare: Sequence[str] | None = None,
 ) -> DataFrame:
     """Type 1 merge: a present business key overwrites all `attrs` (nulls too); new keys are inserted.
 
-    `source` holds one row per business key. Nothing is deleted; the unknown
+    `source` holds one row per business key. With `compare`, a member is
+    overwritten only when one of those columns differs null-safely (a change
+    confined to other columns is ignored). Nothing is deleted; the unknown
     member is kept exactly once.
     """
     known = dim.filter(F.col(key) != UNKNOWN_KEY)
     src = source.select(F.col(bk), *[F.col(a).alias(f"_src_{a}") for a in attrs], F.lit(True).alias("_hit"))
+    if compare:
+        src = src.join(known.select(bk, *[F.col(c).alias(f"_dim_{c}") for c in compare]), bk, "left").withColumn(
+            "_hit",
+            reduce(lambda a, b: a | b, [~F.col(f"_src_{c}").eqNullSafe(F.col(f"_dim_{c}")) for c in compare]),
+        ).drop(*[f"_dim_{c}" for c in compare])
     merged = known.join(src, bk, "left").select(
         key, bk, *[F.when(F.col("_hit"), F.col(f"_src_{a}")).otherwise(F.col(a)).alias(a) for a in attrs]
     )

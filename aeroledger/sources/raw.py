@@ -77,10 +77,11 @@ def read_with_error_budget(
 ) -> tuple[DataFrame, DataFrame]:
     """Read a delimited file, splitting malformed lines off; fail beyond `max_errors` of them.
 
-    Returns (good rows, malformed rows). The malformed rows are counted with one
-    aggregate over the corrupt-record column before the good rows are used.
+    Returns (good rows, malformed rows). The parse is written once to the shared
+    folder (Spark does not query the corrupt-record column of a raw file on its
+    own); malformed rows are counted from it before the good rows are used.
     """
-    from aeroledger.sources.sinks import RejectBudgetExceeded
+    from aeroledger.sources.sinks import RejectBudgetExceeded, freeze
 
     corrupt = "_corrupt_record"
     with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt, _S)])
@@ -91,6 +92,7 @@ def read_with_error_budget(
         .option("columnNameOfCorruptRecord", corrupt)
         .csv(path)
     )
+    df = freeze(df, "parsed")
     bad = df.filter(F.col(corrupt).isNotNull()).select(corrupt)
     n_bad = bad.count()
     if n_bad > max_errors:
