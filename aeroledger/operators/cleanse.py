@@ -159,9 +159,13 @@ def load_flights(raw: DataFrame) -> DataFrame:
     return typed.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).select(*FLIGHT_COLUMNS)
 
 
-def distinct_versions(raw: DataFrame) -> DataFrame:
-    """One raw row per (flight_id, updated_date); rows sharing both are copies."""
-    return _latest_per_key(raw, ["flight_id", "updated_date"], "created_date").select(*raw.columns)
+def one_per_version(df: DataFrame) -> DataFrame:
+    """One row per (flight_id, updated_date): rows sharing both are copies of one delivered version.
+
+    Callers project the few columns they need first, so the de-duplication
+    shuffles narrow rows.
+    """
+    return df.dropDuplicates(["flight_id", "updated_date"])
 
 
 # ---------------------------------------------------------------------------
@@ -171,14 +175,13 @@ def distinct_versions(raw: DataFrame) -> DataFrame:
 
 def null_zero_departure(raw: DataFrame) -> DataFrame:
     """Departure time 0 (unknown) becomes null on every delivered flight version."""
-    text = clean_text("departure_time")
-    parsed = text.try_cast("int")
-    return distinct_versions(raw).select(
+    parsed = clean_text("departure_time").try_cast("int")
+    return one_per_version(raw.select(
         "flight_id",
         "updated_date",
         F.when(parsed == 0, F.lit(None).cast("int")).otherwise(parsed).alias("departure_time"),
         F.coalesce(F.trim("departure_time") == F.lit("0"), F.lit(False)).alias("was_zero"),
-    )
+    ))
 
 
 def repaired_tail(c: Column) -> Column:
@@ -189,12 +192,12 @@ def repaired_tail(c: Column) -> Column:
 def repair_tail_number(raw: DataFrame) -> DataFrame:
     """Restore the leading N of tails that lost it, and null out blank tails, per delivered version."""
     tail = trim_spaces("tail_number")
-    return distinct_versions(raw).select(
+    return one_per_version(raw.select(
         "flight_id",
         "updated_date",
         repaired_tail(tail).alias("tail_number"),
         F.coalesce(tail.rlike("^[0-9]"), F.lit(False)).alias("repaired"),
-    )
+    ))
 
 
 def clamped_delay(c: Column) -> Column:
@@ -205,12 +208,12 @@ def clamped_delay(c: Column) -> Column:
 def clamp_negative_delay(raw: DataFrame) -> DataFrame:
     """Negative carrier delays become zero per delivered version; missing ones stay missing."""
     delay = parse_number("airline_delay", "double")
-    return distinct_versions(raw).select(
+    return one_per_version(raw.select(
         "flight_id",
         "updated_date",
         clamped_delay(delay).alias("airline_delay"),
         F.coalesce(delay < 0, F.lit(False)).alias("clamped"),
-    )
+    ))
 
 
 CONTRADICTION_REASON = "cancelled with arrival time"
