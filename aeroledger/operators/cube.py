@@ -151,6 +151,19 @@ def slice_by_roles(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
     )
 
 
+def route_delays(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
+    """Flights, delayed flights, arrival delay and loss per route (origin airport -> destination airport)."""
+    star = with_role(fact, dim_airport, "origin_airport_key", "airport_key", {"bk_airport_code": "origin_airport"})
+    star = with_role(star, dim_airport, "dest_airport_key", "airport_key", {"bk_airport_code": "dest_airport"})
+    return star.groupBy("origin_airport", "dest_airport").agg(
+        _count("flights"),
+        _count_if(F.col("is_delayed"), "delayed"),
+        F.coalesce(F.sum(F.col("arr_delay_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("arr_delay_mins"),
+        _sum_money("estimated_financial_loss_usd", "loss_usd"),
+        F.avg("arr_delay_mins").alias("mean_arr_delay_mins"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Hierarchy rollups
 # ---------------------------------------------------------------------------

@@ -40,6 +40,12 @@ def state_to_state_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     return cube.slice_by_roles(wh.fact_flight, wh.dim_airport)
 
 
+def route_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delays and loss per route (origin airport to destination airport)."""
+    wh = Warehouse.shared(spark, source_dir)
+    return cube.route_delays(wh.fact_flight, wh.dim_airport)
+
+
 def rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights rolled up year > quarter > month > date."""
     wh = Warehouse.shared(spark, source_dir)

@@ -767,3 +767,11 @@ FROM dim_aircraft WHERE aircraft_key <> -1 AND bk_tail_number = (SELECT bk_tail_
 SELECT 1 audit_key, 'load_fact_flight' etl_package, TIMESTAMP '2016-07-01 00:00:00' etl_run_date,
   CAST(count(*) AS BIGINT) etl_rows_inserted, CAST(0 AS BIGINT) etl_rows_updated FROM fact_flight"""),
 })
+
+
+ORACLE_SQL["route_delays"] = _q("""
+SELECT o.bk_airport_code origin_airport, d.bk_airport_code dest_airport, CAST(count(*) AS BIGINT) flights,
+  CAST(count(*) FILTER (WHERE is_delayed) AS BIGINT) delayed, CAST(sum(arr_delay_mins) AS BIGINT) arr_delay_mins,
+  CAST(sum(estimated_financial_loss_usd) AS DECIMAL(22,2)) loss_usd, avg(arr_delay_mins) mean_arr_delay_mins
+FROM fact_flight f JOIN dim_airport o ON o.airport_key = f.origin_airport_key
+JOIN dim_airport d ON d.airport_key = f.dest_airport_key GROUP BY ALL""")
