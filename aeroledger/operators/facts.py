@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.functions.columns import flight_date, time_key
 from aeroledger.operators.dimensions import UNKNOWN_KEY
-from aeroledger.operators.lookups import bounded, lookup_as_of, lookup_key
+from aeroledger.operators.lookups import bounded, broadcast_if_small, lookup_as_of, lookup_key
 
 # Cost model of the flight fact: per signed minute of arrival delay, and per cancellation.
 LOSS_PER_MINUTE = "75"
@@ -170,10 +170,11 @@ def build_fact_aircraft_daily(
             F.col("bk_airline_code").alias("_owner"), F.col("airline_key").alias("_al")
         )
     )
-    with_owner = per_key.join(
-        owners if aircraft_small is False else F.broadcast(owners),
-        F.col("aircraft_key") == F.col("_ak2"), "left",
-    ).join(airlines, "_owner", "left")
+    if aircraft_small is None:
+        owners = broadcast_if_small(owners)
+    elif aircraft_small:
+        owners = F.broadcast(owners)
+    with_owner = per_key.join(owners, F.col("aircraft_key") == F.col("_ak2"), "left").join(airlines, "_owner", "left")
     run = Window.partitionBy(F.coalesce(F.col("_tail"), F.lit(""))).orderBy("date_key").rowsBetween(
         Window.unboundedPreceding, 0
     )

@@ -26,7 +26,7 @@ from aeroledger.operators.facts import (
     build_fact_flight,
     flight_lookups,
 )
-from aeroledger.operators.lookups import lookup_as_of
+from aeroledger.operators.lookups import broadcast_if_small, lookup_as_of
 from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, overwrite_partitions, replace_table, table_exists
 
 WATERMARK_SEED = dt.datetime(1900, 1, 1)
@@ -281,7 +281,7 @@ def _snapshot_rows(daily: DataFrame, dims: dict[str, DataFrame], offsets: DataFr
     tails = dims["aircraft"].filter(F.col("aircraft_key") != UNKNOWN_KEY).select(
         F.col("aircraft_key").alias("_ak"), F.col("bk_tail_number").alias("_group")
     )
-    snap = snap.join(F.broadcast(tails), F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak").withColumn(
+    snap = snap.join(broadcast_if_small(tails), F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak").withColumn(
         "_group", F.coalesce(F.col("_group"), F.lit(""))
     )
     run = Window.partitionBy("_group").orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)
@@ -345,20 +345,20 @@ def refresh_daily_snapshot(
     if existing is not None:
         # Running minutes of each touched group up to the day before the recomputed range.
         offsets = (
-            existing.join(F.broadcast(starts_keyed.select("_group")), "_group", "left_semi")
+            existing.join(starts_keyed.select("_group"), "_group", "left_semi")
             .filter(F.col("date_key") < F.lit(first_key))
             .groupBy("_group")
             .agg(F.max_by("cum_air_mins", "date_key").alias("_offset"))
         )
     fresh = _snapshot_rows(daily, dims, offsets)
-    fresh = fresh.join(F.broadcast(starts_keyed), "_group").filter(F.col("date_key") >= F.col("_from_key")).drop(
+    fresh = fresh.join(starts_keyed, "_group").filter(F.col("date_key") >= F.col("_from_key")).drop(
         "_from_key"
     )
     if existing is not None:
         touched_months = sorted(set(_months(existing.filter(F.col("month_key") >= first_month))) | set(_months(fresh)))
         kept = (
             existing.filter(_in_months("month_key", touched_months))
-            .join(F.broadcast(starts_keyed), "_group", "left")
+            .join(starts_keyed, "_group", "left")
             .filter(F.col("_from_key").isNull() | (F.col("date_key") < F.col("_from_key")))
             .drop("_from_key")
         )

@@ -1,6 +1,7 @@
 """Laws of the incremental, streamed and audited loads, rollup totals, plan shape and profiles."""
 
 import datetime as dt
+from collections import Counter
 import glob
 import os
 import shutil
@@ -35,7 +36,7 @@ def dims(wh):
 
 
 def rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
 def fresh_root():
@@ -146,3 +147,16 @@ def test_approximate_profile_is_close(spark, wh):
             assert approx[c] == n, c
         else:
             assert abs(approx[c] - n) <= 0.05 * n, c
+
+
+def test_turnaround_snapshot_refresh_equals_one_load(spark, wh):
+    raw = wh.raw("flights")
+    before = cleanse.load_flights(raw.filter(F.col("updated_date") <= F.lit(CUTOFF)))
+    after = cleanse.load_flights(raw)
+    batch = cleanse.load_flights(raw.filter(F.col("updated_date") > F.lit(CUTOFF)))
+    old_tails = before.join(batch.select("flight_id"), "flight_id", "left_semi").select("tail_number")
+    touched = batch.select("tail_number").unionByName(old_tails)
+    existing = turnaround.accumulate_turnarounds(before)
+    refreshed = turnaround.refresh_turnaround_snapshot(existing, after, touched)
+    cols = refreshed.columns
+    assert rows(refreshed, cols) == rows(turnaround.accumulate_turnarounds(after), cols)
