@@ -21,13 +21,16 @@ class RejectBudgetExceeded(RuntimeError):
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    When the session names none (a local session, as in tests), a private
-    temporary folder is created and registered as the checkpoint folder.
+    When a local session (as in tests) names none, a private temporary folder
+    is created and registered as the checkpoint folder. A cluster session must
+    name a shared folder: a machine-local one would not survive a lost executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="aeroledger-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
