@@ -79,13 +79,38 @@ def ensure_total_row(rolled: DataFrame, group_cols: Sequence[str], total_flag: s
     )
 
 
-def _rollup_levels(fact: DataFrame, levels: Sequence[str], measures: list[Column], level_col: str) -> DataFrame:
-    """Rollup over `levels` (coarse to fine) with `level_col` = number of rolled-up levels."""
+def rollup_hierarchy(
+    star: DataFrame, levels: Sequence[str], measures: list[Column], level_col: str = "grouping_level"
+) -> DataFrame:
+    """Rollup over hierarchy `levels` (coarse to fine): one row per member of each level and a total.
+
+    `level_col` counts the rolled-up levels (0 = finest). Measures must be additive.
+    """
     rolled_up = sum(F.grouping(c) for c in levels)
-    body = fact.rollup(*levels).agg(*measures, rolled_up.cast("int").alias(level_col))
+    body = star.rollup(*levels).agg(*measures, rolled_up.cast("int").alias(level_col))
     return ensure_total_row(body, levels, level_col, len(levels))
 
 
+
+def cube_attributes(star: DataFrame, attrs: Sequence[str], measures: list[Column]) -> DataFrame:
+    """Every subtotal combination of `attrs` (Spark's grouping_id bits: first attribute highest)."""
+    body = star.cube(*attrs).agg(*measures, F.grouping_id().cast("int").alias("grouping_id"))
+    return ensure_total_row(body, attrs, "grouping_id", (1 << len(attrs)) - 1)
+
+
+def summarise_grouping_sets(
+    star: DataFrame, attrs: Sequence[str], sets: Sequence[Sequence[str]], measures: list[Column]
+) -> DataFrame:
+    """Summaries for chosen grouping sets of `attrs`; the empty set gives the grand total."""
+    cols = [F.col(a) for a in attrs]
+    body = star.groupingSets([[F.col(a) for a in g] for g in sets], *cols).agg(
+        *measures, F.grouping_id().cast("int").alias("grouping_id")
+    )
+    if any(len(g) == 0 for g in sets):
+        return ensure_total_row(body, attrs, "grouping_id", (1 << len(attrs)) - 1)
+    return body
+
+
 # ---------------------------------------------------------------------------
 # Measure groups
 # ---------------------------------------------------------------------------
@@ -181,7 +206,7 @@ def rollup_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Year > quarter > month > date with every subtotal and a grand total (even when empty)."""
     star = calendar(fact, dim_date)
     levels = ["calendar_year", "calendar_quarter", "month_number", "full_date"]
-    out = _rollup_levels(star, levels, _flight_delay_loss(), "grouping_level")
+    out = rollup_hierarchy(star, levels, _flight_delay_loss(), "grouping_level")
     return out.select("grouping_level", *levels, "flights", "arr_delay_mins", "loss_usd")
 
 
@@ -197,7 +222,7 @@ def rollup_time_of_day(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("dep_delay_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("dep_delay_mins"),
         _count_if(F.col("is_delayed"), "delayed"),
     ]
-    out = _rollup_levels(star, levels, measures, "grouping_level")
+    out = rollup_hierarchy(star, levels, measures, "grouping_level")
     return out.select("grouping_level", *levels, "flights", "dep_delay_mins", "delayed")
 
 
@@ -208,7 +233,7 @@ def rollup_geography(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
         {"state": "state", "city": "city", "bk_airport_code": "bk_airport_code"},
     )
     levels = ["state", "city", "bk_airport_code"]
-    out = _rollup_levels(star, levels, _flight_delay_loss(), "grouping_level")
+    out = rollup_hierarchy(star, levels, _flight_delay_loss(), "grouping_level")
     return out.select("grouping_level", *levels, "flights", "arr_delay_mins", "loss_usd")
 
 
@@ -224,7 +249,7 @@ def rollup_fleet(fact: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("arr_delay_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("arr_delay_mins"),
         F.coalesce(F.sum(F.col("air_time_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("air_time_mins"),
     ]
-    out = _rollup_levels(star, levels, measures, "grouping_level")
+    out = rollup_hierarchy(star, levels, measures, "grouping_level")
     return out.select("grouping_level", *levels, "flights", "arr_delay_mins", "air_time_mins")
 
 
@@ -238,8 +263,7 @@ def cube_airline_quarter_engine(
     star = star.join(d, F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak")
     attrs = ["airline_name", "calendar_quarter", "engine_type"]
     measures = [_count("flights"), _sum_money("estimated_financial_loss_usd", "loss_usd")]
-    body = star.cube(*attrs).agg(*measures, F.grouping_id().cast("int").alias("grouping_id"))
-    return ensure_total_row(body, attrs, "grouping_id", 7).select("grouping_id", *attrs, "flights", "loss_usd")
+    return cube_attributes(star, attrs, measures).select("grouping_id", *attrs, "flights", "loss_usd")
 
 
 def drill_across(
@@ -276,12 +300,9 @@ def flight_grouping_sets(
     star = with_role(fact, dim_airline, "airline_key", "airline_key", {"bk_airline_code": "bk_airline_code"})
     star = with_role(star, dim_airport, "origin_airport_key", "airport_key", {"state": "origin_state"})
     star = with_role(star, dim_date, "date_key", "date_key", {"month_number": "month_number"})
-    c, s, m = F.col("bk_airline_code"), F.col("origin_state"), F.col("month_number")
-    measures = _flight_delay_loss()
-    body = star.groupingSets([[c], [s], [m], [c, m], []], c, s, m).agg(
-        *measures, F.grouping_id().cast("int").alias("grouping_id")
-    )
-    return ensure_total_row(body, ["bk_airline_code", "origin_state", "month_number"], "grouping_id", 7).select(
+    attrs = ["bk_airline_code", "origin_state", "month_number"]
+    sets = [["bk_airline_code"], ["origin_state"], ["month_number"], ["bk_airline_code", "month_number"], []]
+    return summarise_grouping_sets(star, attrs, sets, _flight_delay_loss()).select(
         "grouping_id", "bk_airline_code", "origin_state", "month_number", "flights", "arr_delay_mins", "loss_usd"
     )
 

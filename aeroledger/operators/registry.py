@@ -12,11 +12,6 @@ from aeroledger.functions.columns import trim_spaces
 # Registry engine codes and their names; every other code is 'Other'.
 ENGINE_NAMES = {1: "Reciprocating", 2: "Turbo-prop", 3: "Turbo-shaft", 4: "Turbo-jet", 5: "Turbo-fan"}
 
-# Size bound of the model reference list: it lists aircraft models, not aircraft,
-# and does not grow with traffic, so it is joined as a broadcast.
-MODEL_LIST_IS_FIXED_SIZE = True
-
-
 def engine_name(code_text) -> F.Column:
     code = trim_spaces(code_text).try_cast("int")
     expr = F.lit("Other")
@@ -60,7 +55,11 @@ def registry_issue(master: DataFrame, issue: dt.date) -> DataFrame:
 
 
 def enrich_registry(records: DataFrame, models: DataFrame) -> DataFrame:
-    """Registry records joined to the model list (left, on the trimmed model code)."""
+    """Registry records joined to the model list (left, on the trimmed model code).
+
+    The model list names aircraft models, not aircraft, and does not grow with
+    traffic, so it is broadcast.
+    """
     model_cols = F.broadcast(
         models.select(
             trim_spaces("code").alias("mfr_mdl_code"),

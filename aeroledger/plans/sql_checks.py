@@ -339,7 +339,7 @@ FROM (SELECT a.state, CAST(sum(estimated_financial_loss_usd) AS DECIMAL(22,2)) l
         CAST(sum(arr_delay_mins) AS BIGINT) arr_delay_mins, CAST(count(*) AS BIGINT) flights
       FROM fact_flight f JOIN dim_airport a ON a.airport_key = f.origin_airport_key GROUP BY a.state)""")
 
-ORACLE_SQL: dict[str, str] = {
+QUERY_SQL: dict[str, str] = {
     "load_flights": _q("SELECT * FROM typed_flights"),
     "load_airlines": _q("SELECT * FROM typed_airlines"),
     "load_airports": _q("SELECT * FROM typed_airports"),
@@ -559,7 +559,7 @@ SELECT s.bk_tail_number tail_number,
 FROM reg2_src s LEFT JOIN dim1 d ON d.bk_tail_number = s.bk_tail_number"""),
     "profile_flight_columns": None,
 }
-ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v is not None}
+QUERY_SQL = {k: v for k, v in QUERY_SQL.items() if v is not None}
 
 
 _FLIGHT_TYPE_NAMES = {
@@ -588,7 +588,7 @@ def _text_minutes(col: str) -> str:
             f"ELSE CAST({col} AS VARCHAR) END")
 
 
-ORACLE_SQL.update({
+QUERY_SQL.update({
     "profile_flight_columns": _profile_sql(),
     "table_row_counts": _q("""
 SELECT 'flights' table_name, CAST(count(*) AS BIGINT) row_count FROM flights
@@ -726,7 +726,7 @@ def _conform_sql() -> str:
     return _q("SELECT DISTINCT * FROM (" + "\nUNION ALL ".join(checks) + ")")
 
 
-ORACLE_SQL.update({
+QUERY_SQL.update({
     "check_constraints": _constraints_sql(),
     "conform_dimension_types": _conform_sql(),
     "load_dim_aircraft_hybrid": _q("""
@@ -769,7 +769,7 @@ SELECT 1 audit_key, 'load_fact_flight' etl_package, TIMESTAMP '2016-07-01 00:00:
 })
 
 
-ORACLE_SQL["route_delays"] = _q("""
+QUERY_SQL["route_delays"] = _q("""
 SELECT o.bk_airport_code origin_airport, d.bk_airport_code dest_airport, CAST(count(*) AS BIGINT) flights,
   CAST(count(*) FILTER (WHERE is_delayed) AS BIGINT) delayed, CAST(sum(arr_delay_mins) AS BIGINT) arr_delay_mins,
   CAST(sum(estimated_financial_loss_usd) AS DECIMAL(22,2)) loss_usd, avg(arr_delay_mins) mean_arr_delay_mins

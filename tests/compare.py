@@ -52,7 +52,7 @@ def compare(spark_df, source_dir: str, sql: str, show: int = 5) -> tuple[bool, s
     d_cols, d_rows = duck_rows(source_dir, sql)
     missing = [c for c in s_cols if c not in d_cols]
     if missing:
-        return False, f"oracle lacks columns {missing}"
+        return False, f"SQL lacks columns {missing}"
     a = normalise(s_rows, s_cols, s_cols)
     b = normalise(d_rows, d_cols, s_cols)
     if a == b:
@@ -60,6 +60,6 @@ def compare(spark_df, source_dir: str, sql: str, show: int = 5) -> tuple[bool, s
     only_s = list((a - b).elements())[:show]
     only_d = list((b - a).elements())[:show]
     return False, (
-        f"spark {len(s_rows)} rows, oracle {len(d_rows)} rows; {sum((a - b).values())} only in spark, "
-        f"{sum((b - a).values())} only in oracle\n  spark: {only_s}\n  oracle: {only_d}"
+        f"spark {len(s_rows)} rows, sql {len(d_rows)} rows; {sum((a - b).values())} only in spark, "
+        f"{sum((b - a).values())} only in sql\n  spark: {only_s}\n  sql: {only_d}"
     )
