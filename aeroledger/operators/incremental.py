@@ -131,11 +131,23 @@ def upsert_partitions(
     if table_exists(spark, path):
         current = spark.read.parquet(path).filter(_in_months("month_key", touched))
         kept = current.join(removed.select(key).distinct(), key, "left_anti")
-        merged = kept.unionByName(delta.select(*kept.columns))
+        merged = freeze(kept.unionByName(delta.select(*kept.columns)), "upsert")
     else:
         merged = delta
-    frozen = freeze(merged, "upsert")
-    overwrite_partitions(frozen, path, ["month_key"])
+    overwrite_partitions(merged, path, ["month_key"])
+
+
+def check_batch(batch: DataFrame, previous: dt.datetime, max_rejects: int = MAX_REJECTS) -> dt.datetime:
+    """One pass over a raw batch: fail beyond `max_rejects` rejected rows, else return its new mark."""
+    from aeroledger.functions.columns import parse_number
+
+    row = batch.agg(
+        F.count_if(parse_number("flight_year", "smallint").isNull()).alias("rejected"),
+        F.max("updated_date").alias("mark"),
+    ).first()
+    if row["rejected"] > max_rejects:
+        raise RejectBudgetExceeded(f"{row['rejected']} rejected flight rows exceed the budget of {max_rejects}")
+    return row["mark"] if row["mark"] is not None else previous
 
 
 def enforce_reject_budget(raw: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
@@ -224,8 +236,8 @@ def apply_flight_batch(
         old_months = spark.read.parquet(paths.fact_flight).join(ids, "flight_id", "left_semi").select("month_key")
         touched = _months(delta_fact.select("month_key").unionByName(old_months))
     else:
-        inserted = delta_fact.count()
-        touched = _months(delta_fact)
+        summary = delta_fact.agg(F.count(F.lit(1)).alias("n"), F.collect_set("month_key").alias("m")).first()
+        inserted, touched = int(summary["n"]), sorted(summary["m"])
     if touched:
         upsert_partitions(spark, paths.fact_flight, delta_fact, "flight_id", ids, touched)
 
@@ -254,8 +266,7 @@ def load_flights_incremental(
     """
     mark = read_watermark(spark, paths.watermark, target)
     batch_raw = extract_incremental(raw_flights, mark)
-    enforce_reject_budget(batch_raw)
-    new_mark = batch_mark(batch_raw, mark)
+    new_mark = check_batch(batch_raw, mark)
     audit_key = next_audit_key(spark, paths.audit) if audit else None
     inserted, updated = apply_flight_batch(spark, paths, batch_raw, dims, audit_key, snapshot=snapshot)
     if audit:
