@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroledger.operators.dimensions import UNKNOWN_KEY
+from aeroledger.operators.lookups import broadcast_if_small
 from aeroledger.sources.sinks import freeze
 
 
@@ -178,18 +179,29 @@ def check_constraints(
 
     `facts` maps table -> (fact, {key column: (dimension, dimension key)}, unique columns).
     A null key passes the foreign-key rule; uniqueness counts rows beyond the first per key.
+    Each fact is read once: every key is looked up with a left join (dimensions are
+    broadcast when their counted rows are few) and all counts come from one aggregate;
+    uniqueness takes one grouped aggregate.
     """
     parts = []
     for table, (fact, fks, unique) in facts.items():
-        for col, (dim, dim_key) in fks.items():
-            keys = dim.select(F.col(dim_key).alias("_k")).distinct()
-            nn = fact.agg(F.count_if(F.col(col).isNull()).cast("bigint").alias("violations"))
-            parts.append(nn.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
-                                   F.lit(col).alias("column_list"), "violations"))
-            orphans = fact.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_k"), "left_anti")
-            parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                F.lit(col).alias("column_list"), "violations"))
+        looked = fact
+        for i, (col, (dim, dim_key)) in enumerate(fks.items()):
+            keys = dim.select(F.col(dim_key).alias(f"_k{i}"), F.lit(True).alias(f"_hit{i}"))
+            looked = looked.join(broadcast_if_small(keys), F.col(col) == F.col(f"_k{i}"), "left")
+        counts = []
+        for i, col in enumerate(fks):
+            counts.append(F.count_if(F.col(col).isNull()).cast("bigint").alias(f"nn{i}"))
+            counts.append(F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()).cast("bigint").alias(f"fk{i}"))
+        wide = looked.agg(*counts)
+        pairs = []
+        for i, col in enumerate(fks):
+            pairs.append(f"'not_null', '{col}', nn{i}")
+            pairs.append(f"'foreign_key', '{col}', fk{i}")
+        parts.append(wide.selectExpr(
+            f"'{table}' as table_name",
+            f"stack({2 * len(fks)}, {', '.join(pairs)}) as (rule, column_list, violations)",
+        ))
         dup = fact.groupBy(*unique).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations"))
         parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"),
