@@ -13,6 +13,7 @@ SRC_SCHEMA = ("bk_tail_number string, manufacturer string, model_name string, ye
 
 
 def aircraft(spark, rows):
+    """Registry rows shaped as dimension attributes; the tails and makers are made up for the tests."""
     return spark.createDataFrame(rows, SRC_SCHEMA)
 
 
