@@ -76,3 +76,8 @@ def age_band(year_manufactured: ColumnLike, as_of_year: int = 2015) -> Column:
         .when(age <= 15, F.lit("5-15"))
         .otherwise(F.lit(">15"))
     )
+
+
+def local_timestamp(value) -> Column:
+    """A timestamp_ntz literal of a naive local datetime, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

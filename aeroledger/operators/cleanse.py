@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeroledger.functions.columns import clean_text, parse_number, trim_spaces
+from aeroledger.functions.columns import clean_text, local_timestamp, parse_number, trim_spaces
 
 # Typed flight columns in export order, with their Spark types.
 FLIGHT_TYPES: list[tuple[str, str]] = [
@@ -268,7 +268,7 @@ def stage_flights(flights: DataFrame, staged_at: dt.datetime) -> DataFrame:
         F.col("arrival_time").cast("string").alias("arrival_time"),
         _minutes_text(F.col("arrival_delay")).alias("arrival_delay"),
         F.when(F.col("cancelled"), F.lit("1")).otherwise(F.lit("0")).alias("cancelled"),
-        F.lit(staged_at).cast("timestamp_ntz").alias("staging_date"),
+        local_timestamp(staged_at).alias("staging_date"),
     )
 
 
@@ -276,7 +276,7 @@ def stage_table(df: DataFrame, staged_at: dt.datetime) -> DataFrame:
     """Any table cast to text, plus the staging timestamp."""
     return df.select(
         *[F.col(c).cast("string").alias(c) for c in df.columns],
-        F.lit(staged_at).cast("timestamp_ntz").alias("staging_date"),
+        local_timestamp(staged_at).alias("staging_date"),
     )
 
 

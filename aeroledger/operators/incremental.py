@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeroledger.functions.columns import flight_date
+from aeroledger.functions.columns import flight_date, local_timestamp
 from aeroledger.operators.cleanse import FLIGHT_COLUMNS, load_flights, rejected_flights
 from aeroledger.operators.dimensions import UNKNOWN_KEY
 from aeroledger.operators.facts import (
@@ -93,7 +93,7 @@ def write_watermark(spark: SparkSession, path: str, target: str, mark: dt.dateti
 
 def extract_incremental(raw_flights: DataFrame, mark: dt.datetime) -> DataFrame:
     """Flight rows updated strictly after `mark` (a literal filter pushed to the scan)."""
-    return raw_flights.filter(F.col("updated_date") > F.lit(mark).cast("timestamp_ntz"))
+    return raw_flights.filter(F.col("updated_date") > local_timestamp(mark))
 
 
 def batch_mark(batch: DataFrame, previous: dt.datetime) -> dt.datetime:
