@@ -160,3 +160,19 @@ def test_turnaround_snapshot_refresh_equals_one_load(spark, wh):
     refreshed = turnaround.refresh_turnaround_snapshot(existing, after, touched)
     cols = refreshed.columns
     assert rows(refreshed, cols) == rows(turnaround.accumulate_turnarounds(after), cols)
+
+
+def test_full_load_is_restartable(spark, data_root):
+    from aeroledger.plans.loads import warehouse_full_load
+
+    root = fresh_root() + "/wh"
+    source = f"{data_root}/sf0.001"
+    first = {r.table_name: r.row_count for r in warehouse_full_load(spark, source, root).collect()}
+    again = {r.table_name: r.row_count for r in warehouse_full_load(spark, source, root).collect()}
+    assert first.pop("audit") + 1 == again.pop("audit")
+    assert first == again
+    assert first["fact_flight"] > 0 and first["dim_aircraft"] > 0 and first["fact_turnaround"] > 0
+    paths = WarehousePaths(root)
+    audit = spark.read.parquet(paths.audit).filter("audit_key > 0").collect()
+    assert [(a.etl_rows_inserted, a.etl_rows_updated) for a in sorted(audit, key=lambda a: a.audit_key)] == [
+        (first["fact_flight"], 0), (0, 0)]
