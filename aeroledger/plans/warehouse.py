@@ -14,10 +14,8 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeroledger.operators import cleanse, dimensions, facts, registry, turnaround
-from aeroledger.operators.dimensions import UNKNOWN_KEY
 from aeroledger.sources.raw import read_raw
 from aeroledger.sources.sinks import new_run_dir, replace_table
 
@@ -193,6 +191,3 @@ class Warehouse:
         return turnaround.build_fact_turnaround(
             self.turnaround_pairs, self.dim_date, self.dim_airport, self.dim_airline, self.dim_aircraft
         )
-
-    def known(self, dim: DataFrame, key: str) -> DataFrame:
-        return dim.filter(F.col(key) != UNKNOWN_KEY)
