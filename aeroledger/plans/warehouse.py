@@ -153,7 +153,8 @@ class Warehouse:
         dim = dimensions.unknown_aircraft(self.spark)
         merge = dimensions.scd_hybrid_merge if hybrid else dimensions.scd2_merge
         for issue in issues if issues is not None else self.aircraft_issues():
-            dim = self._keep(merge(dim, self.aircraft_source(issue), issue, as_of_year=self.as_of_year))
+            source = self._keep(self.aircraft_source(issue))
+            dim = self._keep(merge(dim, source, issue, as_of_year=self.as_of_year))
         return dim
 
     @cached_property
