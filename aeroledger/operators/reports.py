@@ -148,3 +148,20 @@ def hub_bottlenecks(turn: DataFrame, dim_airport: DataFrame) -> DataFrame:
         F.count_if(F.col("is_bottleneck")).cast("bigint").alias("bottlenecks"),
     )
     return counts.withColumn("bottleneck_share", _ratio(F.col("bottlenecks"), F.col("turnarounds")))
+
+
+def aircraft_utilisation(daily: DataFrame, dim_aircraft: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per known aircraft version and month: days flown, flights, air minutes, flown hours and incidents."""
+    star = calendar(daily.filter(F.col("aircraft_key") != UNKNOWN_KEY), dim_date)
+    per = star.groupBy("aircraft_key", "calendar_year", "month_number").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days_flown"),
+        F.sum(F.col("daily_flight_count").cast("bigint")).alias("flights"),
+        F.sum(F.col("daily_air_time").cast("bigint")).alias("air_time_mins"),
+        F.sum(F.col("tech_incident_count").cast("bigint")).alias("incidents"),
+    )
+    tails = dim_aircraft.select(F.col("aircraft_key").alias("_ak"), "bk_tail_number")
+    return per.join(tails, F.col("aircraft_key") == F.col("_ak"), "left").select(
+        "aircraft_key", "bk_tail_number", "calendar_year", "month_number", "days_flown", "flights", "air_time_mins",
+        F.round(F.col("air_time_mins").cast("decimal(20,0)") / F.lit(60), 2).cast("decimal(12,2)").alias("flown_hours"),
+        "incidents",
+    )

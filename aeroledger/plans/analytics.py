@@ -133,6 +133,12 @@ def asset_health_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.asset_health_correlation(wh.fact_aircraft_daily, wh.dim_aircraft)
 
 
+def aircraft_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days flown, flights, flown hours and incidents per aircraft version and month."""
+    wh = Warehouse.shared(spark, source_dir)
+    return reports.aircraft_utilisation(wh.fact_aircraft_daily, wh.dim_aircraft, wh.dim_date)
+
+
 def hub_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean turnaround and bottleneck share per airport."""
     wh = Warehouse.shared(spark, source_dir)

@@ -775,3 +775,11 @@ SELECT o.bk_airport_code origin_airport, d.bk_airport_code dest_airport, CAST(co
   CAST(sum(estimated_financial_loss_usd) AS DECIMAL(22,2)) loss_usd, avg(arr_delay_mins) mean_arr_delay_mins
 FROM fact_flight f JOIN dim_airport o ON o.airport_key = f.origin_airport_key
 JOIN dim_airport d ON d.airport_key = f.dest_airport_key GROUP BY ALL""")
+
+QUERY_SQL["aircraft_utilisation"] = _q("""
+SELECT f.aircraft_key, a.bk_tail_number, d.calendar_year, d.month_number, CAST(count(*) AS BIGINT) days_flown,
+  CAST(sum(daily_flight_count) AS BIGINT) flights, CAST(sum(daily_air_time) AS BIGINT) air_time_mins,
+  CAST(round(CAST(sum(daily_air_time) AS DECIMAL(20,0)) / 60, 2) AS DECIMAL(12,2)) flown_hours,
+  CAST(sum(tech_incident_count) AS BIGINT) incidents
+FROM fact_daily f JOIN dim_date d USING (date_key) JOIN dim_aircraft a ON a.aircraft_key = f.aircraft_key
+WHERE f.aircraft_key <> -1 GROUP BY ALL""")
