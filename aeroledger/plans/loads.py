@@ -20,7 +20,7 @@ from aeroledger.operators.incremental import (
     write_watermark,
 )
 from aeroledger.plans.warehouse import Warehouse
-from aeroledger.sources.sinks import new_run_dir, replace_table, table_exists
+from aeroledger.sources.sinks import is_folder, new_run_dir, replace_table, table_exists
 from aeroledger.streaming.flight_stream import start_flight_fact_stream
 
 INCREMENTAL_COLUMNS = [
@@ -89,9 +89,13 @@ def stream_fact_flight(
     """Flight fact kept current by a file stream of the flight export; returns the fact once caught up."""
     wh = Warehouse.shared(spark, source_dir)
     paths = WarehousePaths(root or new_run_dir(spark, "stream"))
-    glob = "*.parquet" if landing else "flights.parquet"
+    if landing is None:
+        export = f"{source_dir.rstrip('/')}/flights.parquet"
+        landing, glob = (export, "*.parquet") if is_folder(spark, export) else (source_dir, "flights.parquet")
+    else:
+        glob = "*.parquet"
     query = start_flight_fact_stream(
-        spark, landing or source_dir, paths, _dims_frozen(wh), f"{paths.root}/_stream_checkpoint", glob
+        spark, landing, paths, _dims_frozen(wh), f"{paths.root}/_stream_checkpoint", glob
     )
     query.awaitTermination()
     return spark.read.parquet(paths.fact_flight).select(*INCREMENTAL_COLUMNS)

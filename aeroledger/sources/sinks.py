@@ -56,6 +56,14 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when `path` is a folder (a table of part files) rather than a single file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a committed Parquet table."""
     jvm = spark.sparkContext._jvm
