@@ -193,7 +193,8 @@ def next_legs(legs: DataFrame) -> DataFrame:
 
     Successors inside one departure day come from a window over (tail, day);
     the last leg of a day takes the first leg of the tail's next flying day
-    from a summary with one row per (tail, day).
+    from a summary with one row per (tail, day), joined on the same keys the
+    window is partitioned by.
     """
     nxt = F.struct(
         F.col("dep_ts").alias("dep_ts"),
@@ -209,14 +210,10 @@ def next_legs(legs: DataFrame) -> DataFrame:
         "_bucket",
         F.lead("_first").over(Window.partitionBy("tail_number").orderBy("_bucket")).alias("_next_day_first"),
     )
-    last_of_day = d.filter(F.col("_next").isNull()).select("flight_id", "tail_number", "_bucket")
-    carried = last_of_day.join(next_day, ["tail_number", "_bucket"], "inner").select(
-        F.col("flight_id").alias("_fid"), "_next_day_first"
-    )
     return (
-        d.join(carried, F.col("flight_id") == F.col("_fid"), "left")
+        d.join(next_day, ["tail_number", "_bucket"], "left")
         .withColumn("next_leg", F.coalesce(F.col("_next"), F.col("_next_day_first")))
-        .drop("_bucket", "_next", "_fid", "_next_day_first")
+        .drop("_bucket", "_next", "_next_day_first")
     )
 
 
