@@ -783,3 +783,20 @@ SELECT f.aircraft_key, a.bk_tail_number, d.calendar_year, d.month_number, CAST(c
   CAST(sum(tech_incident_count) AS BIGINT) incidents
 FROM fact_daily f JOIN dim_date d USING (date_key) JOIN dim_aircraft a ON a.aircraft_key = f.aircraft_key
 WHERE f.aircraft_key <> -1 GROUP BY ALL""")
+
+QUERY_SQL["warehouse_full_load"] = _q("""
+SELECT 'flights_rejected' table_name, CAST(count(*) AS BIGINT) row_count FROM flights
+  WHERE TRY_CAST(nullif(trim(flight_year, ' ' || chr(13)), '') AS SMALLINT) IS NULL
+UNION ALL SELECT 'airlines', count(*) FROM typed_airlines
+UNION ALL SELECT 'airports', count(*) FROM typed_airports
+UNION ALL SELECT 'dim_airport', count(*) FROM dim_airport
+UNION ALL SELECT 'dim_airline', count(*) FROM dim_airline
+UNION ALL SELECT 'dim_aircraft', count(*) FROM dim_aircraft
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'fact_flight', count(*) FROM fact_flight
+UNION ALL SELECT 'flights', count(*) FROM typed_flights
+UNION ALL SELECT 'stg_flights', count(*) FROM typed_flights
+UNION ALL SELECT 'fact_aircraft_daily', count(*) FROM fact_daily
+UNION ALL SELECT 'fact_turnaround', count(*) FROM fact_turn
+UNION ALL SELECT 'audit', 3""")
