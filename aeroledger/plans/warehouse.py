@@ -11,6 +11,8 @@ nothing upstream of them.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
 SOURCE_TABLES = ["flights", "airports", "airlines", "aircraft_master", "aircraft_models"]
 _SHARED: dict[tuple, "Warehouse"] = {}
 _SHARED_LIMIT = 4
+_SHARED_LOCK = threading.Lock()
 
 
 class Warehouse:
@@ -58,23 +61,22 @@ class Warehouse:
         read a loaded star schema; a change to the source files starts a new build.
         """
         key = (id(spark), spark.sparkContext.applicationId, source_dir, source_fingerprint(spark, source_dir))
-        wh = _SHARED.get(key)
-        if wh is None:
-            if len(_SHARED) >= _SHARED_LIMIT:
-                _SHARED.pop(next(iter(_SHARED)))
-            wh = _SHARED[key] = cls(spark, source_dir)
+        with _SHARED_LOCK:
+            wh = _SHARED.get(key)
+            if wh is None:
+                if len(_SHARED) >= _SHARED_LIMIT:
+                    _SHARED.pop(next(iter(_SHARED)))
+                wh = _SHARED[key] = cls(spark, source_dir)
         return wh
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of_year: int = 2015):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of_year = as_of_year
-        self._n_kept = 0
         self._aircraft_dims: dict[tuple, DataFrame] = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        self._n_kept += 1
-        path = f"{self.layers_dir}/layer{self._n_kept}"
+        path = f"{self.layers_dir}/layer-{uuid.uuid4().hex[:12]}"
         replace_table(df, path)
         return self.spark.read.parquet(path)
 
