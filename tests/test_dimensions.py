@@ -102,3 +102,19 @@ def test_calendar_and_clock(spark):
     assert tt.count() == 1441
     assert {r.time_key: r.time_period for r in tt.filter("time_key in (559, 600, 1200, 1800, 2359)").collect()} == {
         559: "Night", 600: "Morning", 1200: "Afternoon", 1800: "Evening", 2359: "Evening"}
+
+
+def test_second_change_on_one_day_replaces_that_days_version(spark):
+    unk = D.unknown_aircraft(spark)
+    first = aircraft(spark, [("N7", "B", "737", 2000, ">15", "Turbo-jet", "AA")])
+    morning = aircraft(spark, [("N7", "B", "737", 2000, ">15", "Turbo-fan", "AA")])
+    evening = aircraft(spark, [("N7", "B", "737", 2000, ">15", "Turbo-prop", "AA")])
+    d = D.scd2_merge(unk, first, dt.date(2015, 1, 1))
+    d = D.scd2_merge(d, morning, dt.date(2015, 7, 1))
+    d = D.scd2_merge(d, evening, dt.date(2015, 7, 1))
+    versions = sorted((r.aircraft_key, r.engine_type, r.valid_from, r.valid_to, r.is_active)
+                      for r in d.filter("aircraft_key > 0").collect())
+    assert versions == [
+        (1, "Turbo-jet", dt.date(1900, 1, 1), dt.date(2015, 6, 30), False),
+        (2, "Turbo-prop", dt.date(2015, 7, 1), dt.date(9999, 12, 31), True),
+    ]

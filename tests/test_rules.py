@@ -107,3 +107,14 @@ def test_dominant_carrier_ties_go_to_smallest_code(spark):
     assert got == {"N1": ("AA", 1, 2), "N2": ("CC", 2, 3)}
     top = registry.busiest_aircraft(cleanse.load_flights(raw), k=1).collect()
     assert [(r.tail_number, r.flight_count, r.rank) for r in top] == [("N2", 3, 1)]
+
+
+def test_incremental_batch_budget(spark):
+    from aeroledger.operators.incremental import check_batch
+
+    raw = raw_flights(spark, [{"flight_year": "x"}, {"flight_year": "y"}, {"updated": dt.datetime(2015, 3, 1)}])
+    assert check_batch(raw, dt.datetime(1900, 1, 1), max_rejects=2) == dt.datetime(2015, 3, 1)
+    with pytest.raises(RejectBudgetExceeded):
+        check_batch(raw, dt.datetime(1900, 1, 1), max_rejects=1)
+    empty = raw.limit(0)
+    assert check_batch(empty, dt.datetime(2015, 1, 1)) == dt.datetime(2015, 1, 1)
