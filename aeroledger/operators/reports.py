@@ -165,3 +165,15 @@ def aircraft_utilisation(daily: DataFrame, dim_aircraft: DataFrame, dim_date: Da
         F.round(F.col("air_time_mins").cast("decimal(20,0)") / F.lit(60), 2).cast("decimal(12,2)").alias("flown_hours"),
         "incidents",
     )
+
+
+def carrier_hub_turnarounds(turn: DataFrame, dim_airport: DataFrame, dim_airline: DataFrame) -> DataFrame:
+    """Mean turnaround and bottleneck share per (carrier, airport), to separate hub effects from carriers."""
+    star = with_role(turn, dim_airport, "airport_key", "airport_key", {"bk_airport_code": "bk_airport_code"})
+    star = with_role(star, dim_airline, "airline_key", "airline_key", {"bk_airline_code": "bk_airline_code"})
+    counts = star.groupBy("bk_airline_code", "bk_airport_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("turnarounds"),
+        F.avg("actual_turnaround_mins").alias("mean_actual_mins"),
+        F.count_if(F.col("is_bottleneck")).cast("bigint").alias("bottlenecks"),
+    )
+    return counts.withColumn("bottleneck_share", _ratio(F.col("bottlenecks"), F.col("turnarounds")))

@@ -139,6 +139,12 @@ def aircraft_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.aircraft_utilisation(wh.fact_aircraft_daily, wh.dim_aircraft, wh.dim_date)
 
 
+def carrier_hub_turnarounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean turnaround and bottleneck share per carrier and airport."""
+    wh = Warehouse.shared(spark, source_dir)
+    return reports.carrier_hub_turnarounds(wh.fact_turnaround, wh.dim_airport, wh.dim_airline)
+
+
 def hub_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean turnaround and bottleneck share per airport."""
     wh = Warehouse.shared(spark, source_dir)

@@ -800,3 +800,10 @@ UNION ALL SELECT 'stg_flights', count(*) FROM typed_flights
 UNION ALL SELECT 'fact_aircraft_daily', count(*) FROM fact_daily
 UNION ALL SELECT 'fact_turnaround', count(*) FROM fact_turn
 UNION ALL SELECT 'audit', 3""")
+
+QUERY_SQL["carrier_hub_turnarounds"] = _q("""
+SELECT al.bk_airline_code, a.bk_airport_code, CAST(count(*) AS BIGINT) turnarounds,
+  avg(actual_turnaround_mins) mean_actual_mins, CAST(count(*) FILTER (WHERE is_bottleneck) AS BIGINT) bottlenecks,
+  count(*) FILTER (WHERE is_bottleneck) / count(*) bottleneck_share
+FROM fact_turn t JOIN dim_airport a ON a.airport_key = t.airport_key
+JOIN dim_airline al ON al.airline_key = t.airline_key GROUP BY ALL""")
