@@ -5,6 +5,7 @@ from aeroledger.functions.columns import (
     clean_text,
     clock_minutes,
     flight_date,
+    local_timestamp,
     parse_number,
     time_key,
     time_key_of,
@@ -17,6 +18,7 @@ __all__ = [
     "clean_text",
     "clock_minutes",
     "flight_date",
+    "local_timestamp",
     "parse_number",
     "time_key",
     "time_key_of",

@@ -10,6 +10,9 @@ from aeroledger.sources.raw import (
 from aeroledger.sources.sinks import (
     RejectBudgetExceeded,
     append_table,
+    freeze,
+    is_folder,
+    new_run_dir,
     overwrite_partitions,
     replace_table,
     table_exists,
@@ -20,6 +23,9 @@ __all__ = [
     "RAW_SCHEMAS",
     "RejectBudgetExceeded",
     "append_table",
+    "freeze",
+    "is_folder",
+    "new_run_dir",
     "overwrite_partitions",
     "read_delimited",
     "read_raw",
