@@ -176,3 +176,9 @@ def test_full_load_is_restartable(spark, data_root):
     audit = spark.read.parquet(paths.audit).filter("audit_key > 0").collect()
     assert [(a.etl_rows_inserted, a.etl_rows_updated) for a in sorted(audit, key=lambda a: a.audit_key)] == [
         (first["fact_flight"], 0), (0, 0)]
+
+
+def test_flight_fact_does_not_shuffle_flights(spark, wh):
+    plan = _plan(wh.fact_flight)
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
