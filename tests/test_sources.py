@@ -77,3 +77,22 @@ def test_type1_merge_with_compared_columns(spark):
     upd = D.scd1_merge(d1, moved, "airport_key", "bk_airport_code", attrs, unk, compare=["latitude", "longitude"])
     row = upd.filter("airport_key = 1").first()
     assert (row.airport_name, float(row.latitude)) == ("New Name", 3.0)
+
+
+def test_padded_registry_record_end_to_end(spark):
+    import datetime as dt
+
+    from aeroledger.operators import registry
+
+    # Made-up registry and model-list lines, padded as the registry files are.
+    master_path = write("N-NUMBER,MFR MDL CODE,YEAR MFR,TYPE ENGINE,\n100  ,9999999,    ,5 ,\n200  ,1234567,1999,4 ,\n",
+                        "MASTER.txt")
+    models_path = write("CODE,MFR,MODEL,NO-ENG,NO-SEATS,\n1234567,ACME AERO   ,JET-1   ,02,150,\n", "ACFTREF.txt")
+    master = read_registry_text(spark, master_path, ["n_number", "mfr_mdl_code", "year_mfr", "type_engine"])
+    master = master.withColumn("extract_date", F.lit(dt.date(2015, 1, 1)))
+    models = read_registry_text(spark, models_path, ["code", "mfr", "model", "no_eng", "no_seats"])
+    out = registry.enrich_registry(registry.registry_issue(master, dt.date(2015, 1, 1)), models)
+    got = {r.tail_number: (r.manufacturer, r.model_name, r.year_manufactured, r.engine_type, r.no_engines, r.no_seats)
+           for r in out.collect()}
+    assert got == {"N100": (None, None, None, "Turbo-fan", None, None),
+                   "N200": ("ACME AERO", "JET-1", 1999, "Turbo-jet", 2, 150)}
