@@ -182,3 +182,25 @@ def test_flight_fact_does_not_shuffle_flights(spark, wh):
     plan = _plan(wh.fact_flight)
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_every_subtotal_query_has_one_total_row_when_empty(spark, wh):
+    empty = wh.fact_flight.limit(0)
+    outs = {
+        "time": (cube.rollup_time_of_day(empty, wh.dim_time), "grouping_level", 3),
+        "geography": (cube.rollup_geography(empty, wh.dim_airport), "grouping_level", 3),
+        "fleet": (cube.rollup_fleet(empty, wh.dim_aircraft), "grouping_level", 3),
+        "cube": (cube.cube_airline_quarter_engine(empty, wh.dim_airline, wh.dim_date, wh.dim_aircraft),
+                 "grouping_id", 7),
+        "sets": (cube.flight_grouping_sets(empty, wh.dim_airline, wh.dim_airport, wh.dim_date), "grouping_id", 7),
+    }
+    for name, (df, col, top) in outs.items():
+        got = df.collect()
+        assert [(r[col], r.flights) for r in got] == [(top, 0)], name
+
+
+def test_profile_of_an_empty_table(spark, wh):
+    cols = dict(cleanse.FLIGHT_TYPES)
+    out = quality.profile_columns(wh.typed_flights.limit(0), cols).collect()
+    assert len(out) == len(cols)
+    assert {(r.rows, r.distinct_values, r.missing_count, float(r.missing_pct)) for r in out} == {(0, 0, 0, 0.0)}
