@@ -73,15 +73,15 @@ def fit_logistic(terms: np.ndarray, good: np.ndarray, steps: int = 50, ridge: fl
     return weights
 
 
-def train_quality(labelled: DataFrame) -> Callable[[Column], Column]:
-    """Learn from `labelled` (`doc_id`, `text`, `quality` 0 or 1) and return the score of a text column, from 0 to 1."""
-    labelled = labelled.where("text is not null and quality in (0, 1)").select("doc_id", "text", "quality")
-    drawn = labelled.select("doc_id", "quality", F.xxhash64("doc_id", F.lit("quality")).alias("draw"))
-    pick = lambda rows, n: rows.orderBy("draw", "doc_id").limit(n).select("doc_id").distinct()
+def train_quality(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """Learn from `docs` (`doc_id`, `text`) with `labels` (`doc_id`, `quality` 0 or 1); returns the score of a text column, from 0 to 1."""
+    drawn = labels.where("quality in (0, 1)").select("doc_id", "quality", F.xxhash64("doc_id", F.lit("quality")).alias("draw"))
+    pick = lambda rows, n: rows.orderBy("draw", "doc_id", "quality").limit(n).select("doc_id", "quality")
     for_dictionary = pick(drawn.where("quality = 1 and draw % 2 = 0"), DICTIONARY_TEXTS).union(pick(drawn.where("quality = 0 and draw % 2 = 0"), DICTIONARY_TEXTS))
+    texts = docs.where("text is not null").select("doc_id", "text")
     blocks = F.ceil(F.length("text") / BLOCK_BYTES)
     block = F.substring("text", (F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1))) * BLOCK_BYTES + 1).cast("int"), F.lit(BLOCK_BYTES))
-    sampled = labelled.join(F.broadcast(for_dictionary), "doc_id").select("doc_id", "quality", block.alias("block")).toPandas().sort_values(["doc_id", "block"])
+    sampled = texts.join(F.broadcast(for_dictionary), "doc_id").select("doc_id", "quality", block.alias("block")).toPandas().sort_values(["doc_id", "block"])
     classes = sorted({int(x) for x in sampled["quality"]})
     if len(classes) < 2:
         known = classes or sorted(int(r[0]) for r in drawn.select("quality").distinct().limit(2).collect())
@@ -99,7 +99,7 @@ def train_quality(labelled: DataFrame) -> Callable[[Column], Column]:
             yield batch.map(lambda text: compression_measures(text, *pair))
 
     for_calibration = pick(drawn.where("draw % 2 <> 0"), CALIBRATION_TEXTS)
-    measured = labelled.join(F.broadcast(for_calibration), "doc_id").select("doc_id", "quality", measure("text").alias("m")).toPandas().sort_values("doc_id")
+    measured = texts.join(F.broadcast(for_calibration), "doc_id").select("doc_id", "quality", measure("text").alias("m")).toPandas().sort_values("doc_id")
     if measured["quality"].nunique() < 2:
         weights = np.array([0.0, 50.0] + [0.0] * 8)
     else:

@@ -84,8 +84,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_score(spark: SparkSession, docs: DataFrame, source_dir: str) -> Callable[[Column], Column]:
     """The quality score of a text column, learned from the labels of three quarters of the documents."""
-    labelled = docs.join(labels(spark, source_dir).select("doc_id", "quality"), "doc_id").where(~held_out(4, 2))
-    return quality.train_quality(labelled.select("doc_id", "text", "quality"))
+    return quality.train_quality(docs, labels(spark, source_dir).where(~held_out(4, 2)))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
