@@ -27,8 +27,9 @@ def clean_text(c: ColumnLike) -> Column:
 
 
 def parse_number(c: ColumnLike, type_name: str) -> Column:
-    """Parse cleaned text as `type_name`; text that is not a number gives null."""
-    return clean_text(c).try_cast(type_name)
+    """Parse cleaned text as `type_name`; text that is not a decimal number gives null."""
+    text = clean_text(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast(type_name)
 
 
 def flight_date(year: ColumnLike, month: ColumnLike, day: ColumnLike) -> Column:

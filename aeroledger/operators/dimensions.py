@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroledger.functions.columns import age_band
+from aeroledger.sources.sinks import freeze
 
 UNKNOWN_KEY = -1
 UNKNOWN_DATE = dt.date(1900, 1, 1)
@@ -173,7 +174,8 @@ def assign_surrogate_keys(new_rows: DataFrame, order_by: Sequence[str], key: str
 
     Range-partitions by the order, numbers rows within each partition, and adds
     the row counts of all earlier partitions; the per-partition counts (one row
-    per shuffle partition) are the only thing broadcast.
+    per shuffle partition) are the only thing broadcast. The numbered rows are
+    written once, so that counts and rows come from the same partitions.
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order_by]
     local = (
@@ -181,6 +183,7 @@ def assign_surrogate_keys(new_rows: DataFrame, order_by: Sequence[str], key: str
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
     )
+    local = freeze(local, "numbered")
     counts = local.groupBy("_pid").agg(F.max("_rn").alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.functions.columns import flight_date, time_key
 from aeroledger.operators.dimensions import UNKNOWN_KEY
-from aeroledger.operators.lookups import bounded, broadcast_if_small, lookup_as_of, lookup_key
+from aeroledger.operators.lookups import bounded, lookup_as_of, lookup_key
 
 # Cost model of the flight fact: per signed minute of arrival delay, and per cancellation.
 LOSS_PER_MINUTE = "75"
@@ -78,7 +78,7 @@ def flight_metrics(flights: DataFrame) -> DataFrame:
 
 def flight_lookups(
     flights: DataFrame, dim_airport: DataFrame, dim_airline: DataFrame, dim_aircraft: DataFrame,
-    aircraft_small: bool | None = None,
+    aircraft_small: bool = False,
 ) -> DataFrame:
     """Flight metrics with the four dimension keys looked up; a missed lookup leaves its key null."""
     m = flight_metrics(flights)
@@ -135,7 +135,7 @@ def aircraft_daily_rollup(flights: DataFrame) -> DataFrame:
 
 
 def build_fact_aircraft_daily(
-    daily: DataFrame, dim_aircraft: DataFrame, dim_airline: DataFrame, aircraft_small: bool | None = None
+    daily: DataFrame, dim_aircraft: DataFrame, dim_airline: DataFrame, aircraft_small: bool = False
 ) -> DataFrame:
     """Snapshot per (day, aircraft version): tail-days take the version valid that day, else -1.
 
@@ -170,9 +170,7 @@ def build_fact_aircraft_daily(
             F.col("bk_airline_code").alias("_owner"), F.col("airline_key").alias("_al")
         )
     )
-    if aircraft_small is None:
-        owners = broadcast_if_small(owners)
-    elif aircraft_small:
+    if aircraft_small:
         owners = F.broadcast(owners)
     with_owner = per_key.join(owners, F.col("aircraft_key") == F.col("_ak2"), "left").join(airlines, "_owner", "left")
     run = Window.partitionBy(F.coalesce(F.col("_tail"), F.lit(""))).orderBy("date_key").rowsBetween(

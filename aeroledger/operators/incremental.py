@@ -26,7 +26,7 @@ from aeroledger.operators.facts import (
     build_fact_flight,
     flight_lookups,
 )
-from aeroledger.operators.lookups import broadcast_if_small, lookup_as_of
+from aeroledger.operators.lookups import lookup_as_of
 from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, overwrite_partitions, replace_table, table_exists
 
 WATERMARK_SEED = dt.datetime(1900, 1, 1)
@@ -132,6 +132,12 @@ def upsert_partitions(
         current = spark.read.parquet(path).filter(_in_months("month_key", touched))
         kept = current.join(removed.select(key).distinct(), key, "left_anti")
         merged = freeze(kept.unionByName(delta.select(*kept.columns)), "upsert")
+        left = {r[0] for r in merged.select("month_key").distinct().collect()}
+        if any(r[0] not in left for r in current.select("month_key").distinct().collect()):
+            # A partition overwrite can't empty a month, so the table is replaced as a whole.
+            others = spark.read.parquet(path).filter(~F.coalesce(_in_months("month_key", touched), F.lit(False)))
+            replace_table(freeze(others.unionByName(merged), "upsert"), path, ["month_key"])
+            return
     else:
         merged = delta
     overwrite_partitions(merged, path, ["month_key"])
@@ -292,7 +298,7 @@ def _snapshot_rows(daily: DataFrame, dims: dict[str, DataFrame], offsets: DataFr
     tails = dims["aircraft"].filter(F.col("aircraft_key") != UNKNOWN_KEY).select(
         F.col("aircraft_key").alias("_ak"), F.col("bk_tail_number").alias("_group")
     )
-    snap = snap.join(broadcast_if_small(tails), F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak").withColumn(
+    snap = snap.join(tails, F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak").withColumn(
         "_group", F.coalesce(F.col("_group"), F.lit(""))
     )
     run = Window.partitionBy("_group").orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)

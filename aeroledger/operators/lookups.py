@@ -2,9 +2,9 @@
 
 Calendar, clock, airport and carrier dimensions have hard size bounds (366
 days, 1,441 minutes, three-letter and two-character codes) and are broadcast.
-The aircraft dimension grows with the registry, so it is broadcast only after
-its row count has been checked; beyond the limit the lookup is a shuffled
-equi-join on the tail with the validity range as a residual condition.
+The aircraft dimension grows with the registry, so Spark chooses by its size in
+bytes whether to broadcast it or to shuffle both sides on the tail; the validity
+range is a residual condition of the join.
 """
 
 from __future__ import annotations
@@ -14,20 +14,12 @@ from pyspark.sql import functions as F
 
 from aeroledger.operators.dimensions import UNKNOWN_KEY
 
-# Row limit under which a growing dimension is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def bounded(dim: DataFrame) -> DataFrame:
     """Broadcast hint for a dimension whose size is bounded by its key domain."""
     return F.broadcast(dim)
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `dim` when its counted rows stay under `max_rows`, else leave it to a shuffle join."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def known_members(dim: DataFrame, key: str) -> DataFrame:
     return dim.filter(F.col(key) != UNKNOWN_KEY)
 
@@ -41,7 +33,7 @@ def lookup_key(
 
 
 def lookup_as_of(
-    fact: DataFrame, aircraft: DataFrame, tail_col: str, date_col: Column, out: str, small: bool | None = None
+    fact: DataFrame, aircraft: DataFrame, tail_col: str, date_col: Column, out: str, small: bool = False
 ) -> DataFrame:
     """Left lookup of the aircraft version valid on `date_col` (inclusive range), null on a miss."""
     d = known_members(aircraft, "aircraft_key").select(
@@ -50,9 +42,7 @@ def lookup_as_of(
         F.col("valid_to").alias("_to"),
         F.col("aircraft_key").alias(out),
     )
-    if small is None:
-        d = broadcast_if_small(d)
-    elif small:
+    if small:
         d = F.broadcast(d)
     cond = (F.col(tail_col) == F.col("_tail")) & date_col.between(F.col("_from"), F.col("_to"))
     return fact.join(d, cond, "left").drop("_tail", "_from", "_to")
@@ -63,4 +53,4 @@ def lookup_active(fact: DataFrame, aircraft: DataFrame, tail_col: str, out: str)
     d = known_members(aircraft, "aircraft_key").filter("is_active").select(
         F.col("bk_tail_number").alias("_tail"), F.col("aircraft_key").alias(out)
     )
-    return fact.join(broadcast_if_small(d), F.col(tail_col) == F.col("_tail"), "left").drop("_tail")
+    return fact.join(d, F.col(tail_col) == F.col("_tail"), "left").drop("_tail")

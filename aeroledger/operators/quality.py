@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroledger.operators.dimensions import UNKNOWN_KEY
-from aeroledger.operators.lookups import broadcast_if_small
 from aeroledger.sources.sinks import freeze
 
 
@@ -76,15 +75,17 @@ def check_scd2(dim: DataFrame, key: str = "aircraft_key", bk: str = "bk_tail_num
         F.count_if(F.col("is_active") & (F.col("valid_from") != F.col("_last_from"))).alias("open_not_last"),
     )
     checks = {
-        "active_without_end": F.col("active_without_end") > 0,
         "active_count": F.col("n_active") != 1,
         "overlap": F.col("overlap") > 0,
         "gap": F.col("gap") > 0,
         "open_not_last": F.col("open_not_last") > 0,
     }
-    counts = per_tail.agg(*[F.count_if(cond).cast("bigint").alias(name) for name, cond in checks.items()])
+    counts = per_tail.agg(
+        F.coalesce(F.sum("active_without_end"), F.lit(0)).cast("bigint").alias("active_without_end"),
+        *[F.count_if(cond).cast("bigint").alias(name) for name, cond in checks.items()],
+    )
     stack = "stack({n}, {pairs}) as (check_name, violations)".format(
-        n=len(checks), pairs=", ".join(f"'{c}', `{c}`" for c in checks)
+        n=len(counts.columns), pairs=", ".join(f"'{c}', `{c}`" for c in counts.columns)
     )
     return counts.selectExpr(stack)
 
@@ -166,6 +167,10 @@ def profile_columns_approx(df: DataFrame, columns: list[str], rsd: float = 0.01)
             F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
                 F.col("approx_distinct")).cast("bigint"),
         ).drop("_exact")
+    none = F.lit(0).cast("bigint")
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")  # an empty table still has columns
+    est = listed.join(est, "column_name", "left").withColumns(
+        {c: F.coalesce(c, none) for c in ("rows", "approx_distinct", "missing_count")})
     return est.select(
         "column_name", "rows", "approx_distinct", "missing_count",
         _missing_pct(F.col("missing_count"), F.col("rows")).alias("missing_pct"),
@@ -188,7 +193,7 @@ def check_constraints(
         looked = fact
         for i, (col, (dim, dim_key)) in enumerate(fks.items()):
             keys = dim.select(F.col(dim_key).alias(f"_k{i}"), F.lit(True).alias(f"_hit{i}"))
-            looked = looked.join(broadcast_if_small(keys), F.col(col) == F.col(f"_k{i}"), "left")
+            looked = looked.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
         counts = []
         for i, col in enumerate(fks):
             counts.append(F.count_if(F.col(col).isNull()).cast("bigint").alias(f"nn{i}"))

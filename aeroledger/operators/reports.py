@@ -113,9 +113,10 @@ def asset_health_by_band(daily: DataFrame, dim_aircraft: DataFrame) -> DataFrame
 
 
 def _corr_or_null(x: str, y: str) -> Column:
-    n = F.count(F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.lit(1)))
-    ok = (n >= 2) & (F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0)
-    return F.when(ok, F.corr(x, y))
+    """Correlation over the rows that have both values; null for fewer than two or without variance."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.when(both, F.col(x)), F.when(both, F.col(y))
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
 
 def asset_health_correlation(daily: DataFrame, dim_aircraft: DataFrame, as_of_year: int = 2015) -> DataFrame:

@@ -7,7 +7,6 @@ so a rerun of the same load leaves the table as it was.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,13 +64,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` holds a committed Parquet table."""
+    """True when `path` holds a committed Parquet table.
+
+    A whole write leaves a success marker, a partition overwrite moves finished
+    partition folders in; what a stopped write leaves has neither.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and os.path.basename(path) != "" and len(fs.listStatus(hpath)) > 0
-    )
+    if not fs.exists(hpath):
+        return False
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return "_SUCCESS" in names or any("=" in name and name[0] not in "_." for name in names)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -16,12 +16,12 @@ from aeroledger.operators.incremental import WarehousePaths, apply_flight_batch
 from aeroledger.sources.raw import RAW_SCHEMAS
 
 
-def flight_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Streaming DataFrame over Parquet flight files landing in `landing`, oldest first."""
+def flight_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet", max_bytes: int = 10 << 30) -> DataFrame:
+    """Streaming DataFrame over Parquet flight files landing in `landing`, oldest first, at most about `max_bytes` a batch."""
     return (
         spark.readStream.schema(RAW_SCHEMAS["flights"])
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", max_bytes)
         .option("latestFirst", False)
         .parquet(landing)
     )
