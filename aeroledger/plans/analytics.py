@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from aeroledger.operators import cleanse, cube, quality, reports
+from aeroledger.operators import cleanse, cube, planning, quality, reports, turnaround
 from aeroledger.operators.cleanse import FLIGHT_TYPES
 from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse, issue_dates
 
@@ -283,3 +283,14 @@ def conform_dimension_types(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
 
+
+
+def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of late-aircraft minutes handed on from inbound legs, per airport."""
+    flights = Warehouse.shared(spark, source_dir).typed_flights
+    return planning.delay_propagation(flights, turnaround.turnaround_next_leg(flights))
+
+
+def maintenance_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each aircraft's next maintenance check from its flown hours."""
+    return planning.maintenance_forecast(Warehouse.shared(spark, source_dir).daily_rollup)
