@@ -35,7 +35,7 @@ NOT_MERGED = 1 << 60
 
 # Separators that str.split() knows but the vocabulary's pattern treats as ordinary characters.
 CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # The vocabulary's own split pattern.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
