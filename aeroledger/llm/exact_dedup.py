@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from aeroledger.sources.sinks import freeze, new_run_dir
 
+# Parts into which the copies of one text are spread while their bytes are compared.
+SLICES = 16
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
@@ -92,7 +94,9 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     grouped = digests.join(state, "digest")
 
     hits = docs.select(digest(text).alias("digest"), "doc_id", "locator", text.alias("content"))
-    hits = hits.join(state.where("seen > 1").select("digest"), "digest", "left_semi")
+    hits = hits.withColumn("slice", F.pmod(F.hash("locator"), F.lit(SLICES)))
+    repeated = state.where("seen > 1").select("digest", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+    hits = hits.join(repeated, ["digest", "slice"], "left_semi").drop("slice")
     unlike = hits.groupBy("digest").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("digest")
     unlike = freeze(unlike, "digests-of-unlike-texts")
     if not unlike.isEmpty():
