@@ -524,3 +524,28 @@ def member_history(dim: DataFrame, tail: str) -> DataFrame:
         "aircraft_key", "bk_tail_number", "engine_type", "model_name", "airline_owner",
         "valid_from", "valid_to", "is_active",
     )
+
+
+# ---------------------------------------------------------------------------
+# Change log of a type 1 merge
+# ---------------------------------------------------------------------------
+
+
+def merge_changes(
+    before: DataFrame, after: DataFrame, dimension: str, key: str, bk: str, attrs: Sequence[str]
+) -> DataFrame:
+    """Every attribute value that a merge overwrote, and every attribute of the members it inserted, as text."""
+
+    def values(dim: DataFrame, value: str) -> DataFrame:
+        known = dim.filter(F.col(key) != UNKNOWN_KEY)
+        cells = F.array(*[F.struct(F.lit(a).alias("column_name"), F.col(a).cast("string").alias(value)) for a in attrs])
+        return known.select(F.col(bk).alias("business_key"), F.col(key).alias("member_key"), F.inline(cells))
+
+    old = values(before, "old_value").withColumnRenamed("member_key", "_old_key")
+    both = values(after, "new_value").join(old, ["business_key", "column_name"], "left")
+    inserted = F.col("_old_key").isNull()
+    return both.filter(inserted | ~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        F.lit(dimension).alias("dimension"), "business_key", "column_name",
+        F.when(inserted, F.lit("inserted")).otherwise(F.lit("updated")).alias("change"),
+        "member_key", "old_value", "new_value",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from aeroledger.operators import cleanse, cube, planning, quality, reports, turnaround
+from aeroledger.operators import cleanse, cube, delay_forecast, planning, quality, reports, turnaround
 from aeroledger.operators.cleanse import FLIGHT_TYPES
 from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse, issue_dates
 
@@ -294,3 +294,11 @@ def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
 def maintenance_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each aircraft's next maintenance check from its flown hours."""
     return planning.maintenance_forecast(Warehouse.shared(spark, source_dir).daily_rollup)
+
+
+FORECAST_FROM = dt.date(2015, 10, 1)
+
+
+def predict_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival delay forecast at take-off for the flights of the last quarter, learned from the flights before it."""
+    return delay_forecast.predict_arrival_delay(Warehouse.shared(spark, source_dir).typed_flights, FORECAST_FROM)

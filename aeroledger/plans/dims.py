@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.operators import dimensions
+from aeroledger.operators import cleanse, dimensions
 from aeroledger.operators.dimensions import AIRCRAFT_COLUMNS, UNKNOWN_KEY
 from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse
+from aeroledger.sources.sinks import freeze, new_run_dir, replace_table, table_exists
 
 
 def load_dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,3 +93,33 @@ def aircraft_member_history(spark: SparkSession, source_dir: str, tail: str | No
         )
         tail = top[0]["bk_tail_number"] if top else ""
     return dimensions.member_history(dim, tail)
+
+
+TYPE1_DIMENSIONS = [
+    ("airport", "airports", cleanse.clean_airports, dimensions.build_dim_airport, dimensions.merge_airport,
+     "bk_airport_code", dimensions.AIRPORT_ATTRS),
+    ("airline", "airlines", cleanse.clean_airlines, dimensions.build_dim_airline, dimensions.merge_airline,
+     "bk_airline_code", ["airline_name"]),
+]
+
+
+def merge_dimension_extracts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merges the newest airport and carrier extracts into the stored dimensions; returns the log of changed values.
+
+    The dimensions stand under `root`; where one is missing, it is first built
+    from the earlier extracts. Stored members keep their surrogate keys.
+    """
+    wh = Warehouse.shared(spark, source_dir)
+    root = root or new_run_dir(spark, "dimensions")
+    logs = []
+    for name, source, clean, build, merge, bk, attrs in TYPE1_DIMENSIONS:
+        path, key = f"{root}/dw/dim_{name}", f"{name}_key"
+        rows = freeze(clean(wh.raw(source)), f"cleaned-{source}")
+        newest = rows.agg(F.max("extract_date")).first()[0]
+        is_newest = F.col("extract_date") == F.lit(newest)
+        if not table_exists(spark, path):
+            replace_table(build(rows.filter(~is_newest)), path)
+        before = freeze(spark.read.parquet(path), f"dim-{name}-before")
+        replace_table(merge(before, rows.filter(is_newest)), path)
+        logs.append(dimensions.merge_changes(before, spark.read.parquet(path), name, key, bk, attrs))
+    return logs[0].unionByName(logs[1])

@@ -183,7 +183,7 @@ class Warehouse:
 
     @cached_property
     def fact_aircraft_daily(self) -> DataFrame:
-        return facts.build_fact_aircraft_daily(self.daily_rollup, self.dim_aircraft, self.dim_airline)
+        return self._keep(facts.build_fact_aircraft_daily(self.daily_rollup, self.dim_aircraft, self.dim_airline))
 
     @cached_property
     def turnaround_pairs(self) -> DataFrame:
@@ -191,6 +191,6 @@ class Warehouse:
 
     @cached_property
     def fact_turnaround(self) -> DataFrame:
-        return turnaround.build_fact_turnaround(
+        return self._keep(turnaround.build_fact_turnaround(
             self.turnaround_pairs, self.dim_date, self.dim_airport, self.dim_airline, self.dim_aircraft
-        )
+        ))
