@@ -12,6 +12,7 @@ the same idempotent upsert (the newest version of each flight wins).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +28,7 @@ from aeroledger.operators.facts import (
     flight_lookups,
 )
 from aeroledger.operators.lookups import lookup_as_of
+from aeroledger.operators.turnaround import accumulate_turnarounds, build_fact_turnaround, turnaround_pairs
 from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, overwrite_partitions, replace_table, table_exists
 
 WATERMARK_SEED = dt.datetime(1900, 1, 1)
@@ -56,6 +58,18 @@ class WarehousePaths:
     def fact_aircraft_daily(self) -> str:
         return f"{self.root}/dw/fact_aircraft_daily"
 
+    @property
+    def fact_turnaround(self) -> str:
+        return f"{self.root}/dw/fact_turnaround"
+
+    @property
+    def open_turnarounds(self) -> str:
+        return f"{self.root}/dw/open_turnarounds"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/control/changes"
+
     @property
     def watermark(self) -> str:
         return f"{self.root}/control/watermark"
@@ -78,15 +92,23 @@ def read_watermark(spark: SparkSession, path: str, target: str) -> dt.datetime:
     return row[0] if row and row[0] is not None else WATERMARK_SEED
 
 
-def write_watermark(spark: SparkSession, path: str, target: str, mark: dt.datetime, at: dt.datetime) -> None:
+def read_change(spark: SparkSession, path: str, target: str) -> int:
+    """Number of the last change that `target` has taken in, 0 when it has none."""
+    if not table_exists(spark, path):
+        return 0
+    return spark.read.parquet(path).filter(F.col("table_name") == target).agg(F.max("last_change")).first()[0] or 0
+
+
+def write_watermark(
+    spark: SparkSession, path: str, target: str, mark: dt.datetime, at: dt.datetime, change: int = 0
+) -> None:
     """Set the mark of `target` (the control table holds one small row per target)."""
     rows = []
     if table_exists(spark, path):
-        rows = [r for r in spark.read.parquet(path).collect() if r["table_name"] != target]
-    rows.append((target, mark, at))
+        rows = [tuple(r) for r in spark.read.parquet(path).collect() if r["table_name"] != target]
+    rows.append((target, mark, at, change))
     df = spark.createDataFrame(
-        [(r[0], r[1], r[2]) for r in rows],
-        "table_name string, last_load_time timestamp_ntz, last_updated timestamp_ntz",
+        rows, "table_name string, last_load_time timestamp_ntz, last_updated timestamp_ntz, last_change bigint"
     )
     replace_table(df.coalesce(1), path)
 
@@ -96,12 +118,6 @@ def extract_incremental(raw_flights: DataFrame, mark: dt.datetime) -> DataFrame:
     return raw_flights.filter(F.col("updated_date") > local_timestamp(mark))
 
 
-def batch_mark(batch: DataFrame, previous: dt.datetime) -> dt.datetime:
-    """The batch's greatest updated_date, or the previous mark for an empty batch."""
-    m = batch.agg(F.max("updated_date")).first()[0]
-    return m if m is not None else previous
-
-
 # ---------------------------------------------------------------------------
 # Partition upserts
 # ---------------------------------------------------------------------------
@@ -167,95 +183,150 @@ def enforce_reject_budget(raw: DataFrame, max_rejects: int = MAX_REJECTS) -> Dat
 
 @dataclass
 class BatchResult:
-    """Outcome of applying one batch of flight versions."""
+    """Outcome of one incremental run of a fact."""
 
     mark: dt.datetime
     inserted: int
     updated: int
 
 
-def newer_versions(spark: SparkSession, paths: WarehousePaths, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winning versions, previous versions of the same flights) for a raw batch.
+def record_changes(spark: SparkSession, paths: WarehousePaths, batch_raw: DataFrame) -> None:
+    """Take a batch of flight versions into the typed table and note which flights it changed.
 
-    A batch version wins when its flight is new or it is newer than the version
-    already applied; an older or equal version changes nothing.
+    A version wins when its flight is new or it is newer than the stored one; an
+    older or equal version changes nothing. Each change keeps the month, tail
+    and day that the flight had before, so that every fact can later catch up
+    from the last change it has seen. Changes are noted before the typed table
+    is written: after a stop in between they are noted again, which is harmless.
     """
     batch = load_flights(batch_raw).withColumn("month_key", month_key_of_flight())
-    if table_exists(spark, paths.typed_flights):
-        prev = spark.read.parquet(paths.typed_flights).select(
-            "flight_id",
-            F.col("updated_date").alias("_prev_updated"),
-            F.col("month_key").alias("_prev_month"),
-            F.col("tail_number").alias("_prev_tail"),
-            F.col("flight_year").alias("_py"),
-            F.col("flight_month").alias("_pm"),
-            F.col("flight_day").alias("_pd"),
-        )
-        j = batch.join(prev, "flight_id", "left")
-        winners = j.filter(F.col("_prev_updated").isNull() | (F.col("updated_date") > F.col("_prev_updated")))
-        winners = freeze(winners, "batch")
-        previous = winners.filter(F.col("_prev_updated").isNotNull()).select(
-            "flight_id",
-            F.col("_prev_month").alias("month_key"),
-            F.col("_prev_tail").alias("tail_number"),
-            flight_date("_py", "_pm", "_pd").alias("flight_date"),
-        )
-        winners = winners.select(*FLIGHT_COLUMNS, "month_key")
-    else:
-        winners = freeze(batch, "batch")
-        previous = spark.createDataFrame(
-            [], "flight_id bigint, month_key int, tail_number string, flight_date date"
-        )
-    return winners, previous
+    stored = table_exists(spark, paths.typed_flights)
+    known = spark.read.parquet(paths.typed_flights) if stored else batch.filter(F.lit(False))
+    old = known.select(
+        "flight_id",
+        F.col("updated_date").alias("_old_updated"),
+        F.col("month_key").alias("old_month"),
+        F.col("tail_number").alias("old_tail"),
+        flight_date("flight_year", "flight_month", "flight_day").alias("old_date"),
+    )
+    newer = F.col("_old_updated").isNull() | (F.col("updated_date") > F.col("_old_updated"))
+    winners = freeze(batch.join(old, "flight_id", "left").filter(newer), "batch")
+    if stored and winners.isEmpty():
+        return
+    notes = winners.select("flight_id", "month_key", F.col("_old_updated").isNotNull().alias("replaced"), "old_month", "old_tail", "old_date")
+    replace_table(notes, f"{paths.changes}/change={last_change(spark, paths) + 1}")
+    months = _months(winners.select("month_key").unionByName(
+        winners.filter("old_month is not null").select(F.col("old_month").alias("month_key"))))
+    if months:
+        upsert_partitions(spark, paths.typed_flights, winners.select(*FLIGHT_COLUMNS, "month_key"), "flight_id",
+                          winners.select("flight_id"), months)
+
+
+def last_change(spark: SparkSession, paths: WarehousePaths) -> int:
+    """Number of the last noted change, 0 when there is none."""
+    if not table_exists(spark, paths.changes):
+        return 0
+    return spark.read.parquet(paths.changes).agg(F.max("change")).first()[0] or 0
+
+
+def changes_after(spark: SparkSession, paths: WarehousePaths, seen: int) -> tuple[DataFrame, DataFrame]:
+    """Flights changed after change `seen`: as they are now, and the month, tail and day they had before."""
+    notes = spark.read.parquet(paths.changes).filter(F.col("change") > seen)
+    typed = spark.read.parquet(paths.typed_flights).filter(_in_months("month_key", _months(notes)))
+    now = freeze(typed.join(notes.select("flight_id").distinct(), "flight_id", "left_semi"), "changed-flights")
+    before = notes.filter("replaced").select(
+        "flight_id", F.col("old_month").alias("month_key"), F.col("old_tail").alias("tail_number"),
+        F.col("old_date").alias("flight_date"),
+    )
+    return now, before
 
 
-def apply_flight_batch(
-    spark: SparkSession,
-    paths: WarehousePaths,
-    batch_raw: DataFrame,
-    dims: dict[str, DataFrame],
+def refresh_flight_fact(
+    spark: SparkSession, paths: WarehousePaths, now: DataFrame, before: DataFrame, dims: dict[str, DataFrame],
     audit_key: int | None = None,
-    snapshot: bool = False,
 ) -> tuple[int, int]:
-    """Upsert one batch of raw flight versions into the typed table and the flight fact.
-
-    Returns (rows inserted, rows updated) in the fact. Idempotent: replaying
-    the same batch finds no newer versions and rewrites nothing new. With
-    `snapshot`, the aircraft daily snapshot is refreshed for the touched
-    aircraft and days as well.
-    """
-    winners, previous = newer_versions(spark, paths, batch_raw)
-    looked = flight_lookups(winners, dims["airport"], dims["airline"], dims["aircraft"])
-    delta_fact = build_fact_flight(looked, keep_updated=True).withColumn(
+    """Upsert changed flights into the flight fact; returns how many rows are new and how many replace one."""
+    looked = flight_lookups(now, dims["airport"], dims["airline"], dims["aircraft"])
+    delta = build_fact_flight(looked, keep_updated=True).withColumn(
         "month_key", (F.col("date_key") / 100).cast("int")
     ).withColumn("insert_audit_key", F.lit(audit_key if audit_key is not None else UNKNOWN_KEY).cast("int"))
-    ids = winners.select("flight_id")
+    delta = freeze(delta, "fact-rows")
+    updated, months = 0, delta.select("month_key")
+    if table_exists(spark, paths.fact_flight):
+        # Rows that the batch replaces lie in the months the flights had before or have now.
+        stored = spark.read.parquet(paths.fact_flight).select("flight_id", "month_key").filter(
+            _in_months("month_key", _months(now.select("month_key").unionByName(before.select("month_key")))))
+        replaced = freeze(stored.join(now.select("flight_id"), "flight_id", "left_semi"), "replaced-rows")
+        updated = delta.join(replaced.select("flight_id"), "flight_id", "left_semi").count()
+        months = months.unionByName(replaced.select("month_key"))
+    touched = _months(months)
+    if touched:
+        upsert_partitions(spark, paths.fact_flight, delta, "flight_id", now.select("flight_id"), touched)
+    return delta.count() - updated, updated
 
-    inserted = updated = 0
-    fact_exists = table_exists(spark, paths.fact_flight)
-    if fact_exists:
-        before = spark.read.parquet(paths.fact_flight).select("flight_id")
-        stats = delta_fact.join(before.withColumn("_was", F.lit(True)), "flight_id", "left").agg(
-            F.count_if(F.col("_was").isNull()).alias("ins"), F.count_if(F.col("_was")).alias("upd")
-        ).first()
-        inserted, updated = int(stats["ins"]), int(stats["upd"])
-        old_months = spark.read.parquet(paths.fact_flight).join(ids, "flight_id", "left_semi").select("month_key")
-        touched = _months(delta_fact.select("month_key").unionByName(old_months))
-    else:
-        summary = delta_fact.agg(F.count(F.lit(1)).alias("n"), F.collect_set("month_key").alias("m")).first()
-        inserted, touched = int(summary["n"]), sorted(summary["m"])
+
+def refresh_by_tail(spark: SparkSession, paths: WarehousePaths, path: str, now: DataFrame, before: DataFrame,
+                    build: Callable[[DataFrame], DataFrame]) -> None:
+    """Rebuild the rows of every aircraft that a change touches in a table of turnarounds.
+
+    `build` turns typed flights into rows with `tail_number` and
+    `actual_arrival_time`. Open turnarounds are completed this way when their
+    departure arrives; the rows of other aircraft stay.
+    """
+    tails = now.select("tail_number").unionByName(before.select("tail_number")).dropna().distinct()
+    tails = freeze(tails, "touched-tails")
+    flights = spark.read.parquet(paths.typed_flights).join(tails, "tail_number", "left_semi")
+    arrival = F.col("actual_arrival_time")
+    fresh = freeze(build(flights).withColumn("month_key", F.year(arrival) * 100 + F.month(arrival)), "turnarounds")
+    months = fresh.select("month_key")
+    if table_exists(spark, path):
+        months = months.unionByName(spark.read.parquet(path).join(tails, "tail_number", "left_semi").select("month_key"))
+    touched = _months(months)
     if touched:
-        upsert_partitions(spark, paths.fact_flight, delta_fact, "flight_id", ids, touched)
+        upsert_partitions(spark, path, fresh, "tail_number", tails, touched)
+
+
+def _refresh(spark, paths, target, now, before, dims, audit_key) -> tuple[int, int]:
+    if target == "fact_flight":
+        return refresh_flight_fact(spark, paths, now, before, dims, audit_key)
+    if target == "fact_aircraft_daily":
+        refresh_daily_snapshot(spark, paths, now, before, dims)
+    elif target == "fact_turnaround":
+        refresh_by_tail(spark, paths, paths.fact_turnaround, now, before, lambda flights: build_fact_turnaround(
+            turnaround_pairs(flights), dims["date"], dims["airport"], dims["airline"], dims["aircraft"], keep_tail=True))
+    elif target == "open_turnarounds":
+        refresh_by_tail(spark, paths, paths.open_turnarounds, now, before, accumulate_turnarounds)
+    else:
+        raise ValueError(f"unknown fact {target}")
+    return 0, 0
 
-    if snapshot:
-        refresh_daily_snapshot(spark, paths, winners, previous, dims)
 
-    typed_touched = _months(winners.select("month_key").unionByName(previous.select("month_key")))
-    if typed_touched:
-        upsert_partitions(spark, paths.typed_flights, winners, "flight_id", ids, typed_touched)
+def catch_up(
+    spark: SparkSession, paths: WarehousePaths, dims: dict[str, DataFrame], target: str = "fact_flight",
+    mark: dt.datetime | None = None, audit_key: int | None = None,
+) -> tuple[int, int]:
+    """Bring one fact up to the last noted change, then advance its mark; returns rows inserted and updated.
+
+    Only the flight fact counts its rows.
+    """
+    seen, last = read_change(spark, paths.watermark, target), last_change(spark, paths)
+    inserted = updated = 0
+    if last > seen:
+        now, before = changes_after(spark, paths, seen)
+        inserted, updated = _refresh(spark, paths, target, now, before, dims, audit_key)
+    mark = mark or read_watermark(spark, paths.watermark, target)
+    write_watermark(spark, paths.watermark, target, mark, mark, last)
     return inserted, updated
 
 
+def apply_flight_batch(
+    spark: SparkSession, paths: WarehousePaths, batch_raw: DataFrame, dims: dict[str, DataFrame]
+) -> tuple[int, int]:
+    """Upsert one batch of raw flight versions, in whatever order it comes, into the typed table and the flight fact."""
+    record_changes(spark, paths, batch_raw)
+    return catch_up(spark, paths, dims)
+
+
 def load_flights_incremental(
     spark: SparkSession,
     paths: WarehousePaths,
@@ -263,21 +334,24 @@ def load_flights_incremental(
     dims: dict[str, DataFrame],
     target: str = "fact_flight",
     audit: tuple[str, dt.datetime] | None = None,
-    snapshot: bool = False,
 ) -> BatchResult:
-    """One incremental run: rows after the stored mark are upserted, then the mark advances.
+    """One incremental run of a fact: take in rows after the stored mark, refresh the fact, then advance its mark.
 
-    With `audit` = (package, run time), the run appends an audit row and stamps
-    written fact rows with its key.
+    Facts of one warehouse share the typed flights but keep their own marks, so
+    they can be loaded in any order and at different times. With `audit` =
+    (package, run time), the run appends an audit row and stamps written flight
+    fact rows with its key.
     """
-    mark = read_watermark(spark, paths.watermark, target)
-    batch_raw = extract_incremental(raw_flights, mark)
-    new_mark = check_batch(batch_raw, mark)
+    taken_in = read_watermark(spark, paths.watermark, "flights")
+    batch_raw = extract_incremental(raw_flights, taken_in)
+    new_mark = check_batch(batch_raw, taken_in)
+    if new_mark > taken_in:
+        record_changes(spark, paths, batch_raw)
+        write_watermark(spark, paths.watermark, "flights", new_mark, new_mark)
     audit_key = next_audit_key(spark, paths.audit) if audit else None
-    inserted, updated = apply_flight_batch(spark, paths, batch_raw, dims, audit_key, snapshot=snapshot)
+    inserted, updated = catch_up(spark, paths, dims, target, new_mark, audit_key)
     if audit:
         append_audit(spark, paths.audit, audit_key, audit[0], audit[1], inserted, updated)
-    write_watermark(spark, paths.watermark, target, new_mark, new_mark)
     return BatchResult(new_mark, inserted, updated)
 
 
@@ -326,7 +400,6 @@ def refresh_daily_snapshot(
     Both the old and the new (tail, day) of every newer flight version count
     as touched. Rows before a group's earliest touched day keep their values;
     later rows are recomputed with the exact running minutes carried over.
-    The typed flight table must not yet hold the batch (it is merged here).
     """
     new_days = winners.select("flight_id", "tail_number", flight_date("flight_year", "flight_month", "flight_day").alias("flight_date"))
     touched = new_days.select("tail_number", "flight_date").unionByName(previous.select("tail_number", "flight_date"))
@@ -340,14 +413,7 @@ def refresh_daily_snapshot(
     if starts.isEmpty():
         return
 
-    # Flights after the batch: previous typed rows minus replaced flights, plus the winners.
-    ids = winners.select("flight_id")
-    if table_exists(spark, paths.typed_flights):
-        current = spark.read.parquet(paths.typed_flights).join(ids, "flight_id", "left_anti").unionByName(
-            winners.select(*spark.read.parquet(paths.typed_flights).columns)
-        )
-    else:
-        current = winners
+    current = spark.read.parquet(paths.typed_flights)
     first_day = starts.agg(F.min("_from")).first()[0]
     first_month = first_day.year * 100 + first_day.month
     scope = current.filter(F.col("month_key") >= first_month)

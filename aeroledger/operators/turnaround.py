@@ -116,7 +116,8 @@ def _turnaround_measures(arrival: str, departure: str) -> list:
 
 
 def build_fact_turnaround(
-    pairs: DataFrame, dim_date: DataFrame, dim_airport: DataFrame, dim_airline: DataFrame, dim_aircraft: DataFrame
+    pairs: DataFrame, dim_date: DataFrame, dim_airport: DataFrame, dim_airline: DataFrame, dim_aircraft: DataFrame,
+    keep_tail: bool = False,
 ) -> DataFrame:
     """Turnaround fact from all pairs: calendar roles (pairs off the calendar are dropped), keys, measures."""
     dates = bounded(dim_date.filter(F.col("date_key") != UNKNOWN_KEY).select("date_key", "full_date"))
@@ -154,6 +155,7 @@ def build_fact_turnaround(
         F.col("outbound_departure_time").alias("actual_departure_time"),
         F.lit(PLANNED_TURNAROUND_MINS).cast("int").alias("planned_turnaround_mins"),
         *_turnaround_measures("inbound_arrival_time", "outbound_departure_time"),
+        *(["tail_number"] if keep_tail else []),
     )
 
 

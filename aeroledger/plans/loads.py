@@ -16,11 +16,10 @@ from aeroledger.operators.incremental import (
     build_snapshot_table,
     enforce_reject_budget,
     load_flights_incremental,
-    read_watermark,
-    write_watermark,
 )
 from aeroledger.plans.warehouse import Warehouse
-from aeroledger.sources.sinks import is_folder, new_run_dir, replace_table, table_exists
+from aeroledger.functions.columns import local_timestamp
+from aeroledger.sources.sinks import freeze, is_folder, new_run_dir, replace_table, table_exists
 from aeroledger.streaming.flight_stream import start_flight_fact_stream
 
 INCREMENTAL_COLUMNS = [
@@ -54,6 +53,7 @@ def _dims_frozen(wh: Warehouse) -> dict[str, DataFrame]:
         "airport": wh.dim_airport.select(*AIRPORT_COLUMNS),
         "airline": wh.dim_airline.select(*AIRLINE_COLUMNS),
         "aircraft": wh.dim_aircraft.select(*AIRCRAFT_COLUMNS),
+        "date": wh.dim_date,
     }
 
 
@@ -122,7 +122,7 @@ def refresh_daily_snapshot(spark: SparkSession, source_dir: str, root: str | Non
     wh = Warehouse.shared(spark, source_dir)
     paths = WarehousePaths(root or new_run_dir(spark, "snapshot"))
     load_flights_incremental(
-        spark, paths, wh.raw("flights"), _dims_frozen(wh), target="fact_aircraft_daily", snapshot=True
+        spark, paths, wh.raw("flights"), _dims_frozen(wh), target="fact_aircraft_daily"
     )
     return spark.read.parquet(paths.fact_aircraft_daily).select(*SNAPSHOT_COLUMNS)
 
@@ -157,8 +157,54 @@ def accumulate_turnarounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.write_and_read(turnaround.accumulate_turnarounds(wh.typed_flights), "acc_turnaround")
 
 
+# Facts of the standing warehouse: query that loads them whole, name of their mark, key and contents.
+STANDING_FACTS = [
+    ("load_fact_flight", "fact_flight", ["flight_id"], facts.FACT_FLIGHT_COLUMNS),
+    ("load_fact_aircraft_daily", "fact_aircraft_daily", ["date_key", "aircraft_key"], SNAPSHOT_COLUMNS),
+    ("load_fact_turnaround", "fact_turnaround", ["inbound_flight_id", "outbound_flight_id"], TURNAROUND_COLUMNS),
+    ("accumulate_turnarounds", "open_turnarounds", ["inbound_flight_id"], [
+        "inbound_flight_id", "tail_number", "airport_code", "actual_arrival_time", "outbound_flight_id",
+        "actual_departure_time", "actual_turnaround_mins", "turnaround_variance_mins", "is_bottleneck"]),
+]
+
+
+def count_changes(before: DataFrame | None, after: DataFrame, key: list[str]) -> tuple[int, int, int, int]:
+    """Rows added, changed and removed between two states of a table, and rows it now has."""
+    if before is None:
+        n = after.count()
+        return n, 0, 0, n
+    row = lambda df, name: df.select(*key, F.struct(*[c for c in after.columns if c not in key]).alias(name))
+    both = row(before, "old").join(row(after, "new"), key, "full")
+    counts = both.agg(
+        F.count_if(F.col("old").isNull()), F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & (~F.col("old").eqNullSafe(F.col("new")))),
+        F.count_if(F.col("new").isNull()), F.count("new"),
+    ).first()
+    return tuple(counts)
+
+
+def warehouse_repeated_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Loads every fact of one standing warehouse after each quarter's delivery of flights; returns what each run changed."""
+    wh = Warehouse.shared(spark, source_dir)
+    paths, dims, raw = WarehousePaths(root or new_run_dir(spark, "standing")), _dims_frozen(wh), wh.raw("flights")
+    quarter = F.date_trunc("quarter", F.col("updated_date").cast("timestamp"))
+    marks = [r[0] for r in raw.groupBy(quarter).agg(F.max("updated_date").alias("mark")).orderBy("mark").select("mark").collect()]
+    log = []
+    for run, mark in enumerate([m for m in marks if m is not None], 1):
+        delivered = raw.filter(F.col("updated_date") <= local_timestamp(mark))
+        for name, target, key, columns in STANDING_FACTS:
+            path = getattr(paths, target)
+            before = freeze(spark.read.parquet(path).select(*columns), f"{target}-before") if table_exists(spark, path) else None
+            load_flights_incremental(spark, paths, delivered, dims, target=target)
+            counts = (0, 0, 0, 0)
+            if table_exists(spark, path):
+                counts = count_changes(before, spark.read.parquet(path).select(*columns), key)
+            log.append((run, name, mark, *counts))
+    return spark.createDataFrame(
+        log, "run int, table_name string, load_mark timestamp_ntz, rows_added bigint, rows_changed bigint, rows_removed bigint, rows_after bigint")
+
+
 def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """The whole load in order, restartable: each step is skipped when its table is already written.
+    """The whole load in order. Every run refreshes every table, so it may be repeated, also after a failure.
 
     Ingest (typed flights, quarantine) -> staging -> dimensions -> flight fact
     (incremental upsert and mark) -> daily snapshot -> turnaround fact -> audit.
@@ -170,8 +216,7 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
     steps: list[tuple[str, str]] = []
 
     def step(name: str, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        if not table_exists(spark, path):
-            replace_table(build(), path, partition_by)
+        replace_table(build(), path, partition_by)
         steps.append((name, path))
         return spark.read.parquet(path)
 
@@ -195,11 +240,6 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
         "fact_aircraft_daily", paths.fact_aircraft_daily,
         lambda: build_snapshot_table(facts.aircraft_daily_rollup(typed), dims), ["month_key"],
     )
-    if read_watermark(spark, paths.watermark, "fact_aircraft_daily") < read_watermark(
-        spark, paths.watermark, "fact_flight"
-    ):
-        mark = read_watermark(spark, paths.watermark, "fact_flight")
-        write_watermark(spark, paths.watermark, "fact_aircraft_daily", mark, mark)
     step(
         "fact_turnaround", f"{root}/dw/fact_turnaround",
         lambda: turnaround.build_fact_turnaround(

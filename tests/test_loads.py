@@ -62,7 +62,7 @@ def test_snapshot_refresh_chain_equals_full_snapshot(spark, wh, dims):
     paths = WarehousePaths(fresh_root())
     for cut in [dt.datetime(2015, 3, 31), CUTOFF, dt.datetime(2015, 10, 1), None]:
         batch = raw if cut is None else raw.filter(F.col("updated_date") <= F.lit(cut))
-        load_flights_incremental(spark, paths, batch, dims, target="fact_aircraft_daily", snapshot=True)
+        load_flights_incremental(spark, paths, batch, dims, target="fact_aircraft_daily")
     full = build_snapshot_table(facts.aircraft_daily_rollup(cleanse.load_flights(raw)), dims)
     assert rows(spark.read.parquet(paths.fact_aircraft_daily), SNAPSHOT_COLUMNS) == rows(full, SNAPSHOT_COLUMNS)
 
@@ -204,3 +204,28 @@ def test_profile_of_an_empty_table(spark, wh):
     out = quality.profile_columns(wh.typed_flights.limit(0), cols).collect()
     assert len(out) == len(cols)
     assert {(r.rows, r.distinct_values, r.missing_count, float(r.missing_pct)) for r in out} == {(0, 0, 0, 0.0)}
+
+
+def test_facts_of_one_warehouse_load_in_any_order(spark, wh, dims):
+    raw, paths = wh.raw("flights"), WarehousePaths(fresh_root())
+    early = raw.filter(F.col("updated_date") <= F.lit(CUTOFF))
+    for batch, target in [(early, "fact_flight"), (raw, "fact_aircraft_daily"), (raw, "fact_flight"), (raw, "fact_aircraft_daily")]:
+        load_flights_incremental(spark, paths, batch, dims, target=target)
+    assert rows(spark.read.parquet(paths.fact_flight), FACT_COLS) == rows(wh.fact_flight, FACT_COLS)
+    full = build_snapshot_table(facts.aircraft_daily_rollup(wh.typed_flights), dims)
+    assert rows(spark.read.parquet(paths.fact_aircraft_daily), SNAPSHOT_COLUMNS) == rows(full, SNAPSHOT_COLUMNS)
+
+
+def test_repeated_loads_end_like_one_load(spark, data_root):
+    from aeroledger.plans import loads
+
+    source, root = f"{data_root}/sf0.001", fresh_root()
+    log = loads.warehouse_repeated_load(spark, source, root).collect()
+    for name, table, _, columns in loads.STANDING_FACTS:
+        stored = spark.read.parquet(getattr(WarehousePaths(root), table))
+        assert rows(stored, columns) == rows(getattr(loads, name)(spark, source), columns), name
+        runs = [r for r in log if r.table_name == name]
+        assert sum(r.rows_added - r.rows_removed for r in runs) == runs[-1].rows_after == stored.count()
+        assert any(r.rows_changed for r in runs)
+    again = loads.warehouse_repeated_load(spark, source, root).collect()
+    assert all((r.rows_added, r.rows_changed, r.rows_removed) == (0, 0, 0) for r in again)
