@@ -12,10 +12,12 @@ from aeroledger.operators.cleanse import stage_flights as stage_typed_flights
 from aeroledger.operators.dimensions import AIRCRAFT_COLUMNS, AIRLINE_COLUMNS, AIRPORT_COLUMNS
 from aeroledger.operators.incremental import (
     SNAPSHOT_COLUMNS,
+    WATERMARK_SEED,
     WarehousePaths,
     build_snapshot_table,
     enforce_reject_budget,
     load_flights_incremental,
+    write_watermark,
 )
 from aeroledger.plans.warehouse import Warehouse
 from aeroledger.functions.columns import local_timestamp
@@ -203,6 +205,14 @@ def warehouse_repeated_load(spark: SparkSession, source_dir: str, root: str | No
         log, "run int, table_name string, load_mark timestamp_ntz, rows_added bigint, rows_changed bigint, rows_removed bigint, rows_after bigint")
 
 
+def _differs(spark: SparkSession, path: str, table: DataFrame) -> bool:
+    """True when the table stored at `path` is missing or holds other rows than `table`."""
+    if not table_exists(spark, path):
+        return True
+    stored = spark.read.parquet(path).select(table.columns)
+    return not (stored.exceptAll(table).isEmpty() and table.exceptAll(stored).isEmpty())
+
+
 def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The whole load in order. Every run refreshes every table, so it may be repeated, also after a failure.
 
@@ -224,6 +234,11 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
     step("flights_rejected", paths.rejected_flights, lambda: enforce_reject_budget(raw))
     step("airlines", f"{root}/oltp/airlines", lambda: wh.airlines)
     step("airports", f"{root}/oltp/airports", lambda: wh.airports)
+    if table_exists(spark, paths.fact_flight) and any(
+        _differs(spark, f"{root}/dw/dim_{name}", dim) for name, dim in wh.dims.items()
+    ):
+        # Other members may match flights that are already loaded: the fact starts again from the first change.
+        write_watermark(spark, paths.watermark, "fact_flight", WATERMARK_SEED, WATERMARK_SEED)
     dims = {
         "airport": step("dim_airport", f"{root}/dw/dim_airport", lambda: wh.dim_airport),
         "airline": step("dim_airline", f"{root}/dw/dim_airline", lambda: wh.dim_airline),

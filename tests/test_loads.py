@@ -229,3 +229,19 @@ def test_repeated_loads_end_like_one_load(spark, data_root):
         assert any(r.rows_changed for r in runs)
     again = loads.warehouse_repeated_load(spark, source, root).collect()
     assert all((r.rows_added, r.rows_changed, r.rows_removed) == (0, 0, 0) for r in again)
+
+
+def test_second_full_load_takes_in_new_flights_everywhere(spark, data_root, tmp_path):
+    from aeroledger.plans.loads import warehouse_full_load
+
+    source, part = f"{data_root}/sf0.001", str(tmp_path / "part")
+    for name in ["airports", "airlines", "aircraft_master", "aircraft_models", "flights"]:
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        (table.filter(F.col("updated_date") <= F.lit(CUTOFF)) if name == "flights" else table).write.parquet(f"{part}/{name}.parquet")
+    twice, once = fresh_root(), fresh_root()
+    warehouse_full_load(spark, part, twice)
+    warehouse_full_load(spark, source, twice)
+    warehouse_full_load(spark, source, once)
+    for table in ["dim_aircraft", "fact_flight", "fact_aircraft_daily", "fact_turnaround"]:
+        a, b = (spark.read.parquet(f"{root}/dw/{table}").drop("insert_audit_key") for root in (twice, once))
+        assert rows(a, b.columns) == rows(b, b.columns), table
