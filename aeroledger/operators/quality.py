@@ -225,16 +225,12 @@ def conform_dimension_types(
     """
     parts = []
     for name, (df, bk, widths, required, decimals) in rows.items():
-        for col, width in widths.items():
-            parts.append(df.filter(F.char_length(F.trim(F.col(col))) > width).select(
-                F.lit(name).alias("dimension"), F.col(bk).alias("business_key"),
-                F.lit(col).alias("column_name"), F.lit("too long").alias("problem")))
-        for col in required:
-            parts.append(df.filter(F.col(col).isNull()).select(
-                F.lit(name).alias("dimension"), F.col(bk).alias("business_key"),
-                F.lit(col).alias("column_name"), F.lit("missing").alias("problem")))
-        for col, typ in decimals.items():
-            parts.append(df.filter(F.col(col).isNotNull() & F.col(col).try_cast(typ).isNull()).select(
-                F.lit(name).alias("dimension"), F.col(bk).alias("business_key"),
-                F.lit(col).alias("column_name"), F.lit("out of range").alias("problem")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+        tests = [(c, "too long", F.char_length(F.trim(F.col(c))) > width) for c, width in widths.items()]
+        tests += [(c, "missing", F.col(c).isNull()) for c in required]
+        tests += [(c, "out of range", F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()) for c, t in decimals.items()]
+        found = F.array_compact(F.array(*[
+            F.when(failed, F.struct(F.lit(c).alias("column_name"), F.lit(problem).alias("problem"))) for c, problem, failed in tests]))
+        parts.append(df.select(F.lit(name).alias("dimension"), F.col(bk).alias("business_key"), F.inline(found)))
+    # Extracts may fail differently at one value; the first problem by name stands for it.
+    key = ["dimension", "business_key", "column_name"]
+    return reduce(DataFrame.unionByName, parts).groupBy(*key).agg(F.min("problem").alias("problem"))

@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.operators import cleanse, dimensions, facts, registry, turnaround
+from aeroledger.operators.incremental import enforce_reject_budget
 from aeroledger.sources.raw import read_raw
 from aeroledger.sources.sinks import new_run_dir, replace_table
 
@@ -100,6 +101,7 @@ class Warehouse:
 
     @cached_property
     def typed_flights(self) -> DataFrame:
+        enforce_reject_budget(self.raw("flights"))
         return self._keep(cleanse.load_flights(self.raw("flights")))
 
     @cached_property

@@ -27,6 +27,19 @@ FLIGHT_TEXT_FIELDS = [
     "airline_delay", "late_aircraft_delay", "weather_delay",
 ]
 
+# Fields of the public aircraft registry's files, in file order.
+REGISTRY_FIELDS = [
+    "n_number", "serial_number", "mfr_mdl_code", "eng_mfr_mdl", "year_mfr", "type_registrant", "registrant_name",
+    "street", "street2", "city", "state", "zip_code", "region", "county", "country", "last_action_date",
+    "cert_issue_date", "certification", "type_aircraft", "type_engine", "status_code", "mode_s_code", "fract_owner",
+    "air_worth_date", "other_names_1", "other_names_2", "other_names_3", "other_names_4", "other_names_5",
+    "expiration_date", "unique_id", "kit_mfr", "kit_model", "mode_s_code_hex",
+]
+MODEL_FIELDS = [
+    "code", "mfr", "model", "type_acft", "type_eng", "ac_cat", "build_cert_ind", "no_eng", "no_seats", "ac_weight",
+    "speed", "tc_data_sheet", "tc_data_holder",
+]
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "airlines": T.StructType(
         _text("iata_code", "airline_name") + [T.StructField("extract_date", T.DateType())]
@@ -68,6 +81,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("lineSep", "\n")
         .csv(path)
     )
 
