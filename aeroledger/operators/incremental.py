@@ -33,7 +33,6 @@ from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, overwrite_par
 
 WATERMARK_SEED = dt.datetime(1900, 1, 1)
 MAX_REJECTS = 2000
-AUDIT_SEED_KEYS = (-1, -2)
 
 
 @dataclass(frozen=True)
