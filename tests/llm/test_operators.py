@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -155,6 +156,27 @@ def test_licences_come_from_notices_then_the_nearest_folder(spark):
                      5: ("LicenseRef-Proprietary", "notice"), 6: (None, None), 7: (None, None)}
 
 
+def test_licence_texts_headers_and_tags_are_recognised(spark):
+    texts = {name: text for name, (text,) in licenses.license_texts().items()}
+    gnu = licenses.HEADERS["GPL-3.0-or-later"][0]
+    comment = lambda text: "".join(f"# {line}\n" for line in textwrap.wrap(text, 70))
+    made_up = "Copyright (c) 2020, Jo Doe\nAll rights reserved.\n\n"  # an invented owner
+    cases = [(f"{name}/LICENSE", made_up + text, name) for name, text in texts.items()]
+    cases += [(None, " ".join(text.split()), name) for name, text in texts.items()]
+    cases += [
+        (None, comment(gnu) + "#\n# This program is distributed in the hope that it will be useful.\nimport os\n", "GPL-3.0-or-later"),
+        (None, comment(licenses.HEADERS["MPL-2.0"][0]) + "import os\nfrom sys import argv\n" + "print(argv, os.name)\n" * 9 + "a = [b for c in d]\n", "MPL-2.0"),
+        (None, "/*\n * " + "\n * ".join(texts["BSD-3-Clause"].split("\n")) + "\n */\nint main() { return 0; }", "BSD-3-Clause"),
+        (None, "// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"),
+        (None, "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", "(GPL-2.0-only WITH Linux-syscall-note) OR MIT"),
+        (None, "Permission was given to walk in the garden.", None),
+        ("BSD-3-Clause/src/a.c", "int y;", "BSD-3-Clause"),
+    ]
+    files = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(cases)], "file_id long, path string, text string")
+    found = {r["file_id"]: r["license"] for r in licenses.scan_licenses(files).collect()}
+    assert found == {i: name for i, (_, _, name) in enumerate(cases)}
+
+
 def test_text_digest_is_of_the_normalised_text(docs):
     row = exact_dedup.duplicate_groups(docs).where("doc_id = 4").first()
     assert row["digest"] == hashlib.sha256(b"The cat sat on the mat.").hexdigest()
