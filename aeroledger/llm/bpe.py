@@ -11,7 +11,8 @@ repeated scans would cost the square of their length.
 
 Defined results: a null text counts as empty and gives no ids and an empty
 decoded text; an empty table gives an empty result; repeated rows are encoded
-each on its own; columns other than `doc_id` and `text` are ignored.
+each on its own; columns other than `doc_id` and `text` are ignored
+unless they are to be kept.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -187,34 +188,35 @@ class BpeVocabulary:
         return b" ".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_batches(rows: Iterable[pa.RecordBatch], vocabulary_file: str) -> Iterator[tuple[pa.Array, list[bytes], BpeVocabulary]]:
-    """Document ids and encoded texts of `ROWS_AT_ONCE` documents at a time, which keeps memory small."""
+def encode_batches(rows: Iterable[pa.RecordBatch], vocabulary_file: str) -> Iterator[tuple[pa.RecordBatch, list[bytes], BpeVocabulary]]:
+    """Rows (id, text, ...) and encoded texts of `ROWS_AT_ONCE` documents at a time, which keeps memory small."""
     vocabulary = BpeVocabulary(vocabulary_file)
     for batch in rows:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(start, ROWS_AT_ONCE)
-            yield part.column(0), vocabulary.encode(part.column(1).to_pylist()), vocabulary
+            yield part, vocabulary.encode(part.column(1).to_pylist()), vocabulary
 
 
-def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """`doc_id`, `ids` (binary, little-endian unsigned 32-bit) and `decoded` (text) for each document."""
+def encode_documents(docs: DataFrame, vocabulary_file: str, keep: Sequence[str] = ()) -> DataFrame:
+    """`doc_id`, `ids` (binary, little-endian unsigned 32-bit) and `decoded` (text) for each document, and its columns named in `keep`."""
 
     def encode(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, ids, vocabulary in encode_batches(rows, vocabulary_file):
+        for part, ids, vocabulary in encode_batches(rows, vocabulary_file):
             decoded = [vocabulary.decode(x).decode() for x in ids]
-            yield pa.RecordBatch.from_arrays([doc_id, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                                             ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string()), *part.columns[2:]],
+                                             ["doc_id", "ids", "decoded", *keep])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type(docs)}, ids binary, decoded string")
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select("doc_id", "text", *keep).mapInArrow(encode, f"doc_id {id_type(docs)}, ids binary, decoded string{kept}")
 
 
 def encoding_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Per document the number of ids and the SHA-256 of the ids and of the text decoded from them."""
 
     def digest(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, ids, vocabulary in encode_batches(rows, vocabulary_file):
+        for part, ids, vocabulary in encode_batches(rows, vocabulary_file):
             columns = [
-                doc_id,
+                part.column(0),
                 pa.array([len(x) // 4 for x in ids], pa.int64()),
                 pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
                 pa.array([hashlib.sha256(vocabulary.decode(x)).hexdigest() for x in ids], pa.string()),

@@ -1,7 +1,7 @@
 """Prepares a training corpus from a folder of tables, stage by stage.
 
 Each stage takes (spark, docs, sf_dir) and returns the documents that it keeps,
-with the columns of `documents`; the last returns token ids.
+with the columns of `documents`; the last returns token ids in training order.
 """
 
 from __future__ import annotations
@@ -35,8 +35,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document and the text decoded from them."""
-    return bpe.encode_documents(docs, queries.vocabulary(queries.WORD_VOCABULARY))
+    """Token ids of every document and the text decoded from them, with its `position` in the training order.
+
+    A table of several files is not read back in the order it was written in,
+    so the order comes from the names of its files and the rows in them.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    place = F.struct(part.alias("part"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select("doc_id", "text", place.alias("position"))
+    return bpe.encode_documents(placed, queries.vocabulary(queries.WORD_VOCABULARY), keep=["position"]).orderBy("position")
 
 
 STAGES = [
@@ -53,4 +60,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = freeze(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy("position")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from aeroledger.llm import bpe, embedding_dedup, exact_dedup, language_id, licenses, mixing, quality, sharding, simhash, token_store
 
 # Made-up texts: nulls, blanks, copies, odd letters, special tokens, and one without any space.
@@ -130,6 +131,15 @@ def test_mix_meets_targets_in_whole_documents(spark, docs, nothing):
     assert mixing.training_order(nothing).count() == 0
 
 
+def test_encoding_keeps_the_order_of_a_table_of_several_files(spark, tmp_path):
+    # Later files are larger, and so are read first.
+    mixed = spark.range(0, 400, 1, 8).select(F.col("id").alias("doc_id"), F.expr("repeat(uuid(), cast(id as int))").alias("text"))
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "").write.parquet(str(tmp_path / "encoded"))
+    rows = spark.read.parquet(str(tmp_path / "encoded")).orderBy("position").collect()
+    assert [r["doc_id"] for r in rows] == list(range(400))
+
+
 def test_classifiers_on_held_out_texts(spark, nothing):
     rng = np.random.default_rng(4)
     words = {"en": ["the", "thing", "with", "house", "over"], "de": ["der", "und", "nicht", "schule", "über"]}
