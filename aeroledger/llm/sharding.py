@@ -4,8 +4,9 @@ Documents are ordered by a hash of their text, so that equal texts lie side by
 side, and cut into shards of nearly equal bytes. A sample in which a document's
 chance grows with its size gives splitters at quantiles of that order; they
 part the rows into ranges small enough to sort on their own. A range that holds
-more than its share, because of one very common text or an unlucky sample, is
-subdivided by id. Exact sums over the ranges then place every document at its
+more than its share is subdivided into even slices of the hash, which keeps equal
+texts together; only the copies of one text that are too many for a piece are
+subdivided by id, and their pieces still follow each other. Exact sums over the ranges then place every document at its
 offset in bytes, and the offset names the shard.
 
 Defined results: a null text has no bytes and counts like an empty one; a
@@ -48,6 +49,24 @@ def sampled_splitters(rows: DataFrame, total_bytes: int, ranges: int) -> list[in
     return sorted(set(found or []))
 
 
+def in_pieces(rows: DataFrame, piece_rows: int) -> DataFrame:
+    """Adds `piece`, which subdivides each `range` in order of `key` into pieces of about `piece_rows` rows."""
+    ranges = rows.groupBy("range").agg(F.ceil(F.count("*") / piece_rows).alias("slices"), F.min("key").cast("double").alias("low"), F.max("key").cast("double").alias("high"))
+    along = F.coalesce(F.try_divide(F.col("key").cast("double") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0))
+    rows = rows.join(F.broadcast(ranges), "range")  # one row a range, whatever the input
+    rows = rows.withColumn("slice", F.least(F.floor(along * F.col("slices")), F.col("slices") - 1)).drop("slices", "low", "high")
+
+    crowded = rows.groupBy("range", "slice").count().where(F.col("count") > piece_rows).select("range", "slice")
+    common = rows.join(F.broadcast(crowded), ["range", "slice"]).groupBy("range", "slice", "key").agg(F.ceil(F.count("*") / piece_rows).alias("parts"))
+    common = common.where("parts > 1").groupBy("range", "slice").agg(F.collect_list(F.struct("key", "parts")).alias("common"))
+    rows = rows.join(F.broadcast(common), ["range", "slice"], "left")  # texts of more than `piece_rows` copies
+    below = F.coalesce(F.size(F.filter("common", lambda c: c["key"] < F.col("key"))), F.lit(0))
+    parts = F.get(F.filter("common", lambda c: c["key"] == F.col("key")), F.lit(0))["parts"]
+    place = F.when(F.col("common").isNull(), 0).otherwise(2 * below + parts.isNotNull().cast("int"))
+    copy = F.coalesce(F.pmod(F.xxhash64("doc_id"), parts), F.lit(0))
+    return rows.withColumn("piece", F.struct("slice", place.alias("place"), copy.alias("copy"))).drop("slice", "common")
+
+
 def even_shards(docs: DataFrame, shards: int) -> DataFrame:
     """`doc_id`, `size`, `text_crc32`, `shard` and `slot`, the place in the shard counted from 0."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
@@ -58,9 +77,7 @@ def even_shards(docs: DataFrame, shards: int) -> DataFrame:
     rows = rows.withColumn("range", locate(F.col("key"), sampled_splitters(rows, total, ranges) if count else []))
 
     piece_rows = min(PIECE_ROWS, max(1, 2 * count // ranges))
-    pieces = rows.groupBy("range").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    rows = rows.join(F.broadcast(pieces), "range")  # one row a range, whatever the input
-    rows = rows.withColumn("piece", F.when(F.col("pieces") > 1, F.pmod(F.xxhash64("doc_id"), "pieces")).otherwise(0))
+    rows = in_pieces(rows, piece_rows)
 
     before = Window.orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)
     sums = rows.groupBy("range", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))

@@ -118,6 +118,15 @@ def test_shards_are_even_and_slots_gapless(docs, nothing):
     assert sharding.even_shards(nothing, 4).count() == 0
 
 
+def test_equal_texts_stay_together_in_overfull_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PIECE_ROWS", 20)
+    copies = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 500, "common").otherwise(F.concat(F.lit("text "), F.floor(F.col("id") / 2))).alias("text"))
+    rows = sharding.even_shards(copies, 4).toPandas()
+    assert len(rows) == 6000 and all(sorted(x["slot"]) == list(range(len(x))) for _, x in rows.groupby("shard"))
+    parted = rows.groupby("text_crc32")["shard"].nunique()
+    assert (parted > 1).sum() <= 3  # at most one text at each border
+
+
 def test_mix_meets_targets_in_whole_documents(spark, docs, nothing):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 > 0, F.lit("big")).when(F.col("id") % 30 > 0, F.lit("mid")).alias("source"))
