@@ -18,9 +18,11 @@ rows; columns other than `doc_id` and `text` are ignored.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aeroledger.llm.bpe import byte_letters
 
 SHARD_TOKENS = 1_000_000
 BLOCK = 512
+# tiktoken's pattern matcher runs out of stack in white space about ten times as long.
+LONG_SPACE = 100_000
 # The byte-level vocabulary's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,6 +46,7 @@ class ByteLevelEncoder:
     """Encodes whole texts with a byte-level vocabulary in a `tokenizers` JSON file."""
 
     def __init__(self, vocabulary_file: str):
+        self.vocabulary_file = vocabulary_file
         with open(vocabulary_file, encoding="utf-8") as f:
             spec = json.load(f)
         byte = {letter: b for b, letter in enumerate(byte_letters())}
@@ -49,8 +55,15 @@ class ByteLevelEncoder:
         self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.bits = max([*ranks.values(), *self.special.values()]).bit_length()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The slower encoder, which takes white space of any length."""
+        return Tokenizer.from_file(self.vocabulary_file)
+
     def encode(self, text: str | None) -> array:
         """Ids of a whole text, special tokens in it included."""
+        if len(text or "") >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text)):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids)
         if any(token in (text or "") for token in self.special):
             return array("I", self.encoding.encode(text, allowed_special="all"))
         return array("I", self.encoding.encode_ordinary(text or ""))

@@ -57,6 +57,12 @@ def test_token_shards_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_very_long_white_space_is_encoded():
+    library, encoder = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), token_store.ByteLevelEncoder(vocabulary("byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_500_000 + "b<|endoftext|>", "a" + "\n" * 99_999 + "b"):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_wavelet_matrix_answers_without_unpacking():
     ids = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint16)
     held = token_store.WaveletMatrix(len(ids), *token_store.WaveletMatrix.build(ids, 6))
