@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.llm import bpe, embedding_dedup, exact_dedup, language_id, mixing, quality, sharding, simhash, token_store
+from aeroledger.llm import (
+    bpe, centroid_clusters, embedding_dedup, exact_dedup, html_text, language_id, lexical_search, mixing, quality,
+    sharding, simhash, token_store,
+)
 from aeroledger.sources.sinks import freeze, new_run_dir
 
 SHARDS = 24
@@ -98,3 +102,27 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every embedding's number of near-duplicates under its label, and their group."""
     return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def clustered_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's cluster and distance from its centroid, with how tight the clusters are."""
+    found, centroids = centroid_clusters.cluster_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    found = freeze(found, "clusters")
+    inertia = [0] * len(centroids)
+    for cluster, total in found.groupBy("cluster").agg(F.sum("distance")).collect():
+        inertia[cluster] = total
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    own = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.select("vec_id", "cluster", "distance", own(inertia, "long").alias("cluster_inertia"),
+                        F.lit(sum(inertia)).cast("long").alias("inertia"), own(digests, "string").alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_text(spark.read.parquet(f"{source_dir}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
