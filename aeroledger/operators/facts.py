@@ -134,14 +134,14 @@ def aircraft_daily_rollup(flights: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_aircraft_daily(
+def daily_snapshot_rows(
     daily: DataFrame, dim_aircraft: DataFrame, dim_airline: DataFrame, aircraft_small: bool = False
 ) -> DataFrame:
-    """Snapshot per (day, aircraft version): tail-days take the version valid that day, else -1.
+    """Snapshot rows per (day, aircraft version) without running hours: tail-days take the version valid that day, else -1.
 
     Unknown tails of a day fold into one -1 row. The carrier is the version's
-    owner. Cumulative flight hours run per tail across all its versions (and
-    over the -1 rows for unknown aircraft), up to and including the day.
+    owner. `tail_group` names the aircraft that running hours add up over: the
+    tail across all its versions, or '' for the -1 rows.
     """
     looked = lookup_as_of(daily, dim_aircraft, "tail_number", F.col("flight_date"), "_ak", aircraft_small)
     keyed = looked.select(
@@ -156,7 +156,7 @@ def build_fact_aircraft_daily(
         "tech_incident_count",
     )
     per_key = keyed.groupBy("date_key", "aircraft_key").agg(
-        F.max("_tail").alias("_tail"),
+        F.coalesce(F.max("_tail"), F.lit("")).alias("tail_group"),
         F.sum("daily_flight_count").cast("int").alias("daily_flight_count"),
         F.sum("daily_air_time_mins").cast("int").alias("daily_air_time"),
         F.sum("tech_incident_count").cast("int").alias("tech_incident_count"),
@@ -173,9 +173,6 @@ def build_fact_aircraft_daily(
     if aircraft_small:
         owners = F.broadcast(owners)
     with_owner = per_key.join(owners, F.col("aircraft_key") == F.col("_ak2"), "left").join(airlines, "_owner", "left")
-    run = Window.partitionBy(F.coalesce(F.col("_tail"), F.lit(""))).orderBy("date_key").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
     return with_owner.select(
         "date_key",
         F.col("aircraft_key").cast("int").alias("aircraft_key"),
@@ -184,7 +181,22 @@ def build_fact_aircraft_daily(
         "daily_air_time",
         "tech_incident_count",
         "daily_delay_mins_total",
-        F.round(F.sum(F.col("daily_air_time").cast("bigint")).over(run).cast("decimal(20,0)") / F.lit(60), 2)
-        .cast("decimal(10,2)")
-        .alias("cumulative_flight_hours"),
+        "tail_group",
+        (F.col("date_key") / 100).cast("int").alias("month_key"),
     )
+
+
+def with_flight_hours(rows: DataFrame, earlier_mins: Column | None = None) -> DataFrame:
+    """Snapshot rows with the hours flown up to and including their day, after `earlier_mins` flown before the first row."""
+    run = Window.partitionBy("tail_group").orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)
+    mins = F.sum(F.col("daily_air_time").cast("bigint")).over(run)
+    if earlier_mins is not None:
+        mins = mins + earlier_mins
+    return rows.withColumn("cumulative_flight_hours", F.round(mins.cast("decimal(20,0)") / F.lit(60), 2).cast("decimal(10,2)"))
+
+
+def build_fact_aircraft_daily(
+    daily: DataFrame, dim_aircraft: DataFrame, dim_airline: DataFrame, aircraft_small: bool = False
+) -> DataFrame:
+    """Aircraft daily snapshot as it is stored, with `tail_group` and `month_key`."""
+    return with_flight_hours(daily_snapshot_rows(daily, dim_aircraft, dim_airline, aircraft_small))

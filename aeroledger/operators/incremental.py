@@ -1,35 +1,29 @@
-"""Incremental loads: watermarks, idempotent fact upserts, snapshot refresh and audit rows.
-
-Plain Parquet tables have no MERGE, so each load computes the new content of
-the partitions it touches and rewrites exactly those partitions (dynamic
-partition overwrite). The new content is written to a fresh folder
-under the shared checkpoint folder first, so the rewrite never reads the
-files it replaces.
-Marks advance only after the data is written; a rerun after a failure repeats
-the same idempotent upsert (the newest version of each flight wins).
+"""Incremental loads of the facts of one standing warehouse.
+
+A load takes new flight versions into the typed flight table, notes which
+flights changed, and brings facts up to date from those notes. Facts keep their
+own marks and can be loaded in any order, whole at first and continued later.
+
+Plain Parquet tables have no MERGE, so a load works out the new content of the
+month partitions it touches and publishes it through a journal
+(`sources/journal.py`). The journal also holds the run's mark and audit row, so
+a run that was stopped is either finished by the next one or has changed nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.functions.columns import flight_date, local_timestamp
+from aeroledger.functions.columns import flight_date, local_timestamp, parse_number
 from aeroledger.operators.cleanse import FLIGHT_COLUMNS, load_flights, rejected_flights
 from aeroledger.operators.dimensions import UNKNOWN_KEY
-from aeroledger.operators.facts import (
-    aircraft_daily_rollup,
-    build_fact_aircraft_daily,
-    build_fact_flight,
-    flight_lookups,
-)
-from aeroledger.operators.lookups import lookup_as_of
-from aeroledger.operators.turnaround import accumulate_turnarounds, build_fact_turnaround, turnaround_pairs
-from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, overwrite_partitions, replace_table, table_exists
+from aeroledger.operators.refresh import FACTS, SUMMARIES, in_months, month_of, months_of, upsert_partitions
+from aeroledger.sources.journal import finish_publishing, publish
+from aeroledger.sources.sinks import RejectBudgetExceeded, freeze, replace_table, table_exists, temporary_tables
 
 WATERMARK_SEED = dt.datetime(1900, 1, 1)
 MAX_REJECTS = 2000
@@ -65,6 +59,10 @@ class WarehousePaths:
     def open_turnarounds(self) -> str:
         return f"{self.root}/dw/open_turnarounds"
 
+    def by_month(self, target: str) -> str:
+        """Summary of a fact with one row for each aircraft and month."""
+        return f"{self.root}/dw/{target}_by_month"
+
     @property
     def changes(self) -> str:
         return f"{self.root}/control/changes"
@@ -82,34 +80,38 @@ class WarehousePaths:
 # Watermarks
 # ---------------------------------------------------------------------------
 
+MARK_SCHEMA = "table_name string, last_load_time timestamp_ntz, last_updated timestamp_ntz, last_change bigint, version bigint"
+
+
+def _marks(spark: SparkSession, path: str) -> tuple[int, list]:
+    """The newest version of the marks and its rows, one for each target."""
+    found = [spark.read.parquet(f"{path}/copy{i}").collect() for i in (0, 1) if table_exists(spark, f"{path}/copy{i}")]
+    rows = max(found, key=lambda rows: rows[0]["version"], default=[])
+    return (rows[0]["version"] if rows else 0), rows
+
 
 def read_watermark(spark: SparkSession, path: str, target: str) -> dt.datetime:
     """Stored mark of `target`, or 1900-01-01 when it has none."""
-    if not table_exists(spark, path):
-        return WATERMARK_SEED
-    row = spark.read.parquet(path).filter(F.col("table_name") == target).agg(F.max("last_load_time")).first()
-    return row[0] if row and row[0] is not None else WATERMARK_SEED
+    return next((r["last_load_time"] for r in _marks(spark, path)[1] if r["table_name"] == target), WATERMARK_SEED)
 
 
 def read_change(spark: SparkSession, path: str, target: str) -> int:
     """Number of the last change that `target` has taken in, 0 when it has none."""
-    if not table_exists(spark, path):
-        return 0
-    return spark.read.parquet(path).filter(F.col("table_name") == target).agg(F.max("last_change")).first()[0] or 0
+    return next((r["last_change"] for r in _marks(spark, path)[1] if r["table_name"] == target), 0)
 
 
 def write_watermark(
     spark: SparkSession, path: str, target: str, mark: dt.datetime, at: dt.datetime, change: int = 0
 ) -> None:
-    """Set the mark of `target` (the control table holds one small row per target)."""
-    rows = []
-    if table_exists(spark, path):
-        rows = [tuple(r) for r in spark.read.parquet(path).collect() if r["table_name"] != target]
-    rows.append((target, mark, at, change))
-    df = spark.createDataFrame(
-        rows, "table_name string, last_load_time timestamp_ntz, last_updated timestamp_ntz, last_change bigint"
-    )
-    replace_table(df.coalesce(1), path)
+    """Set the mark of `target`.
+
+    The table has two copies, of which the older is replaced: a write that stops
+    half-way leaves the other with all marks.
+    """
+    version, rows = _marks(spark, path)
+    kept = [tuple(r)[:-1] for r in rows if r["table_name"] != target]
+    df = spark.createDataFrame([(*r, version + 1) for r in [*kept, (target, mark, at, change)]], MARK_SCHEMA)
+    replace_table(df.coalesce(1), f"{path}/copy{(version + 1) % 2}")
 
 
 def extract_incremental(raw_flights: DataFrame, mark: dt.datetime) -> DataFrame:
@@ -118,50 +120,12 @@ def extract_incremental(raw_flights: DataFrame, mark: dt.datetime) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Partition upserts
+# New flight versions
 # ---------------------------------------------------------------------------
 
 
-def month_key_of_flight() -> F.Column:
-    return (F.col("flight_year").cast("int") * 100 + F.col("flight_month").cast("int")).cast("int")
-
-
-def _months(df: DataFrame, col: str = "month_key") -> list:
-    """Distinct partition values (bounded by the calendar) of a small key set."""
-    return sorted({r[0] for r in df.select(col).distinct().collect()}, key=lambda v: (v is None, v))
-
-
-def _in_months(col: str, months: list) -> F.Column:
-    values = [m for m in months if m is not None]
-    cond = F.col(col).isin(values) if values else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
-def upsert_partitions(
-    spark: SparkSession, path: str, delta: DataFrame, key: str, removed: DataFrame, touched: list
-) -> None:
-    """Rewrite the `touched` month partitions of `path`: drop rows whose `key` is in `removed`, add `delta`."""
-    if table_exists(spark, path):
-        current = spark.read.parquet(path).filter(_in_months("month_key", touched))
-        kept = current.join(removed.select(key).distinct(), key, "left_anti")
-        merged = freeze(kept.unionByName(delta.select(*kept.columns)), "upsert")
-        left = {r[0] for r in merged.select("month_key").distinct().collect()}
-        if any(r[0] not in left for r in current.select("month_key").distinct().collect()):
-            # A partition overwrite can't empty a month, so the table is replaced as a whole.
-            others = spark.read.parquet(path).filter(~F.coalesce(_in_months("month_key", touched), F.lit(False)))
-            replace_table(freeze(others.unionByName(merged), "upsert"), path, ["month_key"])
-            return
-    else:
-        merged = delta
-    overwrite_partitions(merged, path, ["month_key"])
-
-
 def check_batch(batch: DataFrame, previous: dt.datetime, max_rejects: int = MAX_REJECTS) -> dt.datetime:
     """One pass over a raw batch: fail beyond `max_rejects` rejected rows, else return its new mark."""
-    from aeroledger.functions.columns import parse_number
-
     row = batch.agg(
         F.count_if(parse_number("flight_year", "smallint").isNull()).alias("rejected"),
         F.max("updated_date").alias("mark"),
@@ -180,15 +144,6 @@ def enforce_reject_budget(raw: DataFrame, max_rejects: int = MAX_REJECTS) -> Dat
     return rejected
 
 
-@dataclass
-class BatchResult:
-    """Outcome of one incremental run of a fact."""
-
-    mark: dt.datetime
-    inserted: int
-    updated: int
-
-
 def record_changes(spark: SparkSession, paths: WarehousePaths, batch_raw: DataFrame) -> None:
     """Take a batch of flight versions into the typed table and note which flights it changed.
 
@@ -198,27 +153,26 @@ def record_changes(spark: SparkSession, paths: WarehousePaths, batch_raw: DataFr
     from the last change it has seen. Changes are noted before the typed table
     is written: after a stop in between they are noted again, which is harmless.
     """
-    batch = load_flights(batch_raw).withColumn("month_key", month_key_of_flight())
+    day = flight_date("flight_year", "flight_month", "flight_day")
+    batch = freeze(load_flights(batch_raw).withColumn("month_key", month_of("flight_year", "flight_month")), "batch")
     stored = table_exists(spark, paths.typed_flights)
-    known = spark.read.parquet(paths.typed_flights) if stored else batch.filter(F.lit(False))
-    old = known.select(
-        "flight_id",
-        F.col("updated_date").alias("_old_updated"),
-        F.col("month_key").alias("old_month"),
-        F.col("tail_number").alias("old_tail"),
-        flight_date("flight_year", "flight_month", "flight_day").alias("old_date"),
-    )
-    newer = F.col("_old_updated").isNull() | (F.col("updated_date") > F.col("_old_updated"))
-    winners = freeze(batch.join(old, "flight_id", "left").filter(newer), "batch")
-    if stored and winners.isEmpty():
-        return
+    was = {"_old_updated": "timestamp_ntz", "old_month": "int", "old_tail": "string", "old_date": "date"}
+    if stored:
+        old = spark.read.parquet(paths.typed_flights).select(
+            "flight_id", F.col("updated_date").alias("_old_updated"), F.col("month_key").alias("old_month"),
+            F.col("tail_number").alias("old_tail"), day.alias("old_date"))
+        # Only the batch's flights are looked up: its ids are few, so the typed table is scanned but not shuffled.
+        old = old.join(batch.select("flight_id"), "flight_id", "left_semi")
+        newer = F.col("_old_updated").isNull() | (F.col("updated_date") > F.col("_old_updated"))
+        winners = freeze(batch.join(old, "flight_id", "left").filter(newer), "winners")
+        if winners.isEmpty():
+            return
+    else:
+        winners = batch.withColumns({name: F.lit(None).cast(kind) for name, kind in was.items()})
     notes = winners.select("flight_id", "month_key", F.col("_old_updated").isNotNull().alias("replaced"), "old_month", "old_tail", "old_date")
     replace_table(notes, f"{paths.changes}/change={last_change(spark, paths) + 1}")
-    months = _months(winners.select("month_key").unionByName(
-        winners.filter("old_month is not null").select(F.col("old_month").alias("month_key"))))
-    if months:
-        upsert_partitions(spark, paths.typed_flights, winners.select(*FLIGHT_COLUMNS, "month_key"), "flight_id",
-                          winners.select("flight_id"), months)
+    months = months_of(winners.select("month_key"), winners.filter("_old_updated is not null").select("old_month"))
+    upsert_partitions(spark, paths.typed_flights, winners.select(*FLIGHT_COLUMNS, "month_key"), winners.select("flight_id"), months)
 
 
 def last_change(spark: SparkSession, paths: WarehousePaths) -> int:
@@ -231,7 +185,7 @@ def last_change(spark: SparkSession, paths: WarehousePaths) -> int:
 def changes_after(spark: SparkSession, paths: WarehousePaths, seen: int) -> tuple[DataFrame, DataFrame]:
     """Flights changed after change `seen`: as they are now, and the month, tail and day they had before."""
     notes = spark.read.parquet(paths.changes).filter(F.col("change") > seen)
-    typed = spark.read.parquet(paths.typed_flights).filter(_in_months("month_key", _months(notes)))
+    typed = spark.read.parquet(paths.typed_flights).filter(in_months(months_of(notes.select("month_key"))))
     now = freeze(typed.join(notes.select("flight_id").distinct(), "flight_id", "left_semi"), "changed-flights")
     before = notes.filter("replaced").select(
         "flight_id", F.col("old_month").alias("month_key"), F.col("old_tail").alias("tail_number"),
@@ -240,90 +194,89 @@ def changes_after(spark: SparkSession, paths: WarehousePaths, seen: int) -> tupl
     return now, before
 
 
-def refresh_flight_fact(
-    spark: SparkSession, paths: WarehousePaths, now: DataFrame, before: DataFrame, dims: dict[str, DataFrame],
-    audit_key: int | None = None,
-) -> tuple[int, int]:
-    """Upsert changed flights into the flight fact; returns how many rows are new and how many replace one."""
-    looked = flight_lookups(now, dims["airport"], dims["airline"], dims["aircraft"])
-    delta = build_fact_flight(looked, keep_updated=True).withColumn(
-        "month_key", (F.col("date_key") / 100).cast("int")
-    ).withColumn("insert_audit_key", F.lit(audit_key if audit_key is not None else UNKNOWN_KEY).cast("int"))
-    delta = freeze(delta, "fact-rows")
-    updated, months = 0, delta.select("month_key")
-    if table_exists(spark, paths.fact_flight):
-        # Rows that the batch replaces lie in the months the flights had before or have now.
-        stored = spark.read.parquet(paths.fact_flight).select("flight_id", "month_key").filter(
-            _in_months("month_key", _months(now.select("month_key").unionByName(before.select("month_key")))))
-        replaced = freeze(stored.join(now.select("flight_id"), "flight_id", "left_semi"), "replaced-rows")
-        updated = delta.join(replaced.select("flight_id"), "flight_id", "left_semi").count()
-        months = months.unionByName(replaced.select("month_key"))
-    touched = _months(months)
-    if touched:
-        upsert_partitions(spark, paths.fact_flight, delta, "flight_id", now.select("flight_id"), touched)
-    return delta.count() - updated, updated
-
-
-def refresh_by_tail(spark: SparkSession, paths: WarehousePaths, path: str, now: DataFrame, before: DataFrame,
-                    build: Callable[[DataFrame], DataFrame]) -> None:
-    """Rebuild the rows of every aircraft that a change touches in a table of turnarounds.
-
-    `build` turns typed flights into rows with `tail_number` and
-    `actual_arrival_time`. Open turnarounds are completed this way when their
-    departure arrives; the rows of other aircraft stay.
-    """
-    tails = now.select("tail_number").unionByName(before.select("tail_number")).dropna().distinct()
-    tails = freeze(tails, "touched-tails")
-    flights = spark.read.parquet(paths.typed_flights).join(tails, "tail_number", "left_semi")
-    arrival = F.col("actual_arrival_time")
-    fresh = freeze(build(flights).withColumn("month_key", F.year(arrival) * 100 + F.month(arrival)), "turnarounds")
-    months = fresh.select("month_key")
-    if table_exists(spark, path):
-        months = months.unionByName(spark.read.parquet(path).join(tails, "tail_number", "left_semi").select("month_key"))
-    touched = _months(months)
-    if touched:
-        upsert_partitions(spark, path, fresh, "tail_number", tails, touched)
-
-
-def _refresh(spark, paths, target, now, before, dims, audit_key) -> tuple[int, int]:
-    if target == "fact_flight":
-        return refresh_flight_fact(spark, paths, now, before, dims, audit_key)
-    if target == "fact_aircraft_daily":
-        refresh_daily_snapshot(spark, paths, now, before, dims)
-    elif target == "fact_turnaround":
-        refresh_by_tail(spark, paths, paths.fact_turnaround, now, before, lambda flights: build_fact_turnaround(
-            turnaround_pairs(flights), dims["date"], dims["airport"], dims["airline"], dims["aircraft"], keep_tail=True))
-    elif target == "open_turnarounds":
-        refresh_by_tail(spark, paths, paths.open_turnarounds, now, before, accumulate_turnarounds)
-    else:
-        raise ValueError(f"unknown fact {target}")
-    return 0, 0
+# ---------------------------------------------------------------------------
+# Runs of a fact
+# ---------------------------------------------------------------------------
+
+
+@dataclass
+class BatchResult:
+    """Outcome of one incremental run of a fact."""
+
+    mark: dt.datetime
+    inserted: int
+    updated: int
+
+
+def finish_run(spark: SparkSession, paths: WarehousePaths, note: dict) -> None:
+    """What follows once a fact holds its new content: its summary by month, the audit row, then the mark."""
+    target, path = note["target"], getattr(paths, note["target"])
+    if target in SUMMARIES and note["published"]:
+        months = note["months"]
+        rows = spark.read.parquet(path).filter(in_months(months) if months is not None else F.lit(True))
+        publish(SUMMARIES[target](rows), paths.by_month(target), "month_key", months)
+    if note["audit"]:
+        key, package, run_at = note["audit"]
+        append_audit(spark, paths.audit, key, package, dt.datetime.fromisoformat(run_at), note["inserted"], note["updated"])
+    mark = dt.datetime.fromisoformat(note["mark"])
+    write_watermark(spark, paths.watermark, target, mark, mark, note["change"])
+
+
+def finish_stopped_runs(spark: SparkSession, paths: WarehousePaths) -> None:
+    """Complete what earlier loads of this warehouse had begun to put in place."""
+    finish_publishing(spark, paths.typed_flights)
+    for target in FACTS:
+        finish_publishing(spark, getattr(paths, target), lambda note: finish_run(spark, paths, note))
 
 
 def catch_up(
     spark: SparkSession, paths: WarehousePaths, dims: dict[str, DataFrame], target: str = "fact_flight",
-    mark: dt.datetime | None = None, audit_key: int | None = None,
+    mark: dt.datetime | None = None, audit: tuple[str, dt.datetime] | None = None, whole: bool = False,
 ) -> tuple[int, int]:
     """Bring one fact up to the last noted change, then advance its mark; returns rows inserted and updated.
 
-    Only the flight fact counts its rows.
+    A fact that is not stored yet is built whole, as with `whole`, which is for
+    changed dimensions. Only the flight fact counts its rows.
     """
-    seen, last = read_change(spark, paths.watermark, target), last_change(spark, paths)
-    inserted = updated = 0
-    if last > seen:
-        now, before = changes_after(spark, paths, seen)
-        inserted, updated = _refresh(spark, paths, target, now, before, dims, audit_key)
-    mark = mark or read_watermark(spark, paths.watermark, target)
-    write_watermark(spark, paths.watermark, target, mark, mark, last)
-    return inserted, updated
+    if target not in FACTS:
+        raise ValueError(f"unknown fact {target}")
+    last = last_change(spark, paths)
+    note = {
+        "target": target, "mark": (mark or read_watermark(spark, paths.watermark, target)).isoformat(), "change": last, "months": None,
+        "audit": [next_audit_key(spark, paths.audit), audit[0], audit[1].isoformat()] if audit else None,
+        "inserted": 0, "updated": 0, "published": False,
+    }
+    path, seen = getattr(paths, target), read_change(spark, paths.watermark, target)
+    counts: dict[str, int] = {}
+    build, refresh = FACTS[target]
+    stored = table_exists(spark, path)
+    change = None
+    if last and (whole or not stored):
+        change = build(spark, paths, dims)
+    elif last > seen:
+        change = refresh(spark, paths, dims, *changes_after(spark, paths, seen))
+    if change is None:
+        finish_run(spark, paths, note)
+        return 0, 0
+    options = {}
+    content, months = change
+    if target == "fact_flight":
+        stamped = note["audit"][0] if audit else UNKNOWN_KEY
+        content = content.withColumn("insert_audit_key", F.when(F.col("written").isNull(), F.col("insert_audit_key")).otherwise(F.lit(stamped)).cast("int"))
+        options = {"counts": {"inserted": F.count_if(F.col("written") == "new"), "updated": F.count_if(F.col("written") == "again")}, "uncounted": ["written"]}
+    counts = publish(content, path, "month_key", months, **options, note=lambda seen: note | seen | {"published": True, "months": months},
+                     then=lambda note: finish_run(spark, paths, note))
+    return counts.get("inserted", 0), counts.get("updated", 0)
 
 
 def apply_flight_batch(
     spark: SparkSession, paths: WarehousePaths, batch_raw: DataFrame, dims: dict[str, DataFrame]
 ) -> tuple[int, int]:
     """Upsert one batch of raw flight versions, in whatever order it comes, into the typed table and the flight fact."""
-    record_changes(spark, paths, batch_raw)
-    return catch_up(spark, paths, dims)
+    with temporary_tables(spark):
+        finish_stopped_runs(spark, paths)
+        record_changes(spark, paths, batch_raw)
+        return catch_up(spark, paths, dims)
 
 
 def load_flights_incremental(
@@ -333,6 +286,7 @@ def load_flights_incremental(
     dims: dict[str, DataFrame],
     target: str = "fact_flight",
     audit: tuple[str, dt.datetime] | None = None,
+    whole: bool = False,
 ) -> BatchResult:
     """One incremental run of a fact: take in rows after the stored mark, refresh the fact, then advance its mark.
 
@@ -341,118 +295,15 @@ def load_flights_incremental(
     (package, run time), the run appends an audit row and stamps written flight
     fact rows with its key.
     """
-    taken_in = read_watermark(spark, paths.watermark, "flights")
-    batch_raw = extract_incremental(raw_flights, taken_in)
-    new_mark = check_batch(batch_raw, taken_in)
-    if new_mark > taken_in:
-        record_changes(spark, paths, batch_raw)
-        write_watermark(spark, paths.watermark, "flights", new_mark, new_mark)
-    audit_key = next_audit_key(spark, paths.audit) if audit else None
-    inserted, updated = catch_up(spark, paths, dims, target, new_mark, audit_key)
-    if audit:
-        append_audit(spark, paths.audit, audit_key, audit[0], audit[1], inserted, updated)
-    return BatchResult(new_mark, inserted, updated)
-
-
-# ---------------------------------------------------------------------------
-# Aircraft daily snapshot refresh
-# ---------------------------------------------------------------------------
-
-SNAPSHOT_COLUMNS = [
-    "date_key", "aircraft_key", "airline_key", "daily_flight_count", "daily_air_time",
-    "tech_incident_count", "daily_delay_mins_total", "cumulative_flight_hours",
-]
-
-
-def _snapshot_rows(daily: DataFrame, dims: dict[str, DataFrame], offsets: DataFrame | None) -> DataFrame:
-    """Snapshot rows with their running-total group (`_group`: tail, '' for unknown) and exact
-    cumulative air minutes; `offsets` adds each group's minutes from before the recomputed range."""
-    snap = build_fact_aircraft_daily(daily, dims["aircraft"], dims["airline"])
-    tails = dims["aircraft"].filter(F.col("aircraft_key") != UNKNOWN_KEY).select(
-        F.col("aircraft_key").alias("_ak"), F.col("bk_tail_number").alias("_group")
-    )
-    snap = snap.join(tails, F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak").withColumn(
-        "_group", F.coalesce(F.col("_group"), F.lit(""))
-    )
-    run = Window.partitionBy("_group").orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)
-    snap = snap.withColumn("cum_air_mins", F.sum(F.col("daily_air_time").cast("bigint")).over(run))
-    if offsets is not None:
-        snap = snap.join(offsets, "_group", "left").withColumn(
-            "cum_air_mins", F.col("cum_air_mins") + F.coalesce(F.col("_offset"), F.lit(0))
-        ).drop("_offset")
-    return snap.withColumn(
-        "cumulative_flight_hours",
-        F.round(F.col("cum_air_mins").cast("decimal(20,0)") / F.lit(60), 2).cast("decimal(10,2)"),
-    ).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-
-
-def refresh_daily_snapshot(
-    spark: SparkSession,
-    paths: WarehousePaths,
-    winners: DataFrame,
-    previous: DataFrame,
-    dims: dict[str, DataFrame],
-) -> None:
-    """Recompute the snapshot rows a batch touches, from the earliest touched day of each group on.
-
-    Groups are tails known to the aircraft dimension and the unknown group (-1).
-    Both the old and the new (tail, day) of every newer flight version count
-    as touched. Rows before a group's earliest touched day keep their values;
-    later rows are recomputed with the exact running minutes carried over.
-    """
-    new_days = winners.select("flight_id", "tail_number", flight_date("flight_year", "flight_month", "flight_day").alias("flight_date"))
-    touched = new_days.select("tail_number", "flight_date").unionByName(previous.select("tail_number", "flight_date"))
-    touched = touched.filter(F.col("flight_date").isNotNull()).distinct()
-    keyed = lookup_as_of(touched, dims["aircraft"], "tail_number", F.col("flight_date"), "_ak")
-    starts = keyed.select(
-        F.when(F.col("_ak").isNotNull(), F.col("tail_number")).otherwise(F.lit("")).alias("_group"),
-        "flight_date",
-    ).groupBy("_group").agg(F.min("flight_date").alias("_from"))
-    starts = freeze(starts, "touched")
-    if starts.isEmpty():
-        return
-
-    current = spark.read.parquet(paths.typed_flights)
-    first_day = starts.agg(F.min("_from")).first()[0]
-    first_month = first_day.year * 100 + first_day.month
-    scope = current.filter(F.col("month_key") >= first_month)
-    daily = aircraft_daily_rollup(scope).filter(F.col("flight_date") >= F.lit(first_day))
-
-    existing = spark.read.parquet(paths.fact_aircraft_daily) if table_exists(spark, paths.fact_aircraft_daily) else None
-    first_key = first_day.year * 10000 + first_day.month * 100 + first_day.day
-    starts_keyed = starts.withColumn(
-        "_from_key", (F.year("_from") * 10000 + F.month("_from") * 100 + F.dayofmonth("_from")).cast("int")
-    ).select("_group", "_from_key")
-    offsets = None
-    if existing is not None:
-        # Running minutes of each touched group up to the day before the recomputed range.
-        offsets = (
-            existing.join(starts_keyed.select("_group"), "_group", "left_semi")
-            .filter(F.col("date_key") < F.lit(first_key))
-            .groupBy("_group")
-            .agg(F.max_by("cum_air_mins", "date_key").alias("_offset"))
-        )
-    fresh = _snapshot_rows(daily, dims, offsets)
-    fresh = fresh.join(starts_keyed, "_group").filter(F.col("date_key") >= F.col("_from_key")).drop(
-        "_from_key"
-    )
-    if existing is not None:
-        touched_months = sorted(set(_months(existing.filter(F.col("month_key") >= first_month))) | set(_months(fresh)))
-        kept = (
-            existing.filter(_in_months("month_key", touched_months))
-            .join(starts_keyed, "_group", "left")
-            .filter(F.col("_from_key").isNull() | (F.col("date_key") < F.col("_from_key")))
-            .drop("_from_key")
-        )
-        merged = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        merged = fresh
-    overwrite_partitions(freeze(merged, "snapshot"), paths.fact_aircraft_daily, ["month_key"])
-
-
-def build_snapshot_table(daily: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Full snapshot in storage shape (with running-total group and exact cumulative minutes)."""
-    return _snapshot_rows(daily, dims, None)
+    with temporary_tables(spark):
+        finish_stopped_runs(spark, paths)
+        taken_in = read_watermark(spark, paths.watermark, "flights")
+        batch_raw = extract_incremental(raw_flights, taken_in)
+        new_mark = check_batch(batch_raw, taken_in)
+        if new_mark > taken_in:
+            record_changes(spark, paths, batch_raw)
+            write_watermark(spark, paths.watermark, "flights", new_mark, new_mark)
+        return BatchResult(new_mark, *catch_up(spark, paths, dims, target, new_mark, audit, whole))
 
 
 # ---------------------------------------------------------------------------
@@ -482,5 +333,8 @@ def next_audit_key(spark: SparkSession, path: str) -> int:
 def append_audit(
     spark: SparkSession, path: str, key: int, package: str, run_at: dt.datetime, inserted: int, updated: int
 ) -> None:
+    """Log a run, once: a run that is finished after a stop may have been logged before it."""
+    if not spark.read.parquet(path).filter(F.col("audit_key") == key).isEmpty():
+        return
     row = spark.createDataFrame([(key, package, run_at, inserted, updated)], AUDIT_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(path)

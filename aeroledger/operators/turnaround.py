@@ -102,6 +102,7 @@ def turnaround_pairs(flights: DataFrame, include_cancelled: bool = False) -> Dat
         F.concat_ws("-", "out_airline", "out_number", "out_year", "out_month", "out_day").alias(
             "bk_outbound_flight_id"
         ),
+        F.col("in_date").alias("inbound_date"),
     )
 
 
@@ -117,9 +118,12 @@ def _turnaround_measures(arrival: str, departure: str) -> list:
 
 def build_fact_turnaround(
     pairs: DataFrame, dim_date: DataFrame, dim_airport: DataFrame, dim_airline: DataFrame, dim_aircraft: DataFrame,
-    keep_tail: bool = False,
+    keep_source: bool = False,
 ) -> DataFrame:
-    """Turnaround fact from all pairs: calendar roles (pairs off the calendar are dropped), keys, measures."""
+    """Turnaround fact from all pairs: calendar roles (pairs off the calendar are dropped), keys, measures.
+
+    keep_source: also keep each pair's tail and inbound date, by which later loads replace it.
+    """
     dates = bounded(dim_date.filter(F.col("date_key") != UNKNOWN_KEY).select("date_key", "full_date"))
     p = pairs.withColumns(
         {
@@ -155,7 +159,7 @@ def build_fact_turnaround(
         F.col("outbound_departure_time").alias("actual_departure_time"),
         F.lit(PLANNED_TURNAROUND_MINS).cast("int").alias("planned_turnaround_mins"),
         *_turnaround_measures("inbound_arrival_time", "outbound_departure_time"),
-        *(["tail_number"] if keep_tail else []),
+        *(["tail_number", "inbound_date"] if keep_source else []),
     )
 
 
@@ -219,13 +223,14 @@ def next_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def accumulate_turnarounds(flights: DataFrame) -> DataFrame:
-    """Accumulating snapshot: one row per flown arrival, completed by the tail's next departure.
+def turnaround_rows(legs: DataFrame) -> DataFrame:
+    """One row per flown leg as inbound, completed by the tail's next departure among `legs`.
 
     A row is complete when the next leg leaves the arrival airport after the
-    arrival; otherwise its outbound columns stay null (open).
+    arrival; otherwise its outbound columns stay null (open). The leg's own
+    origin and departure stay with it, so that a stored row can be paired again.
     """
-    n = next_legs(flown_legs(flights))
+    n = next_legs(legs)
     ok = (
         F.col("next_leg").isNotNull()
         & (F.col("next_leg.origin_airport") == F.col("destination_airport"))
@@ -244,21 +249,25 @@ def accumulate_turnarounds(flights: DataFrame) -> DataFrame:
         actual.alias("actual_turnaround_mins"),
         variance.cast("int").alias("turnaround_variance_mins"),
         F.when(ok, variance > BOTTLENECK_TOLERANCE_MINS).alias("is_bottleneck"),
+        "origin_airport",
+        F.col("dep_ts").alias("inbound_departure_time"),
     )
 
 
-def turnaround_next_leg(flights: DataFrame) -> DataFrame:
-    """Completed next-leg turnarounds only (each flight at most once per side)."""
-    return accumulate_turnarounds(flights).filter(F.col("outbound_flight_id").isNotNull())
+def stored_legs(rows: DataFrame) -> DataFrame:
+    """The flown legs that stored turnaround rows were made from."""
+    return rows.select(
+        F.col("inbound_flight_id").alias("flight_id"), "tail_number", "origin_airport",
+        F.col("airport_code").alias("destination_airport"), F.col("inbound_departure_time").alias("dep_ts"),
+        F.col("actual_arrival_time").alias("arr_ts"),
+    )
+
 
+def accumulate_turnarounds(flights: DataFrame) -> DataFrame:
+    """Accumulating snapshot: one row per flown arrival, completed by the tail's next departure."""
+    return turnaround_rows(flown_legs(flights)).drop("origin_airport", "inbound_departure_time")
 
-def refresh_turnaround_snapshot(existing: DataFrame, flights: DataFrame, touched_tails: DataFrame) -> DataFrame:
-    """Recompute the accumulating snapshot for tails touched by a load; other rows stay as they are.
 
-    `flights` is the full typed flight table after the load; `touched_tails`
-    holds the tails (old and new) of the loaded flight versions.
-    """
-    tails = touched_tails.select("tail_number").distinct()
-    recomputed = accumulate_turnarounds(flights.join(tails, "tail_number", "left_semi"))
-    kept = existing.join(tails, "tail_number", "left_anti")
-    return kept.unionByName(recomputed)
+def turnaround_next_leg(flights: DataFrame) -> DataFrame:
+    """Completed next-leg turnarounds only (each flight at most once per side)."""
+    return accumulate_turnarounds(flights).filter(F.col("outbound_flight_id").isNotNull())

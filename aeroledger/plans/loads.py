@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 from aeroledger.operators import facts, turnaround
 from aeroledger.operators.cleanse import stage_flights as stage_typed_flights
 from aeroledger.operators.dimensions import AIRCRAFT_COLUMNS, AIRLINE_COLUMNS, AIRPORT_COLUMNS
-from aeroledger.operators.incremental import (
-    SNAPSHOT_COLUMNS,
-    WATERMARK_SEED,
-    WarehousePaths,
-    build_snapshot_table,
-    enforce_reject_budget,
-    load_flights_incremental,
-    write_watermark,
-)
+from aeroledger.operators.incremental import WarehousePaths, enforce_reject_budget, load_flights_incremental
 from aeroledger.plans.warehouse import Warehouse
 from aeroledger.functions.columns import local_timestamp
 from aeroledger.sources.sinks import freeze, is_folder, new_run_dir, replace_table, table_exists
@@ -28,6 +20,10 @@ INCREMENTAL_COLUMNS = [
     "flight_id", "date_key", "origin_airport_key", "dest_airport_key", "airline_key", "aircraft_key",
     "arr_delay_mins", "is_delayed", "is_cancelled", "estimated_financial_loss_usd",
 ]
+SNAPSHOT_COLUMNS = [
+    "date_key", "aircraft_key", "airline_key", "daily_flight_count", "daily_air_time",
+    "tech_incident_count", "daily_delay_mins_total", "cumulative_flight_hours",
+]
 TURNAROUND_COLUMNS = [
     "bk_inbound_flight_id", "bk_outbound_flight_id", "inbound_flight_id", "outbound_flight_id",
     "arrival_date_key", "departure_date_key", "arrival_time_key", "departure_time_key", "airport_key",
@@ -115,7 +111,7 @@ def aircraft_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_fact_aircraft_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aircraft daily snapshot, written partitioned by month."""
     wh = Warehouse.shared(spark, source_dir)
-    table = build_snapshot_table(wh.daily_rollup, wh.dims)
+    table = facts.build_fact_aircraft_daily(wh.daily_rollup, wh.dim_aircraft, wh.dim_airline)
     return wh.write_and_read(table, "fact_aircraft_daily", ["month_key"]).select(*SNAPSHOT_COLUMNS)
 
 
@@ -216,9 +212,10 @@ def _differs(spark: SparkSession, path: str, table: DataFrame) -> bool:
 def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The whole load in order. Every run refreshes every table, so it may be repeated, also after a failure.
 
-    Ingest (typed flights, quarantine) -> staging -> dimensions -> flight fact
-    (incremental upsert and mark) -> daily snapshot -> turnaround fact -> audit.
-    Returns one row per step with the rows its table holds.
+    Ingest (typed flights, quarantine) -> dimensions -> flight fact, daily
+    snapshot and turnaround fact -> staging. The facts are laid out and marked
+    as incremental loads do it, which can go on from here. Returns one row per
+    step with the rows its table holds.
     """
     wh = Warehouse.shared(spark, source_dir)
     root = root or new_run_dir(spark, "warehouse")
@@ -234,33 +231,23 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
     step("flights_rejected", paths.rejected_flights, lambda: enforce_reject_budget(raw))
     step("airlines", f"{root}/oltp/airlines", lambda: wh.airlines)
     step("airports", f"{root}/oltp/airports", lambda: wh.airports)
-    if table_exists(spark, paths.fact_flight) and any(
-        _differs(spark, f"{root}/dw/dim_{name}", dim) for name, dim in wh.dims.items()
-    ):
-        # Other members may match flights that are already loaded: the fact starts again from the first change.
-        write_watermark(spark, paths.watermark, "fact_flight", WATERMARK_SEED, WATERMARK_SEED)
+    # Other members may match flights that are already loaded, so facts are then built anew.
+    whole = table_exists(spark, paths.fact_flight) and any(
+        _differs(spark, f"{root}/dw/dim_{name}", dim) for name, dim in wh.dims.items())
     dims = {
         "airport": step("dim_airport", f"{root}/dw/dim_airport", lambda: wh.dim_airport),
         "airline": step("dim_airline", f"{root}/dw/dim_airline", lambda: wh.dim_airline),
         "aircraft": step("dim_aircraft", f"{root}/dw/dim_aircraft", lambda: wh.dim_aircraft),
     }
-    dim_date = step("dim_date", f"{root}/dw/dim_date", lambda: wh.dim_date)
+    dims["date"] = step("dim_date", f"{root}/dw/dim_date", lambda: wh.dim_date)
     step("dim_time", f"{root}/dw/dim_time", lambda: wh.dim_time)
-    load_flights_incremental(spark, paths, raw, dims, audit=("warehouse_full_load", DEFAULT_RUN_AT))
-    steps.append(("fact_flight", paths.fact_flight))
+    load_flights_incremental(spark, paths, raw, dims, audit=("warehouse_full_load", DEFAULT_RUN_AT), whole=whole)
+    for target in ["fact_aircraft_daily", "fact_turnaround"]:
+        load_flights_incremental(spark, paths, raw, dims, target=target, whole=whole)
+    steps += [(name, getattr(paths, name)) for name in ["fact_flight", "fact_aircraft_daily", "fact_turnaround"]]
     steps.append(("flights", paths.typed_flights))
     typed = spark.read.parquet(paths.typed_flights)
     step("stg_flights", f"{root}/stg/flights", lambda: stage_typed_flights(typed, DEFAULT_RUN_AT))
-    step(
-        "fact_aircraft_daily", paths.fact_aircraft_daily,
-        lambda: build_snapshot_table(facts.aircraft_daily_rollup(typed), dims), ["month_key"],
-    )
-    step(
-        "fact_turnaround", f"{root}/dw/fact_turnaround",
-        lambda: turnaround.build_fact_turnaround(
-            turnaround.turnaround_pairs(typed), dim_date, dims["airport"], dims["airline"], dims["aircraft"]
-        ),
-    )
     steps.append(("audit", paths.audit))
     parts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

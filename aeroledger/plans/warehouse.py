@@ -88,12 +88,9 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
 
-    def run_dir(self, label: str) -> str:
-        return new_run_dir(self.spark, label)
-
     def write_and_read(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table in a fresh folder under the shared folder and read it back."""
-        path = self.run_dir(label)
+        """Replace the warehouse's table of this name and read it back: however often a job runs, one copy stands."""
+        path = f"{self.layers_dir}/{label}"
         replace_table(df, path, partition_by)
         return self.spark.read.parquet(path)
 

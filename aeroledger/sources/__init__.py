@@ -9,7 +9,6 @@ from aeroledger.sources.raw import (
 )
 from aeroledger.sources.sinks import (
     RejectBudgetExceeded,
-    append_table,
     freeze,
     is_folder,
     new_run_dir,
@@ -22,7 +21,6 @@ from aeroledger.sources.sinks import (
 __all__ = [
     "RAW_SCHEMAS",
     "RejectBudgetExceeded",
-    "append_table",
     "freeze",
     "is_folder",
     "new_run_dir",

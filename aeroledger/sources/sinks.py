@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that `freeze` made inside the current `temporary_tables` block.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 class RejectBudgetExceeded(RuntimeError):
     """More input rows were rejected than the load allows."""
@@ -51,31 +57,65 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
     disturb it.
     """
     path = new_run_dir(df.sparkSession, label)
+    if _TEMPORARY.get() is not None:
+        _TEMPORARY.get().append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes what `freeze` writes inside the block when the block ends, so that repeated loads leave no copies."""
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            delete_folder(spark, path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the path for it."""
+    held = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return held.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), held
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the same run made."""
+    fs, held = hadoop_path(spark, path)
+    fs.delete(held, True)
+
+
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Move a finished folder to where there is none yet; nothing happens when it has been moved before."""
+    fs, held = hadoop_path(spark, path)
+    _, goal = hadoop_path(spark, target)
+    if fs.exists(held):
+        fs.mkdirs(goal.getParent())
+        if not fs.rename(held, goal):
+            raise OSError(f"could not move {path} to {target}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when `path` is a folder (a table of part files) rather than a single file."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    fs, held = hadoop_path(spark, path)
+    return fs.exists(held) and fs.getFileStatus(held).isDirectory()
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, by_partition: bool = False) -> bool:
     """True when `path` holds a committed Parquet table.
 
     A whole write leaves a success marker, a partition overwrite moves finished
-    partition folders in; what a stopped write leaves has neither.
+    partition folders in; what a stopped write leaves has neither. With
+    `by_partition`, only a table with partition folders counts.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, held = hadoop_path(spark, path)
+    if not fs.exists(held):
         return False
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return "_SUCCESS" in names or any("=" in name and name[0] not in "_." for name in names)
+    names = [status.getPath().getName() for status in fs.listStatus(held)]
+    return "_SUCCESS" in names and not by_partition or any("=" in name and name[0] not in "_." for name in names)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -86,14 +126,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append `df` to the table at `path`."""
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Rewrite only the partitions present in `df`; other partitions stay as they are."""
     (

@@ -11,12 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeroledger.operators import cleanse, cube, facts, quality, turnaround
-from aeroledger.operators.incremental import (
-    SNAPSHOT_COLUMNS,
-    WarehousePaths,
-    build_snapshot_table,
-    load_flights_incremental,
-)
+from aeroledger.operators.incremental import WarehousePaths, load_flights_incremental
+from aeroledger.plans.loads import SNAPSHOT_COLUMNS
 from aeroledger.plans.warehouse import Warehouse
 from aeroledger.streaming.flight_stream import start_flight_fact_stream
 
@@ -63,7 +59,7 @@ def test_snapshot_refresh_chain_equals_full_snapshot(spark, wh, dims):
     for cut in [dt.datetime(2015, 3, 31), CUTOFF, dt.datetime(2015, 10, 1), None]:
         batch = raw if cut is None else raw.filter(F.col("updated_date") <= F.lit(cut))
         load_flights_incremental(spark, paths, batch, dims, target="fact_aircraft_daily")
-    full = build_snapshot_table(facts.aircraft_daily_rollup(cleanse.load_flights(raw)), dims)
+    full = facts.build_fact_aircraft_daily(facts.aircraft_daily_rollup(cleanse.load_flights(raw)), dims["aircraft"], dims["airline"])
     assert rows(spark.read.parquet(paths.fact_aircraft_daily), SNAPSHOT_COLUMNS) == rows(full, SNAPSHOT_COLUMNS)
 
 
@@ -149,19 +145,6 @@ def test_approximate_profile_is_close(spark, wh):
             assert abs(approx[c] - n) <= 0.05 * n, c
 
 
-def test_turnaround_snapshot_refresh_equals_one_load(spark, wh):
-    raw = wh.raw("flights")
-    before = cleanse.load_flights(raw.filter(F.col("updated_date") <= F.lit(CUTOFF)))
-    after = cleanse.load_flights(raw)
-    batch = cleanse.load_flights(raw.filter(F.col("updated_date") > F.lit(CUTOFF)))
-    old_tails = before.join(batch.select("flight_id"), "flight_id", "left_semi").select("tail_number")
-    touched = batch.select("tail_number").unionByName(old_tails)
-    existing = turnaround.accumulate_turnarounds(before)
-    refreshed = turnaround.refresh_turnaround_snapshot(existing, after, touched)
-    cols = refreshed.columns
-    assert rows(refreshed, cols) == rows(turnaround.accumulate_turnarounds(after), cols)
-
-
 def test_full_load_is_restartable(spark, data_root):
     from aeroledger.plans.loads import warehouse_full_load
 
@@ -212,7 +195,7 @@ def test_facts_of_one_warehouse_load_in_any_order(spark, wh, dims):
     for batch, target in [(early, "fact_flight"), (raw, "fact_aircraft_daily"), (raw, "fact_flight"), (raw, "fact_aircraft_daily")]:
         load_flights_incremental(spark, paths, batch, dims, target=target)
     assert rows(spark.read.parquet(paths.fact_flight), FACT_COLS) == rows(wh.fact_flight, FACT_COLS)
-    full = build_snapshot_table(facts.aircraft_daily_rollup(wh.typed_flights), dims)
+    full = wh.fact_aircraft_daily
     assert rows(spark.read.parquet(paths.fact_aircraft_daily), SNAPSHOT_COLUMNS) == rows(full, SNAPSHOT_COLUMNS)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.functions.columns import parse_number
 from aeroledger.operators.dimensions import assign_surrogate_keys
-from aeroledger.operators.incremental import upsert_partitions
+from aeroledger.operators.refresh import upsert_partitions
 from aeroledger.operators.quality import check_scd2, profile_columns_approx
 from aeroledger.operators.reports import asset_health_correlation
 
@@ -58,5 +58,5 @@ def test_row_that_leaves_a_month_empty_is_not_doubled(spark, tmp_path):
     schema = "id int, month_key int"
     spark.createDataFrame([(1, 201501), (2, 201502), (3, 201503)], schema).write.partitionBy("month_key").parquet(path)
     moved = spark.createDataFrame([(1, 201502)], schema)
-    upsert_partitions(spark, path, moved, "id", moved.select("id"), [201501, 201502])
+    upsert_partitions(spark, path, moved, moved.select("id"), [201501, 201502])
     assert sorted(map(tuple, spark.read.parquet(path).select("id", "month_key").collect())) == [(1, 201502), (2, 201502), (3, 201503)]
