@@ -1,8 +1,9 @@
 """Cube-style queries over the star schema: measure groups, hierarchy rollups, cubes, drill-across.
 
 Each query joins only the dimension roles it names (broadcast, bounded
-dimensions), aggregates with partial/final aggregation, and uses Spark's
-`rollup`, `cube` and grouping sets for subtotals.
+dimensions). Subtotals start from totals by key: the fact is aggregated once by
+the keys that a query needs, and only these few rows are joined to names and
+multiplied by Spark's `rollup`, `cube` and grouping sets.
 """
 
 from __future__ import annotations
@@ -79,32 +80,37 @@ def ensure_total_row(rolled: DataFrame, group_cols: Sequence[str], total_flag: s
     )
 
 
+def added_up(totals: DataFrame, measures: Sequence[str]) -> list[Column]:
+    """Sums of the additive columns `measures`, each in its own type."""
+    return [F.sum(m).cast(totals.schema[m].dataType).alias(m) for m in measures]
+
+
 def rollup_hierarchy(
-    star: DataFrame, levels: Sequence[str], measures: list[Column], level_col: str = "grouping_level"
+    totals: DataFrame, levels: Sequence[str], measures: Sequence[str], level_col: str = "grouping_level"
 ) -> DataFrame:
     """Rollup over hierarchy `levels` (coarse to fine): one row per member of each level and a total.
 
-    `level_col` counts the rolled-up levels (0 = finest). Measures must be additive.
+    `level_col` counts the rolled-up levels (0 = finest). `measures` are additive
+    columns of `totals`, which holds one row per key rather than per flight.
     """
     rolled_up = sum(F.grouping(c) for c in levels)
-    body = star.rollup(*levels).agg(*measures, rolled_up.cast("int").alias(level_col))
+    body = totals.rollup(*levels).agg(*added_up(totals, measures), rolled_up.cast("int").alias(level_col))
     return ensure_total_row(body, levels, level_col, len(levels))
 
 
-
-def cube_attributes(star: DataFrame, attrs: Sequence[str], measures: list[Column]) -> DataFrame:
+def cube_attributes(totals: DataFrame, attrs: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Every subtotal combination of `attrs` (Spark's grouping_id bits: first attribute highest)."""
-    body = star.cube(*attrs).agg(*measures, F.grouping_id().cast("int").alias("grouping_id"))
+    body = totals.cube(*attrs).agg(*added_up(totals, measures), F.grouping_id().cast("int").alias("grouping_id"))
     return ensure_total_row(body, attrs, "grouping_id", (1 << len(attrs)) - 1)
 
 
 def summarise_grouping_sets(
-    star: DataFrame, attrs: Sequence[str], sets: Sequence[Sequence[str]], measures: list[Column]
+    totals: DataFrame, attrs: Sequence[str], sets: Sequence[Sequence[str]], measures: Sequence[str]
 ) -> DataFrame:
     """Summaries for chosen grouping sets of `attrs`; the empty set gives the grand total."""
     cols = [F.col(a) for a in attrs]
-    body = star.groupingSets([[F.col(a) for a in g] for g in sets], *cols).agg(
-        *measures, F.grouping_id().cast("int").alias("grouping_id")
+    body = totals.groupingSets([[F.col(a) for a in g] for g in sets], *cols).agg(
+        *added_up(totals, measures), F.grouping_id().cast("int").alias("grouping_id")
     )
     if any(len(g) == 0 for g in sets):
         return ensure_total_row(body, attrs, "grouping_id", (1 << len(attrs)) - 1)
@@ -194,76 +200,69 @@ def route_delays(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+DELAY_LOSS = ["flights", "arr_delay_mins", "loss_usd"]
+
+
+def _minutes(c: str) -> Column:
+    return F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).cast("bigint").alias(c)
+
+
 def _flight_delay_loss() -> list[Column]:
-    return [
-        _count("flights"),
-        F.coalesce(F.sum(F.col("arr_delay_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("arr_delay_mins"),
-        _sum_money("estimated_financial_loss_usd", "loss_usd"),
-    ]
+    return [_count("flights"), _minutes("arr_delay_mins"), _sum_money("estimated_financial_loss_usd", "loss_usd")]
 
 
 def rollup_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Year > quarter > month > date with every subtotal and a grand total (even when empty)."""
-    star = calendar(fact, dim_date)
+    totals = calendar(fact.groupBy("date_key").agg(*_flight_delay_loss()), dim_date)
     levels = ["calendar_year", "calendar_quarter", "month_number", "full_date"]
-    out = rollup_hierarchy(star, levels, _flight_delay_loss(), "grouping_level")
-    return out.select("grouping_level", *levels, "flights", "arr_delay_mins", "loss_usd")
+    return rollup_hierarchy(totals, levels, DELAY_LOSS).select("grouping_level", *levels, *DELAY_LOSS)
 
 
 def rollup_time_of_day(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Period > hour > minute of scheduled departure, with subtotals and a grand total."""
-    star = with_role(
-        fact, dim_time, "dep_time_key", "time_key",
+    totals = with_role(
+        fact.groupBy("dep_time_key").agg(_count("flights"), _minutes("dep_delay_mins"), _count_if(F.col("is_delayed"), "delayed")),
+        dim_time, "dep_time_key", "time_key",
         {"time_period": "time_period", "hour_number": "hour_number", "minute_number": "minute_number"},
     )
-    levels = ["time_period", "hour_number", "minute_number"]
-    measures = [
-        _count("flights"),
-        F.coalesce(F.sum(F.col("dep_delay_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("dep_delay_mins"),
-        _count_if(F.col("is_delayed"), "delayed"),
-    ]
-    out = rollup_hierarchy(star, levels, measures, "grouping_level")
-    return out.select("grouping_level", *levels, "flights", "dep_delay_mins", "delayed")
+    levels, measures = ["time_period", "hour_number", "minute_number"], ["flights", "dep_delay_mins", "delayed"]
+    return rollup_hierarchy(totals, levels, measures).select("grouping_level", *levels, *measures)
 
 
 def rollup_geography(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Origin state > city (within its state) > airport, with subtotals and a grand total."""
-    star = with_role(
-        fact, dim_airport, "origin_airport_key", "airport_key",
+    totals = with_role(
+        fact.groupBy("origin_airport_key").agg(*_flight_delay_loss()), dim_airport, "origin_airport_key", "airport_key",
         {"state": "state", "city": "city", "bk_airport_code": "bk_airport_code"},
     )
     levels = ["state", "city", "bk_airport_code"]
-    out = rollup_hierarchy(star, levels, _flight_delay_loss(), "grouping_level")
-    return out.select("grouping_level", *levels, "flights", "arr_delay_mins", "loss_usd")
+    return rollup_hierarchy(totals, levels, DELAY_LOSS).select("grouping_level", *levels, *DELAY_LOSS)
+
+
+def with_aircraft(totals: DataFrame, dim_aircraft: DataFrame, *columns: str) -> DataFrame:
+    """Join columns of the aircraft version; the dimension grows, so Spark chooses how."""
+    d = dim_aircraft.select(F.col("aircraft_key").alias("_ak"), *columns)
+    return totals.join(d, F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak")
 
 
 def rollup_fleet(fact: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
     """Manufacturer > engine type > aircraft version, with subtotals and a grand total."""
-    d = dim_aircraft.select(
-        F.col("aircraft_key").alias("_ak"), "manufacturer", "engine_type"
-    )
-    star = fact.join(d, F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak")
-    levels = ["manufacturer", "engine_type", "aircraft_key"]
-    measures = [
-        _count("flights"),
-        F.coalesce(F.sum(F.col("arr_delay_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("arr_delay_mins"),
-        F.coalesce(F.sum(F.col("air_time_mins").cast("bigint")), F.lit(0)).cast("bigint").alias("air_time_mins"),
-    ]
-    out = rollup_hierarchy(star, levels, measures, "grouping_level")
-    return out.select("grouping_level", *levels, "flights", "arr_delay_mins", "air_time_mins")
+    totals = fact.groupBy("aircraft_key").agg(_count("flights"), _minutes("arr_delay_mins"), _minutes("air_time_mins"))
+    levels, measures = ["manufacturer", "engine_type", "aircraft_key"], ["flights", "arr_delay_mins", "air_time_mins"]
+    totals = with_aircraft(totals, dim_aircraft, "manufacturer", "engine_type")
+    return rollup_hierarchy(totals, levels, measures).select("grouping_level", *levels, *measures)
 
 
 def cube_airline_quarter_engine(
     fact: DataFrame, dim_airline: DataFrame, dim_date: DataFrame, dim_aircraft: DataFrame
 ) -> DataFrame:
     """All eight subtotal combinations of carrier name, quarter and engine type."""
-    star = carrier(fact, dim_airline)
-    star = with_role(star, dim_date, "date_key", "date_key", {"calendar_quarter": "calendar_quarter"})
-    d = dim_aircraft.select(F.col("aircraft_key").alias("_ak"), "engine_type")
-    star = star.join(d, F.col("aircraft_key") == F.col("_ak"), "left").drop("_ak")
-    attrs = ["airline_name", "calendar_quarter", "engine_type"]
-    measures = [_count("flights"), _sum_money("estimated_financial_loss_usd", "loss_usd")]
-    return cube_attributes(star, attrs, measures).select("grouping_id", *attrs, "flights", "loss_usd")
+    dated = with_role(fact, dim_date, "date_key", "date_key", {"calendar_quarter": "calendar_quarter"})
+    totals = dated.groupBy("airline_key", "calendar_quarter", "aircraft_key").agg(
+        _count("flights"), _sum_money("estimated_financial_loss_usd", "loss_usd"))
+    totals = with_aircraft(carrier(totals, dim_airline), dim_aircraft, "engine_type")
+    attrs, measures = ["airline_name", "calendar_quarter", "engine_type"], ["flights", "loss_usd"]
+    return cube_attributes(totals, attrs, measures).select("grouping_id", *attrs, *measures)
 
 
 def drill_across(
@@ -293,16 +292,20 @@ def drill_across(
     )
 
 
+def monthly_flight_totals(fact: DataFrame) -> DataFrame:
+    """Flights, delay and loss per carrier, origin airport and month: the level that stored summaries are derived from."""
+    month = (F.col("date_key") / 100).cast("int").alias("month_key")
+    return fact.groupBy("airline_key", "origin_airport_key", month).agg(*_flight_delay_loss())
+
+
 def flight_grouping_sets(
-    fact: DataFrame, dim_airline: DataFrame, dim_airport: DataFrame, dim_date: DataFrame
+    totals: DataFrame, dim_airline: DataFrame, dim_airport: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    """Flight summaries for the grouping sets (carrier), (origin state), (month), (carrier, month), ()."""
-    star = with_role(fact, dim_airline, "airline_key", "airline_key", {"bk_airline_code": "bk_airline_code"})
+    """Flight summaries for the grouping sets (carrier), (origin state), (month), (carrier, month), (), from monthly totals."""
+    months = dim_date.select((F.col("date_key") / 100).cast("int").alias("month_key"), "month_number").distinct()
+    star = with_role(totals, dim_airline, "airline_key", "airline_key", {"bk_airline_code": "bk_airline_code"})
     star = with_role(star, dim_airport, "origin_airport_key", "airport_key", {"state": "origin_state"})
-    star = with_role(star, dim_date, "date_key", "date_key", {"month_number": "month_number"})
+    star = with_role(star, months, "month_key", "month_key", {"month_number": "month_number"})
     attrs = ["bk_airline_code", "origin_state", "month_number"]
     sets = [["bk_airline_code"], ["origin_state"], ["month_number"], ["bk_airline_code", "month_number"], []]
-    return summarise_grouping_sets(star, attrs, sets, _flight_delay_loss()).select(
-        "grouping_id", "bk_airline_code", "origin_state", "month_number", "flights", "arr_delay_mins", "loss_usd"
-    )
-
+    return summarise_grouping_sets(star, attrs, sets, DELAY_LOSS).select("grouping_id", *attrs, *DELAY_LOSS)

@@ -158,11 +158,6 @@ def unknown_aircraft(spark: SparkSession) -> DataFrame:
     )
 
 
-def with_unknown_member(dim: DataFrame, key: str, unknown: DataFrame) -> DataFrame:
-    """The dimension with exactly one unknown member (key -1): any existing ones are replaced."""
-    return dim.filter(F.col(key) != UNKNOWN_KEY).unionByName(unknown.select(*dim.columns))
-
-
 def highest_key(dim: DataFrame, key: str) -> int:
     """Highest surrogate key of a dimension, 0 when it has no positive key (a single scalar)."""
     row = dim.agg(F.max(F.when(F.col(key) > 0, F.col(key))).alias("m")).first()
@@ -211,14 +206,16 @@ def scd1_merge(
     attrs: Sequence[str],
     unknown: DataFrame,
     compare: Sequence[str] | None = None,
+    stamps: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Type 1 merge: a present business key overwrites all `attrs` (nulls too); new keys are inserted.
 
-    `source` holds one row per business key. With `compare`, a member is
-    overwritten only when one of those columns differs null-safely (a change
-    confined to other columns is ignored). Nothing is deleted; the unknown
-    member is kept exactly once.
+    `source` holds one row per business key. With `compare`, a stored member is
+    touched only when one of those columns differs null-safely: then these are
+    overwritten and the columns of `stamps` get their values, while its other
+    attributes stay. Nothing is deleted; the unknown member is kept exactly once.
     """
+    stamps = stamps or {}
     known = dim.filter(F.col(key) != UNKNOWN_KEY)
     src = source.select(F.col(bk), *[F.col(a).alias(f"_src_{a}") for a in attrs], F.lit(True).alias("_hit"))
     if compare:
@@ -226,8 +223,9 @@ def scd1_merge(
             "_hit",
             reduce(lambda a, b: a | b, [~F.col(f"_src_{c}").eqNullSafe(F.col(f"_dim_{c}")) for c in compare]),
         ).drop(*[f"_dim_{c}" for c in compare])
+    value = lambda a: stamps[a] if a in stamps else F.col(f"_src_{a}") if a in (compare or attrs) else F.col(a)
     merged = known.join(src, bk, "left").select(
-        key, bk, *[F.when(F.col("_hit"), F.col(f"_src_{a}")).otherwise(F.col(a)).alias(a) for a in attrs]
+        key, bk, *[F.when(F.col("_hit"), value(a)).otherwise(F.col(a)).alias(a) for a in attrs]
     )
     fresh = source.join(known.select(bk), bk, "left_anti").select(bk, *attrs)
     numbered = assign_surrogate_keys(fresh, [bk], key, highest_key(dim, key))
@@ -475,6 +473,31 @@ def resolve_inferred_aircraft(dim: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+PLACEHOLDER_DATES = ["inferred_on", "resolved_on"]
+
+
+def merge_issue_over_placeholders(dim: DataFrame, source: DataFrame, issue: dt.date, as_of_year: int = 2015) -> DataFrame:
+    """Type 2 merge of a registry issue into a dimension with placeholders, which it fills in place without a new version.
+
+    `inferred_on` and `resolved_on` tell when a member became a placeholder and
+    when the registry listed it; both stay with the member's key.
+    """
+    flagged = dim.withColumn("is_inferred", F.col("inferred_on").isNotNull() & F.col("resolved_on").isNull())
+    filled = resolve_inferred_aircraft(flagged, source).withColumn("resolved_on", F.lit(issue))
+    dates = freeze(dim.select("aircraft_key", "inferred_on", F.col("resolved_on").alias("_resolved")).filter("inferred_on is not null").join(
+        filled.select("aircraft_key", "resolved_on"), "aircraft_key", "left").select(
+        "aircraft_key", "inferred_on", F.coalesce("_resolved", "resolved_on").alias("resolved_on")), "placeholders")
+    current = dim.join(filled.select("aircraft_key"), "aircraft_key", "left_anti").select(*AIRCRAFT_COLUMNS)
+    merged = scd2_merge(freeze(current.unionByName(filled.select(*AIRCRAFT_COLUMNS)), "filled"), source, issue, as_of_year=as_of_year)
+    return merged.join(dates, "aircraft_key", "left")
+
+
+def add_placeholders(dim: DataFrame, flights: DataFrame, on: dt.date) -> DataFrame:
+    """The dimension with a placeholder, dated `on`, for every flying tail that it lacks."""
+    missing = infer_missing_aircraft(dim, flights).select(*AIRCRAFT_COLUMNS, F.lit(on).alias("inferred_on"), F.lit(None).cast("date").alias("resolved_on"))
+    return dim.unionByName(missing)
+
+
 # Order in which change labels list the differing columns.
 CHANGE_COLUMNS = ["model_name", "engine_type", "airline_owner", "manufacturer", "year_manufactured"]
 

@@ -97,6 +97,24 @@ def build_fact_flight(looked_up: DataFrame, keep_updated: bool = False) -> DataF
     return looked_up.filter(ok).select(*cols)
 
 
+def declared_rows(looked_up: DataFrame) -> DataFrame:
+    """Flights in the shape of the declared fact table: missing keys take the table's default, the unknown member."""
+    keys = ["date_key", "insert_audit_key", *[c for _, c in LOOKUP_ROLES]]
+    rows = looked_up.withColumn("insert_audit_key", F.lit(None).cast("int"))
+    return rows.select(*FACT_FLIGHT_COLUMNS, "insert_audit_key").fillna(UNKNOWN_KEY, keys)
+
+
+def fact_constraints(dim_date: DataFrame) -> dict[str, Column | tuple[DataFrame, str]]:
+    """What the declared flight fact demands of its columns: a condition, or a dimension that must hold the key."""
+    small = {c: F.col(c).between(-32768, 32767) for c in FACT_FLIGHT_COLUMNS if c.endswith("_mins")}
+    return {
+        "date_key": (dim_date, "date_key"),
+        "bk_flight_id": F.col("bk_flight_id").isNotNull() & (F.char_length("bk_flight_id") <= 30),
+        **small,
+        "cancellation_code": F.col("cancellation_code").isNull() | (F.char_length("cancellation_code") <= 1),
+    }
+
+
 def flight_lookup_misses(looked_up: DataFrame) -> DataFrame:
     """Flights with at least one failed lookup and the failed roles, in role order."""
     missed = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(role)) for role, c in LOOKUP_ROLES])

@@ -59,8 +59,12 @@ class WarehousePaths:
     def open_turnarounds(self) -> str:
         return f"{self.root}/dw/open_turnarounds"
 
+    @property
+    def flight_profile(self) -> str:
+        return f"{self.root}/dw/flight_profile"
+
     def by_month(self, target: str) -> str:
-        """Summary of a fact with one row for each aircraft and month."""
+        """Summary of a fact by month."""
         return f"{self.root}/dw/{target}_by_month"
 
     @property
@@ -279,6 +283,18 @@ def apply_flight_batch(
         return catch_up(spark, paths, dims)
 
 
+def take_in_flights(spark: SparkSession, paths: WarehousePaths, raw_flights: DataFrame) -> dt.datetime:
+    """Take the flight versions after the stored mark into the typed table; returns the new mark."""
+    finish_stopped_runs(spark, paths)
+    taken_in = read_watermark(spark, paths.watermark, "flights")
+    batch_raw = extract_incremental(raw_flights, taken_in)
+    new_mark = check_batch(batch_raw, taken_in)
+    if new_mark > taken_in:
+        record_changes(spark, paths, batch_raw)
+        write_watermark(spark, paths.watermark, "flights", new_mark, new_mark)
+    return new_mark
+
+
 def load_flights_incremental(
     spark: SparkSession,
     paths: WarehousePaths,
@@ -296,13 +312,7 @@ def load_flights_incremental(
     fact rows with its key.
     """
     with temporary_tables(spark):
-        finish_stopped_runs(spark, paths)
-        taken_in = read_watermark(spark, paths.watermark, "flights")
-        batch_raw = extract_incremental(raw_flights, taken_in)
-        new_mark = check_batch(batch_raw, taken_in)
-        if new_mark > taken_in:
-            record_changes(spark, paths, batch_raw)
-            write_watermark(spark, paths.watermark, "flights", new_mark, new_mark)
+        new_mark = take_in_flights(spark, paths, raw_flights)
         return BatchResult(new_mark, *catch_up(spark, paths, dims, target, new_mark, audit, whole))
 
 

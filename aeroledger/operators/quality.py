@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroledger.operators.dimensions import UNKNOWN_KEY
-from aeroledger.sources.sinks import freeze
+from aeroledger.sources.sinks import freeze, replace_table, table_exists
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -136,45 +136,66 @@ def profile_columns(df: DataFrame, type_names: dict[str, str]) -> DataFrame:
     )
 
 
-# Cardinality up to which approximate distinct counts are replaced by exact ones.
-EXACT_DISTINCT_UP_TO = 100
+# Sketches of 2^14 registers miss by less than 1% on average and are exact for few values.
+SKETCH_BITS = 14
 
 
-def profile_columns_approx(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """Profile at scale: HyperLogLog++ distinct estimates per column, exact row and missing counts.
+def sketch_columns(df: DataFrame, columns: list[str], *by: str) -> DataFrame:
+    """Rows, non-null values and a sketch of the distinct values of every column, for each group `by`.
 
-    Values are unpivoted to (column, value) and aggregated per column, so each
-    column keeps one sketch per task. Columns whose estimate is small are then
-    counted exactly in a second grouped pass over just those columns.
+    One aggregate over the table as it is. The rows can be stored and merged
+    later, so that new data costs one scan of the new data.
     """
-    cells = unpivot_values(df, columns)
-    est = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("missing_count"),
-    )
-    est = freeze(est, "profile")
-    small = [r[0] for r in est.filter(F.col("approx_distinct") <= 2 * EXACT_DISTINCT_UP_TO).select("column_name").collect()]
-    if small:
-        exact = (
-            unpivot_values(df, small)
-            .filter(F.col("value").isNotNull())
-            .distinct()
-            .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
-        )
-        est = est.join(exact, "column_name", "left").withColumn(
-            "approx_distinct",
-            F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
-                F.col("approx_distinct")).cast("bigint"),
-        ).drop("_exact")
-    none = F.lit(0).cast("bigint")
-    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")  # an empty table still has columns
-    est = listed.join(est, "column_name", "left").withColumns(
-        {c: F.coalesce(c, none) for c in ("rows", "approx_distinct", "missing_count")})
-    return est.select(
-        "column_name", "rows", "approx_distinct", "missing_count",
-        _missing_pct(F.col("missing_count"), F.col("rows")).alias("missing_pct"),
+    cells = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(c).alias("present"),
+                      F.hll_sketch_agg(_value_key(df, c), SKETCH_BITS).alias("sketch")) for c in columns]
+    return df.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
+
+
+def profile_from_sketches(sketches: DataFrame, columns: list[str]) -> DataFrame:
+    """Profile of each column from stored sketches: estimated distinct values, exact row and missing counts."""
+    merged = sketches.groupBy("column_name").agg(
+        F.sum("rows").alias("rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        F.sum(F.col("rows") - F.col("present")).alias("missing_count"),
     )
+    listed = sketches.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")  # an empty table still has columns
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows", "approx_distinct", "missing_count")}
+    return listed.join(merged, "column_name", "left").withColumns(counts).select(
+        "column_name", *counts, _missing_pct(F.col("missing_count"), F.col("rows")).alias("missing_pct"))
+
+
+def profile_columns_approx(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Profile at scale: estimated distinct values per column, exact row and missing counts."""
+    return profile_from_sketches(sketch_columns(df, columns), columns)
+
+
+def append_checked(
+    rows: DataFrame, constraints: dict[str, Column | tuple[DataFrame, str]], path: str, quarantine: str, key: str
+) -> DataFrame:
+    """Append the rows that keep every constraint to the table at `path`, and put the others into `quarantine`.
+
+    A constraint is a condition on a column, or a bounded dimension with the key
+    that must hold its value. All rows are checked before anything is appended.
+    They are returned with `violated`, the offending columns in table order.
+    Rows whose `key` the table already has are not appended again, so an append
+    that was stopped can be repeated.
+    """
+    spark, offending = rows.sparkSession, []
+    checked = rows
+    for column, rule in constraints.items():
+        if isinstance(rule, tuple):
+            dim, dim_key = rule
+            known = F.broadcast(dim.select(F.col(dim_key).alias("_known")).distinct())
+            checked = checked.join(known, F.col(column) == F.col("_known"), "left").withColumn(f"_holds_{column}", F.col("_known").isNotNull()).drop("_known")
+            rule = F.col(f"_holds_{column}")
+        offending.append((rows.columns.index(column), F.when(~F.coalesce(rule, F.lit(False)), F.lit(column))))
+    listed = F.concat_ws(",", *[c for _, c in sorted(offending, key=lambda x: x[0])])
+    checked = freeze(checked.select(*rows.columns, F.nullif(listed, F.lit("")).alias("violated")), "checked")
+    valid = checked.filter("violated is null").drop("violated")
+    if table_exists(spark, path):
+        valid = valid.join(spark.read.parquet(path).select(key), key, "left_anti")
+    valid.write.mode("append").parquet(path)
+    replace_table(checked.filter("violated is not null"), quarantine)
+    return checked
 
 
 def check_constraints(

@@ -23,6 +23,8 @@ from aeroledger.operators.lookups import bounded, lookup_active, lookup_key
 
 PLANNED_TURNAROUND_MINS = 45
 BOTTLENECK_TOLERANCE_MINS = 30
+# Arrivals of one tail at one airport and day beyond which their pairs are worked out in slices.
+SLICE_ROWS = 1000
 
 
 def _legs(flights: DataFrame) -> DataFrame:
@@ -51,6 +53,11 @@ def turnaround_pairs(flights: DataFrame, include_cancelled: bool = False) -> Dat
     a later HHmm, or on the next date. Cancelled legs take part only when
     `include_cancelled`. Times are the leg's date plus HHmm (2400 is the next
     day's 00:00); an arrival keeps the inbound's date even after midnight.
+
+    A placeholder tail that many aircraft share can have very many legs at a
+    hub. Its arrivals are counted first and dealt into slices, and only for
+    such keys the departures are copied to every slice, so that no task has to
+    pair them all.
     """
     legs = _legs(flights).filter(F.col("tail_number").isNotNull() & F.col("leg_date").isNotNull())
     if not include_cancelled:
@@ -80,10 +87,18 @@ def turnaround_pairs(flights: DataFrame, include_cancelled: bool = False) -> Dat
         F.col("departure_time").alias("out_hhmm"),
         F.col("leg_date").alias("out_date"),
     )
+    place = ["tail_number", "turnaround_airport", "join_date"]
+    crowded = inbound.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("slices")).filter("slices > 1")
+    inbound = inbound.join(crowded, place, "left").withColumn(
+        "slice", F.pmod(F.xxhash64("inbound_flight_id"), F.coalesce("slices", F.lit(1))).cast("int")).drop("slices")
+    crowded = crowded.toDF("out_tail", "out_airport", "out_date", "slices")
+    outbound = outbound.join(crowded, crowded.columns[:3], "left").withColumn(
+        "out_slice", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))).drop("slices")
     cond = (
         (F.col("tail_number") == F.col("out_tail"))
         & (F.col("turnaround_airport") == F.col("out_airport"))
         & (F.col("join_date") == F.col("out_date"))
+        & (F.col("slice") == F.col("out_slice"))
         & (
             ((F.col("out_date") == F.col("in_date")) & (F.col("out_hhmm") > F.col("in_hhmm")))
             | (F.col("out_date") == F.date_add(F.col("in_date"), 1))

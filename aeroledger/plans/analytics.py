@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from aeroledger.operators import cleanse, cube, delay_forecast, planning, quality, reports, turnaround
+from aeroledger.operators import (
+    airport_ids, cleanse, cube, delay_forecast, deliveries, facts, ground_time, planning, quality, reports, turnaround,
+)
 from aeroledger.operators.cleanse import FLIGHT_TYPES
+from aeroledger.operators.incremental import WarehousePaths
 from aeroledger.plans.warehouse import FIRST_ISSUE, SECOND_ISSUE, Warehouse, issue_dates
+from aeroledger.sources.journal import finish_publishing, publish
 
 
 # Staging timestamp stamped on staged copies made by the checks.
@@ -82,13 +86,23 @@ def drill_across_airline_month(spark: SparkSession, source_dir: str) -> DataFram
     return cube.drill_across(wh.fact_flight, wh.fact_aircraft_daily, wh.fact_turnaround, wh.dim_airline, wh.dim_date)
 
 
-def materialize_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flight summaries for fixed grouping sets, stored partitioned by grouping id (replaced each run)."""
+def materialize_aggregates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Flight summaries for fixed grouping sets, stored partitioned by grouping id (replaced each run).
+
+    With the `root` of a standing warehouse they come from the monthly totals
+    that its incremental loads keep, so flights are not added up again.
+    """
     wh = Warehouse.shared(spark, source_dir)
-    sets = cube.flight_grouping_sets(wh.fact_flight, wh.dim_airline, wh.dim_airport, wh.dim_date)
-    return wh.write_and_read(sets, "agg_flight", ["grouping_id"]).select(
-        "grouping_id", "bk_airline_code", "origin_state", "month_number", "flights", "arr_delay_mins", "loss_usd"
-    )
+    if root:
+        totals, path = spark.read.parquet(WarehousePaths(root).by_month("fact_flight")), f"{root}/dw/agg_flight"
+        airline, airport, date = (spark.read.parquet(f"{root}/dw/dim_{name}") for name in ["airline", "airport", "date"])
+        finish_publishing(spark, path)
+        publish(cube.flight_grouping_sets(totals, airline, airport, date), path, "grouping_id")
+        stored = spark.read.parquet(path)
+    else:
+        sets = cube.flight_grouping_sets(cube.monthly_flight_totals(wh.fact_flight), wh.dim_airline, wh.dim_airport, wh.dim_date)
+        stored = wh.write_and_read(sets, "agg_flight", ["grouping_id"])
+    return stored.select("grouping_id", "bk_airline_code", "origin_state", "month_number", "flights", "arr_delay_mins", "loss_usd")
 
 
 def loss_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,3 +316,34 @@ FORECAST_FROM = dt.date(2015, 10, 1)
 def predict_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrival delay forecast at take-off for the flights of the last quarter, learned from the flights before it."""
     return delay_forecast.predict_arrival_delay(Warehouse.shared(spark, source_dir).typed_flights, FORECAST_FROM)
+
+
+def reconcile_flight_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered flight row accounted for, from the export to the flight fact."""
+    wh = Warehouse.shared(spark, source_dir)
+    return deliveries.reconcile_deliveries(wh.raw("flights"), facts.flight_lookup_misses(wh.flight_lookups))
+
+
+def restated_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late deliveries and corrections changed each carrier's monthly punctuality."""
+    return deliveries.restated_punctuality(Warehouse.shared(spark, source_dir).raw("flights"))
+
+
+def repair_airport_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights that name an airport by a numeric id, with the three-letter codes found for the ids."""
+    wh = Warehouse.shared(spark, source_dir)
+    codes = wh.write_and_read(airport_ids.airport_codes(wh.typed_flights), "airport_codes")
+    repaired = wh.write_and_read(airport_ids.with_airport_codes(wh.typed_flights, codes), "flights_with_codes")
+    named = repaired.filter(airport_ids.is_id("origin_airport") | airport_ids.is_id("destination_airport"))
+    return named.select("flight_id", "origin_airport", "destination_airport", "origin_code", "destination_code")
+
+
+def peak_ground_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest moment of every airport and day, for planning gates and ground crews."""
+    return ground_time.peak_ground_aircraft(turnaround.accumulate_turnarounds(Warehouse.shared(spark, source_dir).typed_flights))
+
+
+def trace_delay_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Knock-on delays traced back to the flight where they began."""
+    flights = Warehouse.shared(spark, source_dir).typed_flights
+    return ground_time.trace_delay_chains(flights, turnaround.turnaround_next_leg(flights))

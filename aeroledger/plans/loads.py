@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.operators import facts, turnaround
+from aeroledger.operators import dimensions, facts, turnaround
 from aeroledger.operators.cleanse import stage_flights as stage_typed_flights
 from aeroledger.operators.dimensions import AIRCRAFT_COLUMNS, AIRLINE_COLUMNS, AIRPORT_COLUMNS
-from aeroledger.operators.incremental import WarehousePaths, enforce_reject_budget, load_flights_incremental
+from aeroledger.operators.incremental import (
+    WarehousePaths, enforce_reject_budget, load_flights_incremental, take_in_flights,
+)
+from aeroledger.operators.quality import append_checked
 from aeroledger.plans.warehouse import Warehouse
 from aeroledger.functions.columns import local_timestamp
-from aeroledger.sources.sinks import freeze, is_folder, new_run_dir, replace_table, table_exists
+from aeroledger.sources.journal import finish_publishing, publish
+from aeroledger.sources.sinks import freeze, is_folder, new_run_dir, replace_table, table_exists, temporary_tables
 from aeroledger.streaming.flight_stream import start_flight_fact_stream
 
 INCREMENTAL_COLUMNS = [
@@ -259,3 +263,48 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_facts_ahead_of_registry(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """One load of a standing warehouse per registry issue, with the flights delivered before the next issue.
+
+    Flying tails that the registry does not list yet join the aircraft dimension
+    as placeholders, so no flight is lost; a later issue fills them in place and
+    the facts keep their keys. Returns every tail that was a placeholder.
+    """
+    wh = Warehouse.shared(spark, source_dir)
+    paths = WarehousePaths(root or new_run_dir(spark, "ahead-of-registry"))
+    path, raw, issues = f"{paths.root}/dw/dim_aircraft", wh.raw("flights"), wh.aircraft_issues()
+    dims = {"airport": wh.dim_airport, "airline": wh.dim_airline, "date": wh.dim_date}
+    undated = [F.lit(None).cast("date").alias(c) for c in dimensions.PLACEHOLDER_DATES]
+    finish_publishing(spark, path)
+    if not table_exists(spark, path):
+        publish(dimensions.unknown_aircraft(spark).select("*", *undated), path)
+    for issue, following in zip(issues, [*issues[1:], None]):
+        delivered = raw.filter(F.col("updated_date") < F.lit(following)) if following else raw
+        with temporary_tables(spark):
+            take_in_flights(spark, paths, delivered)
+            merged = dimensions.merge_issue_over_placeholders(spark.read.parquet(path), wh.aircraft_source(issue), issue, wh.as_of_year)
+            merged = freeze(merged, "merged-issue")
+            publish(dimensions.add_placeholders(merged, spark.read.parquet(paths.typed_flights), issue), path)
+        dims["aircraft"] = spark.read.parquet(path)
+        for target in ["fact_flight", "fact_turnaround"]:
+            load_flights_incremental(spark, paths, delivered, dims, target=target)
+    dim = spark.read.parquet(path)
+    tails = dim.select("aircraft_key", F.col("bk_tail_number").alias("tail_number"))
+    out = dim.filter("inferred_on is not null").select(F.col("bk_tail_number").alias("tail_number"), *dimensions.PLACEHOLDER_DATES)
+    for target, name in [("fact_flight", "flights"), ("fact_turnaround", "turnarounds")]:
+        rows = spark.read.parquet(getattr(paths, target)).groupBy("aircraft_key").agg(F.count(F.lit(1)).alias("n")) if issues else tails.selectExpr("aircraft_key", "0 n")
+        counts = rows.join(tails, "aircraft_key").groupBy("tail_number").agg(F.sum("n").alias(name))
+        out = out.join(counts, "tail_number", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
+    return out
+
+
+def append_flights_checked(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Appends flights to the stored flight fact as its declared table takes them; returns every flight with what became of it."""
+    wh = Warehouse.shared(spark, source_dir)
+    root = root or new_run_dir(spark, "checked")
+    rows = facts.declared_rows(facts.flight_lookups(wh.typed_flights, wh.dim_airport, wh.dim_airline, wh.dim_aircraft))
+    checked = append_checked(rows, facts.fact_constraints(wh.dim_date), f"{root}/dw/fact_flight", f"{root}/quarantine/fact_flight", "flight_id")
+    return checked.select("flight_id", F.col("violated").isNull().alias("appended"), "violated", "date_key", "origin_airport_key",
+                          "dest_airport_key", "airline_key", "aircraft_key", "insert_audit_key")

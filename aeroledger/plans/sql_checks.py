@@ -807,3 +807,125 @@ SELECT al.bk_airline_code, a.bk_airport_code, CAST(count(*) AS BIGINT) turnaroun
   count(*) FILTER (WHERE is_bottleneck) / count(*) bottleneck_share
 FROM fact_turn t JOIN dim_airport a ON a.airport_key = t.airport_key
 JOIN dim_airline al ON al.airline_key = t.airline_key GROUP BY ALL""")
+
+QUERY_SQL["append_flights_checked"] = _q("""
+WITH declared AS (
+  SELECT *, coalesce(date_key, -1) AS dk FROM looked),
+judged AS (
+  SELECT *, nullif(concat_ws(',',
+    CASE WHEN dk NOT IN (SELECT date_key FROM dim_date) THEN 'date_key' END,
+    CASE WHEN bk_flight_id IS NULL OR length(bk_flight_id) > 30 THEN 'bk_flight_id' END,
+    CASE WHEN dep_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'dep_delay_mins' END,
+    CASE WHEN arr_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'arr_delay_mins' END,
+    CASE WHEN weather_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'weather_delay_mins' END,
+    CASE WHEN carrier_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'carrier_delay_mins' END,
+    CASE WHEN nas_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'nas_delay_mins' END,
+    CASE WHEN security_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'security_delay_mins' END,
+    CASE WHEN late_aircraft_delay_mins NOT BETWEEN -32768 AND 32767 THEN 'late_aircraft_delay_mins' END,
+    CASE WHEN air_time_mins NOT BETWEEN -32768 AND 32767 THEN 'air_time_mins' END,
+    CASE WHEN length(cancellation_code) > 1 THEN 'cancellation_code' END), '') AS violated FROM declared)
+SELECT flight_id, violated IS NULL AS appended, violated, dk AS date_key, coalesce(origin_airport_key, -1) AS origin_airport_key,
+  coalesce(dest_airport_key, -1) AS dest_airport_key, coalesce(airline_key, -1) AS airline_key,
+  coalesce(aircraft_key, -1) AS aircraft_key, -1 AS insert_audit_key FROM judged""")
+
+QUERY_SQL["merge_compared_columns"] = _q("""
+WITH placed AS (
+  SELECT iata_code, extract_date, airport_name, city, state, CAST(latitude AS DECIMAL(8,4)) latitude, CAST(longitude AS DECIMAL(9,4)) longitude
+  FROM airport_issue),
+named AS (SELECT *, lag(airline_name) OVER (PARTITION BY iata_code ORDER BY extract_date) AS was,
+  row_number() OVER (PARTITION BY iata_code ORDER BY extract_date) AS n FROM airline_issue)
+SELECT 'airport' AS dimension, iata_code AS business_key, arg_min(airport_name, extract_date) AS member_name,
+  first(city ORDER BY extract_date) AS city, first(state ORDER BY extract_date) AS state,
+  last(latitude ORDER BY extract_date) AS latitude, last(longitude ORDER BY extract_date) AS longitude, -1 AS update_audit_key
+FROM placed GROUP BY iata_code
+UNION ALL SELECT 'airline', iata_code, last(airline_name ORDER BY extract_date), NULL, NULL, NULL, NULL,
+  CASE WHEN bool_or(n > 1 AND airline_name IS DISTINCT FROM was) THEN -2 ELSE -1 END FROM named GROUP BY iata_code""")
+
+QUERY_SQL["load_facts_ahead_of_registry"] = _q("""
+WITH before_second AS (
+  SELECT DISTINCT tail_number FROM (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY updated_date DESC) rn
+    FROM typed_all WHERE flight_year IS NOT NULL AND updated_date < TIMESTAMP '2015-07-01') WHERE rn = 1 AND tail_number IS NOT NULL),
+early AS (SELECT tail_number FROM before_second WHERE tail_number NOT IN (SELECT bk_tail_number FROM dim1)),
+late AS (
+  SELECT DISTINCT tail_number FROM typed_flights WHERE tail_number IS NOT NULL AND tail_number NOT IN (SELECT tail_number FROM early)
+    AND tail_number NOT IN (SELECT bk_tail_number FROM dim1) AND tail_number NOT IN (SELECT bk_tail_number FROM reg2_src)),
+placeholders AS (
+  SELECT tail_number, DATE '2015-01-01' AS inferred_on,
+    CASE WHEN tail_number IN (SELECT bk_tail_number FROM reg2_src) THEN DATE '2015-07-01' END AS resolved_on FROM early
+  UNION ALL SELECT tail_number, DATE '2015-07-01', NULL FROM late),
+flown_by AS (SELECT tail_number, count(*) n FROM looked WHERE origin_airport_key IS NOT NULL AND dest_airport_key IS NOT NULL
+  AND airline_key IS NOT NULL AND flight_date IS NOT NULL GROUP BY ALL),
+turned AS (SELECT p.tail_number, count(*) n FROM pairs_all p JOIN fact_turn t USING (inbound_flight_id, outbound_flight_id) GROUP BY ALL)
+SELECT p.*, coalesce(f.n, 0) AS flights, coalesce(t.n, 0) AS turnarounds
+FROM placeholders p LEFT JOIN flown_by f USING (tail_number) LEFT JOIN turned t USING (tail_number)""")
+
+QUERY_SQL["reconcile_flight_deliveries"] = _q("""
+WITH delivered AS (
+  SELECT *, row_number() OVER (PARTITION BY flight_id, updated_date) AS copy,
+    max(updated_date) FILTER (WHERE flight_year IS NOT NULL) OVER (PARTITION BY flight_id) AS newest FROM typed_all)
+SELECT CAST(date_trunc('month', updated_date) AS DATE) AS delivered_month,
+  CASE WHEN flight_year IS NULL THEN 'rejected' WHEN copy > 1 THEN 'repeated' WHEN updated_date < newest THEN 'superseded'
+    WHEN flight_id IN (SELECT flight_id FROM fact_flight) THEN 'loaded' ELSE 'dropped' END AS outcome,
+  count(*) AS delivered_rows, sum(coalesce(arrival_delay, 0)) AS arr_delay_mins
+FROM delivered GROUP BY ALL""")
+
+QUERY_SQL["restated_punctuality"] = _q("""
+WITH months AS (SELECT CAST(d AS TIMESTAMP) AS month_start, CAST(d + INTERVAL 1 MONTH AS TIMESTAMP) AS month_end
+  FROM range(DATE '2014-01-01', DATE '2017-01-01', INTERVAL 1 MONTH) t(d)),
+versions AS (SELECT *, NOT cancelled AND coalesce(arrival_delay, 0) < 15 AS on_time,
+  TRY_CAST(printf('%04d-%02d-%02d', flight_year, flight_month, flight_day) AS DATE) AS day FROM typed_all WHERE flight_year IS NOT NULL),
+seen_first AS (
+  SELECT * FROM (SELECT v.*, m.month_start, row_number() OVER (PARTITION BY m.month_start, flight_id ORDER BY updated_date DESC) rn
+    FROM versions v JOIN months m ON v.updated_date < m.month_end) WHERE rn = 1 AND date_trunc('month', day) = month_start),
+seen_last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY updated_date DESC) rn FROM versions) WHERE rn = 1 AND day IS NOT NULL),
+both_views AS (
+  SELECT coalesce(a.airline_code, b.airline_code) AS airline_code, coalesce(a.flight_year, b.flight_year) AS flight_year,
+    coalesce(a.flight_month, b.flight_month) AS flight_month, a.on_time AS was, b.on_time AS is_now
+  FROM (SELECT * FROM seen_first WHERE airline_code IS NOT NULL) a FULL JOIN (SELECT * FROM seen_last WHERE airline_code IS NOT NULL) b
+    ON a.flight_id = b.flight_id AND a.airline_code = b.airline_code AND a.flight_year = b.flight_year AND a.flight_month = b.flight_month)
+SELECT airline_code, flight_year, flight_month, count(was) AS first_flights, count(is_now) AS final_flights,
+  count(*) FILTER (WHERE was) / nullif(count(was), 0) AS first_on_time_rate,
+  count(*) FILTER (WHERE is_now) / nullif(count(is_now), 0) AS final_on_time_rate,
+  count(*) FILTER (WHERE was IS NULL) AS added_flights, count(*) FILTER (WHERE was <> is_now) AS changed_flights
+FROM both_views GROUP BY ALL""")
+
+QUERY_SQL["repair_airport_ids"] = _q("""
+WITH neighbours AS (
+  SELECT destination_airport AS a, lead(origin_airport) OVER (PARTITION BY tail_number ORDER BY leg_date, scheduled_departure, flight_id) AS b
+  FROM legs WHERE tail_number IS NOT NULL AND leg_date IS NOT NULL AND scheduled_departure IS NOT NULL),
+votes AS (
+  SELECT id, code, count(*) AS n FROM (SELECT a AS id, b AS code FROM neighbours UNION ALL SELECT b, a FROM neighbours)
+  WHERE regexp_full_match(id, '[0-9]+') AND regexp_full_match(code, '[A-Z]{3}') GROUP BY ALL),
+chosen AS (
+  SELECT id, min(code) AS code FROM votes v WHERE n >= 2 AND n = (SELECT max(n) FROM votes w WHERE w.id = v.id)
+  GROUP BY id HAVING count(*) = 1)
+SELECT flight_id, origin_airport, destination_airport,
+  CASE WHEN regexp_full_match(origin_airport, '[0-9]+') THEN o.code ELSE origin_airport END AS origin_code,
+  CASE WHEN regexp_full_match(destination_airport, '[0-9]+') THEN d.code ELSE destination_airport END AS destination_code
+FROM typed_flights LEFT JOIN chosen o ON o.id = origin_airport LEFT JOIN chosen d ON d.id = destination_airport
+WHERE regexp_full_match(origin_airport, '[0-9]+') OR regexp_full_match(destination_airport, '[0-9]+')""")
+
+QUERY_SQL["peak_ground_aircraft"] = _q("""
+WITH stays AS (
+  SELECT airport_code, CAST(d AS DATE) AS ground_date, greatest(actual_arrival_time, d) AS since,
+    least(actual_departure_time, d + INTERVAL 1 DAY) AS until
+  FROM (SELECT *, unnest(range(date_trunc('day', actual_arrival_time), actual_departure_time, INTERVAL 1 DAY)) AS d
+    FROM acc_turn WHERE outbound_flight_id IS NOT NULL)),
+moments AS (
+  SELECT airport_code, ground_date, since AS moment, (SELECT count(*) FROM stays b WHERE b.airport_code = a.airport_code
+    AND b.ground_date = a.ground_date AND b.since <= a.since AND b.until > a.since) AS standing,
+    date_diff('minute', since, until) AS mins FROM stays a)
+SELECT airport_code, ground_date, CAST(max(standing) AS INTEGER) AS peak_aircraft, arg_min(moment, (-standing, moment)) AS peak_from,
+  CAST(sum(mins) AS BIGINT) AS ground_mins FROM moments GROUP BY ALL""")
+
+QUERY_SQL["trace_delay_chains"] = _q("""
+WITH handing AS (
+  SELECT a.inbound_flight_id AS i, a.outbound_flight_id AS o, f.late_aircraft_delay AS mins FROM acc_turn a
+  JOIN typed_flights e ON e.flight_id = a.inbound_flight_id AND e.arrival_delay >= 15
+  JOIN typed_flights f ON f.flight_id = a.outbound_flight_id AND f.arrival_delay >= 15 AND f.late_aircraft_delay > 0),
+walk AS (
+  SELECT i AS root, o AS at, 2 AS flights, mins FROM handing WHERE i NOT IN (SELECT o FROM handing)
+  UNION ALL SELECT w.root, h.o, w.flights + 1, w.mins + h.mins FROM walk w JOIN handing h ON h.i = w.at)
+SELECT w.root AS root_flight_id, w.at AS last_flight_id, r.airline_code, r.origin_airport, r.arrival_delay AS root_delay_mins,
+  w.flights AS chain_flights, w.mins AS knock_on_mins, CAST(w.mins * 75 AS DECIMAL(14,2)) AS knock_on_loss_usd
+FROM walk w JOIN typed_flights r ON r.flight_id = w.root WHERE w.at NOT IN (SELECT i FROM handing)""").replace("WITH ", "WITH RECURSIVE ", 1)

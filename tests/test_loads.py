@@ -175,7 +175,7 @@ def test_every_subtotal_query_has_one_total_row_when_empty(spark, wh):
         "fleet": (cube.rollup_fleet(empty, wh.dim_aircraft), "grouping_level", 3),
         "cube": (cube.cube_airline_quarter_engine(empty, wh.dim_airline, wh.dim_date, wh.dim_aircraft),
                  "grouping_id", 7),
-        "sets": (cube.flight_grouping_sets(empty, wh.dim_airline, wh.dim_airport, wh.dim_date), "grouping_id", 7),
+        "sets": (cube.flight_grouping_sets(cube.monthly_flight_totals(empty), wh.dim_airline, wh.dim_airport, wh.dim_date), "grouping_id", 7),
     }
     for name, (df, col, top) in outs.items():
         got = df.collect()
