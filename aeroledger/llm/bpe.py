@@ -7,7 +7,8 @@ of ranks beside its parts: a scan finds the smallest rank, the border between
 its two parts is deleted, and the ranks to both sides are looked up again. The
 new words of a batch take these steps together, one word a row. Words longer
 than `SHORT_WORD` bytes keep the same order of merges on a heap, because
-repeated scans would cost the square of their length.
+repeated scans would cost the square of their length. Words are normalised and
+split by the `tokenizers` library itself, each distinct word once.
 
 Defined results: a null text counts as empty and gives no ids and an empty
 decoded text; an empty table gives an empty result; repeated rows are encoded
@@ -21,13 +22,12 @@ import hashlib
 import heapq
 import json
 import re
-import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 SHORT_WORD = 64
 ROWS_AT_ONCE = 500
@@ -37,8 +37,6 @@ NOT_MERGED = 1 << 60
 # Separators that str.split() knows but the vocabulary's pattern treats as ordinary characters.
 CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-# The vocabulary's own split pattern.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
 def byte_letters() -> list[str]:
@@ -54,6 +52,9 @@ class BpeVocabulary:
     def __init__(self, vocabulary_file: str):
         with open(vocabulary_file, encoding="utf-8") as f:
             spec = json.load(f)
+        self.normalizer = Tokenizer.from_file(vocabulary_file).normalizer
+        split = spec["pre_tokenizer"]["pretokenizers"][0]
+        self.splitter = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -128,15 +129,15 @@ class BpeVocabulary:
         return np.array([x for x in ids if x >= 0], np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Merge normalised words that are not remembered yet."""
+        """Normalise, split and merge words that are not remembered yet."""
         pieces, counts = [], []
         for word in words:
-            if word.isalpha():
-                pieces.append(word.encode())
+            if word.isascii() and word.isalpha():
+                pieces.append(word.lower().encode())
                 counts.append(1)
             else:
-                parts = PIECES.findall(word)
-                pieces += [x.encode() for x in parts]
+                parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))
+                pieces += [x.encode() for x, _ in parts]
                 counts.append(len(parts))
         size = np.fromiter(map(len, pieces), np.int64, len(pieces))
         found: list[bytes] = [b""] * len(pieces)
@@ -164,13 +165,12 @@ class BpeVocabulary:
             at += n
 
     def words_of(self, text: str) -> list[str]:
-        """Normalised words of a text; a special token in it becomes a word that begins with a space."""
+        """Words of a text between white space, as they are; a special token in it becomes a word that begins with a space."""
         words: list[str] = []
         for i, part in enumerate(self.special_split.split(text) if self.special_split else [text]):
             if i % 2:
                 words.append(" " + part)
                 continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             words += [x for x in WHITE_SPACE.split(part) if x] if CONTROL_SEPARATORS.search(part) else part.split()
         return words
 

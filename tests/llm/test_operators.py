@@ -47,6 +47,15 @@ def test_bpe_equals_the_library(docs, nothing):
     assert bpe.encoding_digests(nothing, vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    file = vocabulary("word_bpe_49k.json")
+    library, own = Tokenizer.from_file(file), bpe.BpeVocabulary(file)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 4000):
+        text = " ".join(f"A{c}b{c}" for c in characters[start : start + 4000])
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(start)
+
+
 def test_token_shards_round_trip(spark, docs, tmp_path):
     library, path = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), str(tmp_path / "shards")
     token_store.write_token_shards(docs, path, vocabulary("byte_bpe_50k.json"), end_id=2, shard_tokens=50)
