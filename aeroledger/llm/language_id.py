@@ -8,7 +8,7 @@ language keep a centroid each. A text takes the language of the nearest
 centroid by cosine. It is an outlier when it lies farther from that centroid
 than nearly all of the centroid's own texts did.
 
-Document frequencies cover all learning texts. Centroids come from at most
+Document frequencies cover all learning texts. Centroids come from about
 `TEXTS_PER_LANGUAGE` texts a language, clustered on the executors.
 
 Defined results: texts without a letter, null and empty ones included, are
@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 4096
@@ -95,9 +95,10 @@ def bin_rarity(texts: DataFrame) -> np.ndarray:
 
 def train_centroids(learning: DataFrame, rarity: np.ndarray) -> pd.DataFrame:
     """`lang`, `centroid` and `least`, the similarity below which a text is an outlier, from `doc_id`, `text`, `lang`."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = learning.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= TEXTS_PER_LANGUAGE)
-    texts = learning.join(F.broadcast(sample.select("doc_id").distinct()), "doc_id")
+    # A threshold on a hash draws the sample where the rows lie, so that a common language fills no task.
+    share = learning.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count(F.lit(1))).alias("share"))  # one row a language
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    texts = learning.join(F.broadcast(share), "lang").where(drawn < F.col("share")).select("doc_id", "text", "lang")
 
     def counted(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
