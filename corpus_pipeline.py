@@ -38,12 +38,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, with its `position` in the training order.
 
     A table of several files is not read back in the order it was written in,
-    so the order comes from the names of its files and the rows in them.
+    so the order comes from the names of its files and the rows in them. Texts are
+    sorted before they are encoded, which encodes each only once.
     """
     part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
     place = F.struct(part.alias("part"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     placed = docs.select("doc_id", "text", place.alias("position"))
-    return bpe.encode_documents(placed, queries.vocabulary(queries.WORD_VOCABULARY), keep=["position"]).orderBy("position")
+    return bpe.encode_documents(placed.orderBy("position"), queries.vocabulary(queries.WORD_VOCABULARY), keep=["position"])
 
 
 STAGES = [
