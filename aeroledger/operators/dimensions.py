@@ -206,14 +206,15 @@ def scd1_merge(
     attrs: Sequence[str],
     unknown: DataFrame,
     compare: Sequence[str] | None = None,
+    overwritten: Sequence[str] | None = None,
     stamps: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Type 1 merge: a present business key overwrites all `attrs` (nulls too); new keys are inserted.
 
     `source` holds one row per business key. With `compare`, a stored member is
-    touched only when one of those columns differs null-safely: then these are
-    overwritten and the columns of `stamps` get their values, while its other
-    attributes stay. Nothing is deleted; the unknown member is kept exactly once.
+    touched only when one of those columns differs null-safely. A touched member
+    takes the source's values in the columns `overwritten` (by default all
+    `attrs`) and those of `stamps` in theirs. Nothing is deleted; the unknown member is kept exactly once.
     """
     stamps = stamps or {}
     known = dim.filter(F.col(key) != UNKNOWN_KEY)
@@ -223,7 +224,7 @@ def scd1_merge(
             "_hit",
             reduce(lambda a, b: a | b, [~F.col(f"_src_{c}").eqNullSafe(F.col(f"_dim_{c}")) for c in compare]),
         ).drop(*[f"_dim_{c}" for c in compare])
-    value = lambda a: stamps[a] if a in stamps else F.col(f"_src_{a}") if a in (compare or attrs) else F.col(a)
+    value = lambda a: stamps[a] if a in stamps else F.col(f"_src_{a}") if a in (overwritten or attrs) else F.col(a)
     merged = known.join(src, bk, "left").select(
         key, bk, *[F.when(F.col("_hit"), value(a)).otherwise(F.col(a)).alias(a) for a in attrs]
     )

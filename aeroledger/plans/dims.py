@@ -174,7 +174,7 @@ def merge_compared_columns(spark: SparkSession, source_dir: str) -> DataFrame:
         for issue in issue_dates(rows):
             extract = shape(rows.filter(F.col("extract_date") == F.lit(issue))).select("*", first)
             dim = freeze(dimensions.scd1_merge(dim, extract, key, bk, [*attrs, "update_audit_key"], unknown.select("*", first),
-                                               compare=compare, stamps={"update_audit_key": F.lit(marked)}), f"dim-{name}")
+                                               compare=compare, overwritten=compare, stamps={"update_audit_key": F.lit(marked)}), f"dim-{name}")
         column = lambda c, kind: (F.col(c) if c in attrs else F.lit(None)).cast(kind).alias(c)
         merged.append(dim.filter(F.col(key) != UNKNOWN_KEY).select(
             F.lit(name).alias("dimension"), F.col(bk).alias("business_key"), F.col(f"{name}_name").alias("member_name"),
