@@ -7,16 +7,15 @@ linked documents form groups.
 The search embeds each distinct fingerprint by the number of ones in each of
 its 32 two-bit segments. The Manhattan distance of two such count vectors never
 exceeds the number of differing bits, so a range join on a grid over the counts
-loses no pair: with the vector cut into `radius` + 2 blocks, vectors within
-`radius` agree in at least two whole blocks, and each pair of blocks with its
-counts is a grid cell. Pairs of a cell are first held against the Manhattan
-bound, then checked exactly.
+loses no pair: with the vector cut into `BLOCKS` blocks, vectors within `radius`
+agree in all blocks but at most `radius`, and each choice of blocks to leave out,
+with the counts in all others, is a grid cell. Pairs of a cell are first held
+against the Manhattan bound, then checked exactly.
 
-A crowded cell would give pairs by the square of its size. Its fingerprints
-link through common neighbours instead: two fingerprints differ in at most two
-bits exactly when some value lies within one bit of both, and at most 65
-fingerprints lie within one bit of any value. Each member therefore offers
-itself and its 64 one-bit neighbours, which grows with the cell, not its square.
+Cells fix three quarters of a vector, so only fingerprints that are nearly equal
+share one. Copies of a text have one fingerprint and are searched once, and a
+fingerprint has at most 2,080 others within two bits: links grow with the
+number of fingerprints, however many lie close together.
 
 Defined results: null and empty texts have fingerprint zero and link like any
 other; repeated rows stay, each with its group; an empty table gives no rows;
@@ -40,7 +39,7 @@ from aeroledger.sources.sinks import freeze
 SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
-CROWDED = 32
+BLOCKS = 8
 HASHES_AT_ONCE = 1 << 16
 # The lower bit of each two-bit segment of a fingerprint.
 LOWER_BITS = 0x5555555555555555
@@ -84,42 +83,29 @@ def segment_counts(fingerprint: Column) -> Column:
 
 
 def grid_cells(counts: Column, radius: int) -> Column:
-    """Array of the cells of a count vector: every pair of its blocks, with the counts in them."""
-    blocks = radius + 2
-    edges = [2 * round(32 * i / blocks) for i in range(blocks + 1)]
-    part = [F.shiftrightunsigned(counts, a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(edges, edges[1:])]
-    return F.array(*(F.struct(F.lit(i).alias("pair"), part[a].alias("a"), part[b].alias("b"))
-                     for i, (a, b) in enumerate(combinations(range(blocks), 2))))
+    """Array of the cells of a count vector: which `radius` blocks are left out, and the counts in all others."""
+    edges = [2 * round(32 * i / BLOCKS) for i in range(BLOCKS + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    others = [~sum(left_out) for left_out in combinations(blocks, radius)]
+    signed = [(x + (1 << 63)) % (1 << 64) - (1 << 63) for x in others]
+    return F.array(*(F.struct(F.lit(i).alias("left_out"), counts.bitwiseAND(F.lit(x).cast("long")).alias("counts")) for i, x in enumerate(signed)))
 
 
-def fingerprint_links(prints: DataFrame, radius: int = RADIUS, crowded: int = CROWDED) -> DataFrame:
-    """Links (`a`, `b`) that connect all of `prints` within `radius` bits of each other, directly or over others.
+def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Links (`a`, `b`) between all of `prints` within `radius` bits of each other; a link can occur more than once.
 
     prints: distinct `fingerprint` with a distinct `node` id.
     """
-    if not 0 <= radius <= RADIUS:
-        raise ValueError(f"radius must be from 0 to {RADIUS}")
-    counts = segment_counts(F.col("fingerprint"))
-    cells = prints.select("node", "fingerprint", F.explode(grid_cells(counts, radius)).alias("cell"))
-    sizes = cells.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
-    sparse = cells.join(sizes.where(F.col("members") <= crowded).select("cell"), "cell")
-    x, y = sparse.alias("x"), sparse.alias("y")
+    if not 0 <= radius < BLOCKS:
+        raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
+    cells = prints.select("node", "fingerprint", F.explode(grid_cells(segment_counts(F.col("fingerprint")), radius)).alias("cell"))
+    cells = cells.select("node", "fingerprint", "cell.*")
+    x, y = cells.alias("x"), cells.alias("y")
     differ = lambda of_x, of_y: F.bit_count(of_x.bitwiseXOR(of_y)) <= radius
-    near = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.node") < F.col("y.node"))
+    near = x.join(y, (F.col("x.left_out") == F.col("y.left_out")) & (F.col("x.counts") == F.col("y.counts")) & (F.col("x.node") < F.col("y.node"))
                   & differ(segment_counts(F.col("x.fingerprint")), segment_counts(F.col("y.fingerprint")))
                   & differ(F.col("x.fingerprint"), F.col("y.fingerprint")))
-    pairs = near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-
-    dense = cells.join(sizes.where(F.col("members") > crowded).select("cell"), "cell", "left_semi").select("node", "fingerprint").distinct()
-    flips = [F.lit(0), *(F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64 if radius else 0))]
-    offered = dense.select("node", F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(f.cast("long")) for f in flips))).alias("value"), "fingerprint")
-    if radius == 1:  # a neighbour in common is not enough: one of the two must be the value itself
-        offered = offered.withColumn("own", F.col("fingerprint") == F.col("value"))
-        met = offered.groupBy("value").agg(F.min(F.when(F.col("own"), F.col("node"))).alias("a"), F.collect_list("node").alias("nodes"))
-    else:
-        met = offered.groupBy("value").agg(F.min("node").alias("a"), F.collect_list("node").alias("nodes"))
-    through = met.where(F.size("nodes") > 1).select("a", F.explode("nodes").alias("b")).where("a <> b")
-    return pairs.union(through)
+    return near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

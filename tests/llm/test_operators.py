@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -92,22 +93,35 @@ def test_exact_groups_also_when_digests_collide(docs, nothing):
     assert exact_dedup.duplicate_groups(nothing).count() == 0
 
 
-def test_simhash_links_equal_brute_force_on_both_paths(spark, nothing):
+def test_simhash_links_equal_brute_force(spark, nothing):
     rng = np.random.default_rng(2)
     base = rng.integers(-(1 << 62), 1 << 62, 30)
     prints = np.unique([b ^ (1 << int(i)) ^ (1 << int(j)) for b in base for i, j in rng.integers(0, 62, (12, 2))])
     table = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints)], "node long, fingerprint long")
-    component = list(range(len(prints)))
-    for _ in range(20):
-        for i, p in enumerate(prints):
-            near = np.flatnonzero(np.bitwise_count((prints ^ p).astype(np.uint64)) <= 2)
-            component[i] = min(component[j] for j in near)
-    for crowded in (1, 1000):
-        found = dict(simhash.connected_components(simhash.fingerprint_links(table, 2, crowded)).collect())
-        assert [found.get(i, i) for i in range(len(prints))] == component
+    apart = np.bitwise_count((prints[:, None] ^ prints).astype(np.uint64))
+    for radius in (0, 1, 2, 3):
+        found = {tuple(x) for x in simhash.fingerprint_links(table, radius).collect()}
+        assert found == {(int(i), int(j)) for i, j in np.argwhere(apart <= radius) if i < j}
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def plain_fingerprint(text):
+    """The fingerprint written out bit by bit."""
+    words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_and_groups_of_whole_texts(docs):
+    found = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
+    prints = [plain_fingerprint(t) for t in TEXTS]
+    component = list(range(len(prints)))
+    for _ in prints:
+        component = [min(component[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 2) for p in prints]
+    assert found == {i: (f"{p:016x}", c) for i, (p, c) in enumerate(zip(prints, component))}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 8))
