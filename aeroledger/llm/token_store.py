@@ -6,8 +6,9 @@ wavelet matrix: one bit plane for each bit of the ids, every plane holding the
 ids in an order that sorts them by the bits above. With counts of ones at every
 `BLOCK` bits, a shard answers which id stands at a position (`access`), how
 often an id occurs in a range (`rank`) and where (`select`), straight from its
-planes. A shard is one Parquet file of one row, so Spark's commit protocol
-covers the files and any store that Spark writes to can hold them.
+planes. A shard is one row of a Parquet file that holds up to `FILE_SHARDS`, so
+Spark's commit protocol covers the files, any store that Spark writes to can
+hold them, and a large corpus doesn't end as very many small files.
 
 Defined results: a null or empty text gives only the end id; repeated
 `doc_id`s stand next to each other, by text; a document is never split between
@@ -17,56 +18,47 @@ rows; columns other than `doc_id` and `text` are ignored.
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aeroledger.llm.bpe import byte_letters
-
 SHARD_TOKENS = 1_000_000
 BLOCK = 512
-# tiktoken's pattern matcher runs out of stack in white space about ten times as long.
-LONG_SPACE = 100_000
-# The byte-level vocabulary's split pattern.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Shards in one file; a reader holds a file's shards at once, about 2 MB each.
+FILE_SHARDS = 32
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
+REMEMBERED_WORDS = 1 << 18
+LONGEST_REMEMBERED = 40
+
 
+class WordwiseEncoder:
+    """Encodes whole texts by the `tokenizers` library, but each frequent word only once.
 
-class ByteLevelEncoder:
-    """Encodes whole texts with a byte-level vocabulary in a `tokenizers` JSON file."""
+    A byte-level vocabulary never joins anything across the start of a word, a
+    single space between two characters that are not white space, so texts are
+    cut there.
+    """
 
     def __init__(self, vocabulary_file: str):
-        self.vocabulary_file = vocabulary_file
-        with open(vocabulary_file, encoding="utf-8") as f:
-            spec = json.load(f)
-        byte = {letter: b for b, letter in enumerate(byte_letters())}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(byte[x] for x in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self.bits = max([*ranks.values(), *self.special.values()]).bit_length()
-
-    @cached_property
-    def library(self) -> Tokenizer:
-        """The slower encoder, which takes white space of any length."""
-        return Tokenizer.from_file(self.vocabulary_file)
-
-    def encode(self, text: str | None) -> array:
-        """Ids of a whole text, special tokens in it included."""
-        if len(text or "") >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text)):
-            return array("I", self.library.encode(text, add_special_tokens=False).ids)
-        if any(token in (text or "") for token in self.special):
-            return array("I", self.encoding.encode(text, allowed_special="all"))
-        return array("I", self.encoding.encode_ordinary(text or ""))
+        self.library = Tokenizer.from_file(vocabulary_file)
+        self.bits = max(self.library.get_vocab().values()).bit_length()
+        self.remembered = lru_cache(REMEMBERED_WORDS)(self.ids)
+
+    def ids(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        words = WORD_START.split(text or "")
+        return b"".join([self.remembered(x) if len(x) <= LONGEST_REMEMBERED else self.ids(x) for x in words])
 
 
 class WaveletMatrix:
@@ -153,7 +145,8 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     """Encode all documents and write their shards to a new folder, in ascending `doc_id` order by (part, shard)."""
 
     def pack(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(vocabulary_file)
+        encoder = WordwiseEncoder(vocabulary_file)
+        end = np.array([end_id], "<u4").tobytes()
         part, shard = TaskContext.get().partitionId(), 0
         doc_ids, lengths, held, size = [], [], [], 0
 
@@ -168,12 +161,11 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary_file: str, end_id:
 
         for batch in rows:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py())
-                ids.append(end_id)
+                ids = encoder.encode(text.as_py()) + end
                 doc_ids.append(doc_id)
-                lengths.append(len(ids))
-                held.append(ids.tobytes())
-                size += len(ids)
+                lengths.append(len(ids) // 4)
+                held.append(ids)
+                size += lengths[-1]
                 if size >= shard_tokens:
                     yield closed()
                     shard += 1
@@ -184,7 +176,7 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(pack, "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                                       "planes array<binary>, counts array<binary>")
-    shards.write.option("maxRecordsPerFile", 1).parquet(path)
+    shards.write.option("maxRecordsPerFile", FILE_SHARDS).parquet(path)
 
 
 def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
