@@ -67,13 +67,13 @@ def test_token_shards_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
-def test_texts_cut_into_words_are_encoded_as_by_the_library():
-    library, encoder = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), token_store.WordwiseEncoder(vocabulary("byte_bpe_50k.json"))
+def test_odd_and_very_long_texts_are_encoded_as_by_the_library():
+    library, encoder = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), token_store.ByteLevelEncoder(vocabulary("byte_bpe_50k.json"))
     rng = np.random.default_rng(5)
-    pieces = [" ", " ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1f", "\u180e", "\u3000", "\u200b", "a", "Word", "é", "e\u0301", "日本", "42", "'s", "'", "!?", "🎉", "<|endoftext|>"]
+    pieces = [" ", " ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1f", "\u180e", "\u3000", "\u200b", "a", "Word", "é", "e\u0301", "日本", "42", "'s", "'", "!?", ".", ",", ")", "\r", "ÿ", "🎉", "<|endoftext|>"]
     texts = ["".join(rng.choice(pieces, 30)) for _ in range(4000)]
     for text in [*texts, "a" + " " * 1_500_000 + "b<|endoftext|>", "a" + "\n" * 99_999 + "b"]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:100]
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text[:100]
 
 
 def test_wavelet_matrix_answers_without_unpacking():
