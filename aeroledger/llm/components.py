@@ -17,17 +17,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step keeps at most as many links as there were, and is written before
     the next, so a lost executor costs one step. Smallest neighbours are found
     by aggregates that combine before the shuffle, so a node with very many
-    links does not burden one task.
+    links does not burden one task. The joins are sort-merge joins: millions of
+    links fit a small file, by which Spark would broadcast them.
     """
     now = freeze(_downward(links), "links")
     state = _state(now)
     while state[0]:
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = freeze(_downward(large), "links")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
+        small = large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
         now = freeze(_downward(small), "links")
         before, state = state, _state(now)
         if state == before:

@@ -17,6 +17,10 @@ share one. Copies of a text have one fingerprint and are searched once, and a
 fingerprint has at most 2,080 others within two bits: links grow with the
 number of fingerprints, however many lie close together.
 
+All joins are sort-merge joins. Spark would judge these tables by their small
+files, although each fingerprint becomes 28 cells, and broadcast them through
+the driver.
+
 Defined results: null and empty texts have fingerprint zero and link like any
 other; repeated rows stay, each with its group; an empty table gives no rows;
 columns other than `doc_id` and `text` are ignored.
@@ -100,7 +104,7 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
     cells = prints.select("node", "fingerprint", F.explode(grid_cells(segment_counts(F.col("fingerprint")), radius)).alias("cell"))
     cells = cells.select("node", "fingerprint", "cell.*")
-    x, y = cells.alias("x"), cells.alias("y")
+    x, y = cells.alias("x").hint("merge"), cells.alias("y")
     differ = lambda of_x, of_y: F.bit_count(of_x.bitwiseXOR(of_y)) <= radius
     near = x.join(y, (F.col("x.left_out") == F.col("y.left_out")) & (F.col("x.counts") == F.col("y.counts")) & (F.col("x.node") < F.col("y.node"))
                   & differ(segment_counts(F.col("x.fingerprint")), segment_counts(F.col("y.fingerprint")))
@@ -113,8 +117,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     every = freeze(fingerprints(docs, shingle_words), "fingerprints")
     prints = freeze(every.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(prints, radius))
-    labelled = prints.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return every.join(labelled, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    labelled = prints.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return every.join(labelled.hint("merge"), "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

@@ -125,6 +125,13 @@ def test_fingerprints_and_groups_of_whole_texts(docs):
     assert found == {i: (f"{p:016x}", c) for i, (p, c) in enumerate(zip(prints, component))}
 
 
+def test_fingerprints_are_not_broadcast(spark, docs):
+    table = spark.createDataFrame([(1, 5), (2, 7)], "node long, fingerprint long")
+    for found in [simhash.fingerprint_links(table), simhash.near_duplicates(docs)]:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 8))
