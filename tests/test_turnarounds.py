@@ -24,6 +24,17 @@ def day_flights(spark):
     ]))
 
 
+def test_legs_are_shuffled_once_to_be_paired(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = turnaround.turnaround_pairs(day_flights(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 2
+
+
 def test_all_pairs(spark):
     pairs = turnaround.turnaround_pairs(day_flights(spark))
     got = {(r.inbound_flight_id, r.outbound_flight_id):
