@@ -14,6 +14,7 @@ from aeroledger.operators import cleanse, cube, facts, quality, turnaround
 from aeroledger.operators.incremental import WarehousePaths, load_flights_incremental
 from aeroledger.plans.loads import SNAPSHOT_COLUMNS
 from aeroledger.plans.warehouse import Warehouse
+from aeroledger.sources.sinks import work_dir
 from aeroledger.streaming.flight_stream import start_flight_fact_stream
 
 CUTOFF = dt.datetime(2015, 6, 30)
@@ -212,6 +213,8 @@ def test_repeated_loads_end_like_one_load(spark, data_root):
         assert any(r.rows_changed for r in runs)
     again = loads.warehouse_repeated_load(spark, source, root).collect()
     assert all((r.rows_added, r.rows_changed, r.rows_removed) == (0, 0, 0) for r in again)
+    copies = [name for name in os.listdir(work_dir(spark, "runs").removeprefix("file:")) if "-before-" in name]
+    assert not copies, "the facts' states before each run are left behind"
 
 
 def test_second_full_load_takes_in_new_flights_everywhere(spark, data_root, tmp_path):
