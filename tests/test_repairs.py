@@ -53,6 +53,14 @@ def test_only_decimal_numbers_parse(spark):
     assert [r[0] for r in got] == [None, None, None, None, -4.5, 3.0, 0.5, 100.0, None]
 
 
+def test_white_space_around_numbers(spark):
+    texts = [" \r12 \r", "12\n", "12\r\n", "12\n ", "12 \n", "\t12", "12\t", "1 2", "\r", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(parse_number("t", "int"))
+    assert [r[0] for r in got.collect()] == [12, 12, 12, 12, None, None, None, None, None, None]
+    # Trimming took longer than all other work on a wide table of numbers.
+    assert "trim" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_row_that_leaves_a_month_empty_is_not_doubled(spark, tmp_path):
     path = str(tmp_path / "fact")
     schema = "id int, month_key int"
