@@ -118,3 +118,16 @@ def test_incremental_batch_budget(spark):
         check_batch(raw, dt.datetime(1900, 1, 1), max_rejects=1)
     empty = raw.limit(0)
     assert check_batch(empty, dt.datetime(2015, 1, 1)) == dt.datetime(2015, 1, 1)
+
+
+def test_flights_are_not_sorted_before_they_are_shuffled(spark, monkeypatch):
+    versions = [{"flight_id": i % 3, "arrival_delay": str(i), "updated": dt.datetime(2015, 1, 6 + i)} for i in range(9)]
+    raw = raw_flights(spark, versions)
+    plan = cleanse.load_flights(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort ") == 1 and "WindowGroupLimit" not in plan
+    latest = {0: 6.0, 1: 7.0, 2: 8.0}
+    assert {r.flight_id: r.arrival_delay for r in cleanse.load_flights(raw).collect()} == latest
+    monkeypatch.setattr(cleanse, "CROWDED_ROWS", -4)  # every flight now counts as delivered very often
+    crowded = cleanse.load_flights(raw)
+    assert "WindowGroupLimit" in crowded._jdf.queryExecution().executedPlan().toString()
+    assert {r.flight_id: r.arrival_delay for r in crowded.collect()} == latest
