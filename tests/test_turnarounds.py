@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from aeroledger.functions.columns import flight_date
 from aeroledger.operators import cleanse, turnaround
 from tests.test_rules import raw_flights
 
@@ -74,3 +77,17 @@ def test_next_leg_matches_brute_force(spark):
     got = {r.inbound_flight_id: r.outbound_flight_id
            for r in turnaround.turnaround_next_leg(cleanse.load_flights(raw_flights(spark, rows))).collect()}
     assert got == expected
+
+
+def test_few_arrivals_are_copied_to_be_paired(spark):
+    """Legs of twelve days in a row, one arrival and one departure a day: all pairs are found with few copies."""
+    flights = cleanse.load_flights(raw_flights(spark, [
+        {"flight_id": 2 * d + back, "flight_day": str(d), "origin_airport": "BBB" if back else "AAA", "tail_number": "N100",
+         "destination_airport": "AAA" if back else "BBB", "departure_time": "1200" if back else "800", "arrival_time": "1300" if back else "900"}
+        for d in range(1, 13) for back in (0, 1)]))
+    pairs = {tuple(r) for r in turnaround.turnaround_pairs(flights).select("inbound_flight_id", "outbound_flight_id").collect()}
+    same_day = {(2 * d, 2 * d + 1) for d in range(1, 13)}
+    next_day = {(2 * d + back, 2 * d + 2 + 1 - back) for d in range(1, 12) for back in (0, 1)}
+    assert pairs == same_day | next_day
+    days = flights.select(flight_date("flight_year", "flight_month", "flight_day").alias("day"))
+    assert days.select(F.explode(turnaround.spans_of_arrival("day"))).count() <= 1.5 * days.count()
