@@ -102,3 +102,17 @@ def test_subtotals_multiply_totals_and_not_flights(spark, wh):
                 cube.flight_grouping_sets(cube.monthly_flight_totals(fact), wh.dim_airline, wh.dim_airport, wh.dim_date)]:
         plan = out._jdf.queryExecution().optimizedPlan().toString()
         assert "Aggregate" in plan[plan.index("Expand"):]  # operators further down the plan run earlier
+
+
+@pytest.fixture
+def kept(spark, source, monkeypatch):
+    """Columns of the layers that a new warehouse writes while a query runs."""
+    fresh, written, keep = Warehouse(spark, source), [], Warehouse._keep
+    monkeypatch.setattr(Warehouse, "shared", lambda *_: fresh)
+    monkeypatch.setattr(Warehouse, "_keep", lambda self, df: written.append(df.columns) or keep(self, df))
+    return written
+
+
+def test_forecast_types_only_the_flight_columns_it_reads(spark, source, kept):
+    plan = analytics.maintenance_forecast(spark, source)._jdf.queryExecution().optimizedPlan().toString()
+    assert not kept and "wheels_on" not in plan.split("Relation")[0]
