@@ -81,11 +81,11 @@ def enrich_registry(records: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def load_aircraft_registry(
-    master: DataFrame, models: DataFrame, flights: DataFrame, issue: dt.date, dominant: DataFrame | None = None
+    master: DataFrame, models: DataFrame, flights: DataFrame | None, issue: dt.date, dominant: DataFrame | None = None
 ) -> DataFrame:
     """Typed aircraft table of one registry issue, with each aircraft's dominant carrier as owner.
 
-    `dominant` may pass precomputed `dominant_carrier(flights)` when several issues are loaded.
+    `dominant` may pass precomputed `dominant_carrier(flights)` when several issues are loaded; flights are then not read.
     """
     owners = (dominant if dominant is not None else dominant_carrier(flights)).select(
         "tail_number", F.col("airline_code").alias("airline_owner")

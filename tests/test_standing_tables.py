@@ -116,3 +116,8 @@ def kept(spark, source, monkeypatch):
 def test_forecast_types_only_the_flight_columns_it_reads(spark, source, kept):
     plan = analytics.maintenance_forecast(spark, source)._jdf.queryExecution().optimizedPlan().toString()
     assert not kept and "wheels_on" not in plan.split("Relation")[0]
+
+
+def test_dimensions_do_not_write_the_typed_flights(spark, source, kept):
+    loads._dims_frozen(Warehouse.shared(spark, source))
+    assert kept and not any("flight_id" in columns for columns in kept)
