@@ -121,3 +121,8 @@ def test_forecast_types_only_the_flight_columns_it_reads(spark, source, kept):
 def test_dimensions_do_not_write_the_typed_flights(spark, source, kept):
     loads._dims_frozen(Warehouse.shared(spark, source))
     assert kept and not any("flight_id" in columns for columns in kept)
+
+
+def test_turnarounds_are_added_up_without_being_written(spark, source, kept):
+    assert analytics.drill_across_airline_month(spark, source).agg(F.sum("turnarounds")).first()[0] > 0
+    assert kept and not any("inbound_flight_id" in columns for columns in kept)
