@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from aeroledger.operators import cleanse, cube, quality, turnaround
+from aeroledger.operators import cleanse, cube, incremental, quality, refresh, turnaround
 from aeroledger.operators.incremental import WarehousePaths, load_flights_incremental
 from aeroledger.plans import analytics, dims, loads
 from aeroledger.plans.warehouse import Warehouse
@@ -126,3 +126,26 @@ def test_dimensions_do_not_write_the_typed_flights(spark, source, kept):
 def test_turnarounds_are_added_up_without_being_written(spark, source, kept):
     assert analytics.drill_across_airline_month(spark, source).agg(F.sum("turnarounds")).first()[0] > 0
     assert kept and not any("inbound_flight_id" in columns for columns in kept)
+
+
+def test_facts_read_changed_flights_without_writing_them_again(spark, wh, tmp_path, monkeypatch):
+    paths, raw, cut = WarehousePaths(str(tmp_path)), wh.raw("flights"), F.lit(dt.datetime(2015, 6, 30))
+    incremental.take_in_flights(spark, paths, raw.filter(F.col("updated_date") <= cut))
+    had = {r.flight_id: r.flight_month for r in spark.read.parquet(paths.typed_flights).collect()}
+    incremental.take_in_flights(spark, paths, raw)
+    monkeypatch.setattr(incremental, "freeze", None)
+    now, before = incremental.changes_after(spark, paths, 1)
+    changed = {r.flight_id for r in wh.typed_flights.filter(F.col("updated_date") > cut).select("flight_id").collect()}
+    assert {r.flight_id for r in now.collect()} == changed
+    assert {r.flight_id: r.month_key - 201500 for r in before.collect()} == {i: had[i] for i in changed & set(had)}
+    assert rows(spark.read.parquet(paths.typed_flights), cleanse.FLIGHT_COLUMNS) == rows(wh.typed_flights, cleanse.FLIGHT_COLUMNS)
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_large_deliveries_pair_whole_months_with_the_same_result(spark, source, wh, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(refresh, "WHOLE_MONTHS_FROM", limit)
+    paths, members = WarehousePaths(str(tmp_path)), loads._dims_frozen(wh)
+    for cut in [dt.datetime(2015, 6, 30), dt.datetime(2016, 12, 31)]:
+        load_flights_incremental(spark, paths, wh.raw("flights").filter(F.col("updated_date") <= F.lit(cut)), members, target="fact_turnaround")
+    stored = spark.read.parquet(paths.fact_turnaround)
+    assert rows(stored, loads.TURNAROUND_COLUMNS) == rows(loads.load_fact_turnaround(spark, source))
