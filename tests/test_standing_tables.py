@@ -128,6 +128,11 @@ def test_turnarounds_are_added_up_without_being_written(spark, source, kept):
     assert kept and not any("inbound_flight_id" in columns for columns in kept)
 
 
+def test_utilisation_does_not_write_the_typed_flights(spark, source, kept):
+    assert analytics.aircraft_utilisation(spark, source).count() > 0
+    assert kept and not any("flight_id" in columns for columns in kept)
+
+
 def test_facts_read_changed_flights_without_writing_them_again(spark, wh, tmp_path, monkeypatch):
     paths, raw, cut = WarehousePaths(str(tmp_path)), wh.raw("flights"), F.lit(dt.datetime(2015, 6, 30))
     incremental.take_in_flights(spark, paths, raw.filter(F.col("updated_date") <= cut))
